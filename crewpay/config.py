@@ -19,6 +19,8 @@ OPEN_DATE = dt.date(2200, 1, 1)
 class Rules:
     # Processing unit whose facts are credited and replaced.
     unit_id: int = 4503599627370497
+    # Tenant written on transactions the jobs create.
+    tenant: str = "RT07"
 
     # Event type names of the fact table: sale, production, transfer,
     # shrinkage reading and campaign indicator.

@@ -96,17 +96,37 @@ def span_dates(spark: SparkSession, span: Span, name: str = "work_date") -> Data
 
 def explode_days(start: Column, end_exclusive: Column, span: Span) -> Column:
     """Dates of ``[start, end_exclusive)`` clipped to the span, as an array
-    to explode. Turns a validity range join into an equi-join on the date."""
+    to explode. Turns a validity range join into an equi-join on the date;
+    the clip bounds each array by the span's length."""
     lo = F.greatest(start, F.lit(span.start))
     hi = F.least(F.date_sub(end_exclusive, 1), F.lit(span.end))
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+    known = start.isNotNull() & end_exclusive.isNotNull()
+    return F.when(known & (lo <= hi), F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+
+
+def span_array(span: Span) -> Column:
+    """All dates of the span as an array literal, to explode against a
+    table instead of a cross join."""
+    return F.sequence(F.lit(span.start), F.lit(span.end))
 
 
 def explode_days_inclusive(start: Column, end_inclusive: Column, span: Span) -> Column:
+    """Dates of ``[start, end_inclusive]`` clipped to the span. A NULL bound
+    covers no date (``least`` alone would skip the NULL)."""
     lo = F.greatest(start, F.lit(span.start))
     hi = F.least(end_inclusive, F.lit(span.end))
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+    known = start.isNotNull() & end_inclusive.isNotNull()
+    return F.when(known & (lo <= hi), F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
 
 
 def date_lit(d: dt.date) -> Column:
     return F.lit(d)
+
+
+def q2(c: str | Column, precision: int = 12) -> Column:
+    """Money reduced to two decimals by truncation toward zero."""
+    return truncate_decimal(c, 2, precision)
+
+
+def to_measure(c: str | Column) -> Column:
+    return col(c).cast(MEASURE_TYPE)

@@ -21,7 +21,7 @@ from crewpay.functions.columns import (
     explode_days_inclusive,
     is_live,
     parse_month_day_year,
-    span_dates,
+    span_array,
 )
 from crewpay.operators.dimensions import (
     positions_current,
@@ -161,11 +161,10 @@ def build_roster(
     """Roster rows, flags not yet set: one per holder of each catalogue role,
     or one placeholder when the role has no holder that day.
 
-    The catalogue is crossed with the span's dates, a table whose size is
-    fixed by the span. ``scope`` (store_id, work_date) limits the store-days.
+    Each catalogue row is expanded to the span's dates (a bounded array),
+    then left-joined to the holders on (store, role, date). ``scope`` (store_id, work_date) limits the store-days.
     """
-    spark = role_shares.sparkSession
-    slots = catalogue(role_shares).crossJoin(F.broadcast(span_dates(spark, span)))
+    slots = catalogue(role_shares).withColumn("work_date", F.explode(span_array(span)))
     holders = roster_holders(positions, span, mode)
     if scope is not None:
         slots = slots.join(scope, ["store_id", "work_date"], "left_semi")
@@ -296,10 +295,8 @@ def classify_days(
     (no rest, no leave), rest, vacation, disability, absence, no roster row,
     attendance. A leave of another type blocks the holiday rule only.
     """
-    spark = positions.sparkSession
-    days = span_dates(spark, span)
     employees = positions.select("employee_id").distinct()
-    grid = employees.crossJoin(F.broadcast(days))
+    grid = employees.withColumn("work_date", F.explode(span_array(span)))
 
     current = positions_current(positions).select("employee_id", "store_id").distinct()
     holiday = (

@@ -194,7 +194,9 @@ def redistribute_vacant(
 
 def _support_stats(roster: DataFrame, share_statuses: tuple[str, ...]) -> DataFrame:
     """Per row: k (duplicated roles in the crew), p (the duplicated role's
-    share), the number of distinct p values, and m (present rows)."""
+    share), whether p has 0, 1 or several distinct values, and m (present
+    rows). All windows are over the crew or (crew, role), so a roster
+    partitioned by crew needs no further shuffle."""
     present = F.col("is_present") == F.lit(True)
     supplies = present & F.col("status").isin(*share_statuses)
     dup_role = F.count_if(present).over(_crew_role()) >= 2
@@ -203,7 +205,11 @@ def _support_stats(roster: DataFrame, share_statuses: tuple[str, ...]) -> DataFr
     out = (
         roster.withColumn("_dup", dup_role)
         .withColumn("_role_p", F.max(F.when(supplies, F.col("share"))).over(_crew_role()))
-        .withColumn("_role_np", F.size(F.collect_set(F.when(supplies, F.col("share"))).over(_crew_role())))
+        .withColumn("_role_pmin", F.min(F.when(supplies, F.col("share"))).over(_crew_role()))
+        .withColumn(
+            "_role_np",
+            F.when(F.col("_role_p").isNull(), 0).when(F.col("_role_p") == F.col("_role_pmin"), 1).otherwise(2),
+        )
         .withColumn("_first", first_of_role)
         .withColumn("_k", F.count_if(F.col("_dup") & F.col("_first")).over(_crew()))
         .withColumn("_p", F.max(F.when(F.col("_dup"), F.col("_role_p"))).over(_crew()))
@@ -222,9 +228,9 @@ def support_conflicts(
     and left out of the adjusted roster."""
     stats = _support_stats(_ensure_scope(roster, None), share_statuses)
     return (
-        stats.filter((F.col("_k") == 1) & (F.col("_np") >= 2))
-        .groupBy(*CREW)
-        .agg(F.first("_np").alias("n_distinct_shares"))
+        stats.filter((F.col("_k") == 1) & (F.col("_np") >= 2) & F.col("_dup"))
+        .groupBy(*CREW, "role_id")
+        .agg(F.min("_role_pmin").alias("lowest_share"), F.max("_role_p").alias("highest_share"))
     )
 
 
