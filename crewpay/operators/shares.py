@@ -315,3 +315,26 @@ def balance_undistributed(
     stepped = units_to_share(F.expr("(share_units * _n + 10000000 - _s) div nullif(_n, 0)"))
     share = F.when(F.col("_in_scope") & undist & (F.col("_n") > 0), stepped).otherwise(F.col("share"))
     return out.withColumn("share", share).select(*keep)
+
+
+def rebalance_chain(
+    roster: DataFrame,
+    role_shares: DataFrame,
+    vacant: DataFrame,
+    scope: DataFrame | None = None,
+    share_statuses: tuple[str, ...] = RULES.active_statuses,
+    reset_first: bool = False,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """The share steps in their daily order: (catalogue reset,) absences,
+    vacancies, extra support, normalisation. The roster is partitioned by
+    crew once; every later step is a window on that partitioning."""
+    keep = roster.columns
+    r = prepare(roster, role_shares, vacant, scope)
+    if reset_first:
+        r = reset_shares(r, role_shares)
+    r = redistribute_absent(r, rules=rules)
+    r = redistribute_vacant(r, vacant, rules=rules)
+    r = adjust_extra_support(r, role_shares, share_statuses=share_statuses, rules=rules)
+    r = normalize_shares(r, rules=rules)
+    return r.select(*keep)

@@ -11,6 +11,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the Spark context."""
+    base = spark.conf.get(CHECKPOINT_KEY, None)
+    if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder")
+        base = tempfile.mkdtemp(prefix="crewpay-")
+        spark.conf.set(CHECKPOINT_KEY, base)
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the cluster's shared checkpoint
     folder (``spark.checkpoint.dir``).
@@ -20,14 +33,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     cluster the setting is required: a machine-local folder would be lost
     with its executor.
     """
-    base = spark.conf.get(CHECKPOINT_KEY, None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running {name}")
-        base = tempfile.mkdtemp(prefix="crewpay-")
-        spark.conf.set(CHECKPOINT_KEY, base)
-    spark.sparkContext.setCheckpointDir(base)
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
