@@ -206,13 +206,19 @@ def choose_factor(date: Column, fallback: bool) -> Column:
 
 
 def enrich_transactions(
-    txns: DataFrame, product_factors: DataFrame, span: Span, rules: Rules = RULES
+    txns: DataFrame, product_factors: DataFrame, span: Span | None, rules: Rules = RULES
 ) -> DataFrame:
-    """Station and factor for the span's in-unit sales and transfers with a
-    product: the store's factor version valid on the day, else the latest
-    one; transactions of products without factors are left out."""
+    """Station and factor for in-unit sales and transfers with a product
+    (of the span's dates, or all dates when ``span`` is None): the store's
+    factor version valid on the day, else the latest one; transactions of
+    products without factors are left out."""
+    in_unit = (
+        txns.filter(F.col("unit_id") == F.lit(rules.unit_id))
+        if span is None
+        else unit_day_facts(txns, span, rules)
+    )
     facts = (
-        unit_day_facts(txns, span, rules)
+        in_unit
         .filter(
             F.col("event_type").isin(rules.sale_type, rules.transfer_type)
             & F.col("product_id").isNotNull()
