@@ -22,10 +22,12 @@ from crewpay.session import ensure_checkpoint_dir, work_dir
 from crewpay.sources import Tables
 from crewpay.sources.store import overwrite_partitions, read_if_exists, write_table
 
-# Run date of the campaign snapshot and of the one-day crediting run.
-RUN_DATE = dt.date(2024, 3, 15)
-# Clock of the crediting run, stamped on created rows and log entries.
-RUN_CLOCK = dt.datetime(2024, 3, 16, 2, 0, 0)
+# Date up to which the campaign snapshot job reads progress.
+SNAPSHOT_DATE = dt.date(2024, 3, 15)
+# Run date of the one-day crediting run and its clock, stamped on created
+# rows and log entries.
+RUN_DATE = dt.date(2024, 3, 12)
+RUN_CLOCK = dt.datetime(2024, 3, 13, 2, 0, 0)
 
 
 def enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -69,7 +71,7 @@ def campaign_progress(spark: SparkSession, base: str) -> DataFrame:
     return cp.campaign_progress(_production(t), _sales(t)).select(*cp.PROGRESS_COLUMNS)
 
 
-def campaign_snapshot(spark: SparkSession, base: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def campaign_snapshot(spark: SparkSession, base: str, run_date: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """Progress up to the run date with each product's latest day and total."""
     t = Tables(spark, base)
     progress = cp.campaign_progress(_production(t), _sales(t))
