@@ -18,9 +18,7 @@ they are broadcast.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewpay.config import RULES, Rules, Span
@@ -333,79 +331,9 @@ def no_plan_lines(
 # --- extract files and ledger -------------------------------------------------
 
 
-def next_export_id(spark: SparkSession, ledger: DataFrame | None) -> DataFrame:
-    """One row: the next export id (largest + 1, or 1 for an empty ledger)."""
+def next_export_id(ledger: DataFrame | None) -> Column:
+    """The next export id (largest + 1, or 1 for an empty ledger), as a
+    scalar subquery over the ledger."""
     if ledger is None:
-        return spark.range(1).select(F.lit(1).cast("bigint").alias("export_id"))
-    return ledger.agg((F.coalesce(F.max("export_id"), F.lit(0)) + 1).cast("bigint").alias("export_id"))
-
-
-def export_file_name(prefix: str, now: dt.datetime, period_start: dt.date, export_id: Column) -> Column:
-    """``<prefix>_<yyyyMMdd_HHmmss>_<d-6>_<d>_<export id>.txt``."""
-    first = (period_start - dt.timedelta(days=6)).strftime("%Y%m%d")
-    last = period_start.strftime("%Y%m%d")
-    stamp = now.strftime("%Y%m%d_%H%M%S")
-    return F.concat(F.lit(f"{prefix}_{stamp}_{first}_{last}_"), export_id.cast("string"), F.lit(".txt"))
-
-
-def register_export(
-    spark: SparkSession, ledger: DataFrame | None, prefix: str, now: dt.datetime, period_start: dt.date
-) -> DataFrame:
-    """The new ledger row (export_id, file_name)."""
-    nxt = next_export_id(spark, ledger)
-    return nxt.select("export_id", export_file_name(prefix, now, period_start, F.col("export_id")).alias("file_name"))
-
-
-def format_export(lines: DataFrame, export: DataFrame, email: str | None) -> DataFrame:
-    """The 16-column text extract: export id, employee, code, fixed flag,
-    amount and second parameter as text, third parameter, send date, second
-    date, description, batch label, two free texts, then the row count,
-    e-mail and file name on every row."""
-    count = lines.agg(F.count(F.lit(1)).cast("int").alias("row_count")).withColumn("_one", F.lit(1))
-    # A single context row (export id, file name, count) joined to every line.
-    ctx = export.withColumn("_one", F.lit(1)).join(count, "_one")
-    return lines.withColumn("_one", F.lit(1)).join(F.broadcast(ctx), "_one").select(
-        F.col("export_id").cast("string").alias("export_id"),
-        "employee_id",
-        "code",
-        F.lit("0").alias("fixed"),
-        F.col("amount").cast("string").alias("amount"),
-        F.col("param_num2").cast("string").alias("param_num2"),
-        F.lit("0").alias("param_num3"),
-        F.date_format("sent_on", "yyyy-MM-dd").alias("sent_on"),
-        F.lit("").alias("param_date2"),
-        F.col("code").alias("description"),
-        "batch_label",
-        F.lit("").alias("param_str3"),
-        F.lit("").alias("param_str4"),
-        "row_count",
-        F.lit(email).cast("string").alias("email"),
-        "file_name",
-    )
-
-
-def history_rows(lines: DataFrame, export: DataFrame, moved_at: dt.datetime) -> DataFrame:
-    """Load lines as appended to the payroll history: state '1' and the run
-    timestamp."""
-    ctx = export.select("export_id", F.lit(1).alias("_one"))
-    return lines.withColumn("_one", F.lit(1)).join(F.broadcast(ctx), "_one").select(
-        "export_id",
-        F.date_format("sent_on", "yyyyMMdd").alias("period"),
-        "employee_id",
-        "store_code",
-        "station_id",
-        "code",
-        F.lit("0").alias("fixed"),
-        F.col("amount").cast("string").alias("amount"),
-        F.col("param_num2").cast("string").alias("param_num2"),
-        F.lit("0").alias("param_num3"),
-        F.date_format("sent_on", "yyyy-MM-dd").alias("sent_on"),
-        F.lit("").alias("param_date2"),
-        F.col("code").alias("description"),
-        "batch_label",
-        F.lit("").alias("param_str3"),
-        F.lit("").alias("param_str4"),
-        F.lit("1").alias("state"),
-        F.lit(moved_at).cast("timestamp_ntz").alias("moved_at"),
-    )
-
+        return F.lit(1).cast("bigint")
+    return ledger.agg((F.coalesce(F.max("export_id"), F.lit(0)) + 1).cast("bigint")).scalar()

@@ -110,18 +110,14 @@ def allocate_exports(
     """Export ids and file names for ``extracts`` (period_id, sent_on):
     dense ids after the ledger's largest, in date order. There is one row
     per period, so the ordered window runs on a small table."""
-    nxt = pr.next_export_id(spark, ledger).withColumn("_one", F.lit(1))
     w = Window.orderBy("sent_on", "period_id")
     return (
         extracts.select("period_id", "sent_on")
         .distinct()
-        .withColumn("_rn", F.row_number().over(w) - 1)
-        .withColumn("_one", F.lit(1))
-        .join(nxt, "_one")
         .select(
             "period_id",
             "sent_on",
-            (F.col("export_id") + F.col("_rn")).alias("export_id"),
+            (pr.next_export_id(ledger) + F.row_number().over(w) - 1).alias("export_id"),
         )
         .withColumn("file_name", export_name(prefix, now, F.col("sent_on"), F.col("export_id")))
     )
