@@ -83,6 +83,30 @@ def daily_share_rebalance(spark: SparkSession, base: str) -> DataFrame:
     return sh.rebalance_chain(roster_of(t), t.role_shares, _vacant(t), share_statuses=SUPPORT_SHARE_STATUSES)
 
 
+def support_conflict_report(spark: SparkSession, base: str) -> DataFrame:
+    """Crews whose duplicated role is held at different shares, so the
+    support charge is ambiguous and the crew is left out of that step."""
+    return sh.support_conflicts(roster_of(Tables(spark, base)), SUPPORT_SHARE_STATUSES)
+
+
+def crew_share_totals(spark: SparkSession, base: str) -> DataFrame:
+    """After the daily rebalance, each crew's active present total, head
+    count and distance from 100, to find crews whose shares do not add up
+    (nobody present, negative steps, truncation remainders)."""
+    t = Tables(spark, base)
+    rebalanced = sh.rebalance_chain(roster_of(t), t.role_shares, _vacant(t), share_statuses=SUPPORT_SHARE_STATUSES)
+    takes = F.col("status").isin(*SUPPORT_SHARE_STATUSES) & (F.col("is_present") == F.lit(True))
+    return (
+        rebalanced.groupBy("store_id", "station_id", "work_date")
+        .agg(
+            F.sum(F.when(takes, F.col("share"))).cast("decimal(12,5)").alias("present_total"),
+            F.count_if(takes).alias("n_present"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+        .withColumn("gap_to_100", (F.lit(100) - F.coalesce(F.col("present_total"), F.lit(0))).cast("decimal(12,5)"))
+    )
+
+
 def backfill_scope(stores: DataFrame, stations: tuple[int, ...], first: dt.date, last: dt.date) -> DataFrame:
     """The (store, station, date) grid of a backfill, built by exploding
     literal arrays against the store list."""
