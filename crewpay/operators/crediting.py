@@ -239,20 +239,28 @@ def enrich_transactions(
     )
 
 
-def apply_enrichment(txns: DataFrame, enriched: DataFrame) -> DataFrame:
-    """The fact table with the enriched rows' station and factor written in
-    place; other rows are unchanged."""
-    upd = enriched.select(
-        "txn_id",
-        F.col("station_id").cast("string").alias("_station"),
-        F.col("factor").alias("_factor"),
-    )
-    return (
-        txns.join(upd, "txn_id", "left")
-        .withColumn("station_id", F.coalesce(F.col("_station"), F.col("station_id")))
-        .withColumn("target", F.when(F.col("_station").isNotNull(), F.col("_factor")).otherwise(F.col("target")))
-        .select(*txns.columns)
+def enrich_in_place(
+    txns: DataFrame, product_factors: DataFrame, span: Span | None, rules: Rules = RULES
+) -> DataFrame:
+    """The fact table with station and factor written onto the enriched
+    rows (those ``enrich_transactions`` returns); other rows unchanged.
+
+    One left join to the per-(store, product) factor arrays, so the fact
+    table is never shuffled by transaction id or joined to itself."""
+    eligible = (
+        (F.col("unit_id") == F.lit(rules.unit_id))
+        & F.col("event_type").isin(rules.sale_type, rules.transfer_type)
+        & F.col("product_id").isNotNull()
     )
+    if span is not None:
+        eligible = eligible & in_span("txn_date", span)
+    cands = factor_candidates(product_factors).withColumnRenamed("store_id", "_store")
+    j = txns.withColumn("_store", F.col("line_number").cast("int")).join(cands, ["_store", "product_id"], "left")
+    chosen = choose_factor(F.col("txn_date"), fallback=True)
+    hit = F.coalesce(eligible, F.lit(False)) & chosen.isNotNull()
+    return j.withColumn("station_id", F.when(hit, chosen["station_id"].cast("string")).otherwise(F.col("station_id"))).withColumn(
+        "target", F.when(hit, chosen["factor"]).otherwise(F.col("target"))
+    ).select(*txns.columns)
 
 
 # --- undistributed roster (disabled rules) ---------------------------------

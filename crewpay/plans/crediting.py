@@ -34,9 +34,8 @@ def enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Station and factor for in-unit sales and transfers of every day; the
     fact table with them written in place is kept in the work folder."""
     t = Tables(spark, base)
-    enriched = cr.enrich_transactions(t.txns, t.product_factors, None)
-    write_table(cr.apply_enrichment(t.txns, enriched), work_dir(spark, "txns_enriched"), ["txn_date"])
-    return enriched
+    write_table(cr.enrich_in_place(t.txns, t.product_factors, None), work_dir(spark, "txns_enriched"), ["txn_date"])
+    return cr.enrich_transactions(t.txns, t.product_factors, None)
 
 
 def campaign_gate(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
@@ -153,9 +152,6 @@ def credit_transactions(
     gate = cp.campaign_gate(t.campaigns, day)
     write_table(cp.gate_log(gate, now), f"{out}/log", mode="append")
 
-    enriched = cr.enrich_transactions(t.txns, t.product_factors, day, rules)
-    facts = cr.apply_enrichment(t.txns, enriched)
-
     progress = cp.campaign_progress(_production(t), _sales(t))
     snapshot = (
         cp.campaign_snapshot(progress, run_date)
@@ -163,14 +159,24 @@ def credit_transactions(
         .join(gate.filter("inside").select(F.col("run_date").alias("_run")), "_run", "left_semi")
         .drop("_run")
     )
-    facts = cp.campaign_indicators(facts, snapshot, sales_orders, t.campaigns, run_date, now, rules)
-    write_table(facts, f"{out}/facts", ["txn_date"])
+    # Only the run date and the dates new indicators land on change: those
+    # fact partitions are rewritten, the rest of the table is not touched.
+    dates = (
+        snapshot.select(F.col("max_date").alias("txn_date"))
+        .unionByName(gate.select(F.col("run_date").alias("txn_date")))
+        .distinct()
+    )
+    scoped = t.txns.join(F.broadcast(dates), "txn_date", "left_semi")
+    id_base = t.txns.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
+    facts = cr.enrich_in_place(scoped, t.product_factors, day, rules)
+    facts = cp.campaign_indicators(facts, snapshot, sales_orders, t.campaigns, run_date, now, rules, id_base=id_base)
+    overwrite_partitions(facts, f"{out}/facts", ["txn_date"])
     facts = spark.read.parquet(f"{out}/facts")
 
     regular = cr.daily_assignments(facts, t.product_factors, roster, day, rules)
     campaign = cp.stamp_participation(cp.assign_campaign(facts, roster, run_date, rules), roster_of(t), rules)
     assignments = regular.unionByName(campaign, allowMissingColumns=True)
-    write_table(assignments, f"{out}/assignments", ["txn_date"])
+    overwrite_partitions(assignments, f"{out}/assignments", ["txn_date"])
     return spark.read.parquet(f"{out}/assignments")
 
 

@@ -316,3 +316,16 @@ def test_week_has_eight_days(spark):
 def test_gate_with_no_campaigns_is_outside(spark):
     empty = spark.createDataFrame([], SCHEMAS["campaigns"])
     assert {r["inside"] for r in cp.campaign_gate(empty, Span(DAY, DAY)).collect()} == {False}
+
+
+def test_in_place_enrichment_agrees_with_enriched_rows(spark, small):
+    from crewpay.operators import crediting as cr
+    from crewpay.sources import Tables
+
+    t = Tables(spark, small)
+    rows = {r["txn_id"]: (str(r["station_id"]), r["factor"]) for r in cr.enrich_transactions(t.txns, t.product_factors, None).collect()}
+    after = cr.enrich_in_place(t.txns, t.product_factors, None)
+    before = {r["txn_id"]: (r["station_id"], r["target"]) for r in t.txns.collect()}
+    for r in after.collect():
+        want = rows.get(r["txn_id"], before[r["txn_id"]])
+        assert (r["station_id"], r["target"]) == want
