@@ -8,10 +8,10 @@ opens one for the new image, so a key change closes the old key and an
 update that changes nothing still opens a new version.
 
 The close time of a version is the change time of the first later update
-whose old key equals the version's key. It is found with one window per
-key over open and close events in descending ``seq`` order, using a
-running (not a look-ahead) frame, so a key with many changes is still one
-linear pass.
+whose old key equals the version's key. It is found with a running (not a
+look-ahead) window over open and close events in descending ``seq``
+order, per key and block of sequence numbers, so a key with many changes
+is split over several tasks and each is one linear pass.
 """
 
 from __future__ import annotations
@@ -49,8 +49,12 @@ def history_from_inserts(changes: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
-def history_from_changes(changes: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Type-2 history of the whole change feed, applied in ``seq`` order."""
+def history_from_changes(changes: DataFrame, rules: Rules = RULES, block_size: int = 1 << 20) -> DataFrame:
+    """Type-2 history of the whole change feed, applied in ``seq`` order.
+
+    Events are windowed per (key, block of ``block_size`` sequence
+    numbers), and closes are carried across blocks through a small table
+    with one row per (key, block)."""
     opens = changes.filter(F.col("op").isin("I", "U")).select(
         *[F.col(f"after.{c}").alias(c) for c in CONTROL_KEY],
         "seq",
@@ -73,24 +77,37 @@ def history_from_changes(changes: DataFrame, rules: Rules = RULES) -> DataFrame:
         F.col("changed_at").cast("timestamp_ntz").alias("_close_at"),
         F.lit(None).cast(opens.schema["_row"].dataType).alias("_row"),
     )
-    events = opens.unionByName(closes)
-    # Descending order: the rows before an open are the later changes of its
-    # key, and the nearest one that closes is the last non-NULL close seen.
-    w = (
-        Window.partitionBy(*CONTROL_KEY)
+    events = opens.unionByName(closes).withColumn("_block", F.floor(F.col("seq") / F.lit(block_size)))
+    # Within a (key, seq block): in descending order, the rows before an
+    # open are the later changes of its key in the block, and the nearest
+    # one that closes is the last non-NULL close seen.
+    in_block = (
+        Window.partitionBy(*CONTROL_KEY, "_block")
         .orderBy(F.col("seq").desc(), F.col("_kind").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        events.withColumn("closed_at", F.last("_close_at", ignorenulls=True).over(w))
-        .filter(F.col("_kind") == 1)
-        .select(
-            "seq",
-            *[F.col(f"_row.{c}").alias(c) for c in CONTROL_FIELDS],
-            F.col("_row.opened_at").alias("opened_at"),
-            "closed_at",
-            F.col("_row.action").alias("action"),
-        )
+    local = events.withColumn("_local_close", F.last("_close_at", ignorenulls=True).over(in_block)).filter(
+        F.col("_kind") == 1
+    )
+    # Opens with no close later in their block take the first close of the
+    # nearest later block: one row per (key, block), so even a key with a
+    # large share of all changes is split over its blocks.
+    blocks = events.groupBy(*CONTROL_KEY, "_block").agg(
+        F.min(F.when(F.col("_kind") == 0, F.struct("seq", "_close_at")))["_close_at"].alias("_first_close")
+    )
+    later = Window.partitionBy(*CONTROL_KEY).orderBy(F.col("_block").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = blocks.select(
+        *CONTROL_KEY, "_block", F.last("_first_close", ignorenulls=True).over(later).alias("_later_close")
+    )
+    key_eq = [local[c].eqNullSafe(carried[c]) for c in CONTROL_KEY] + [local["_block"] == carried["_block"]]
+    return local.join(carried, key_eq, "left").select(
+        local["seq"],
+        *[local["_row"][c].alias(c) for c in CONTROL_FIELDS],
+        local["_row"]["opened_at"].alias("opened_at"),
+        F.coalesce(local["_local_close"], carried["_later_close"]).alias("closed_at"),
+        local["_row"]["action"].alias("action"),
     )
 
 

@@ -329,3 +329,13 @@ def test_in_place_enrichment_agrees_with_enriched_rows(spark, small):
     for r in after.collect():
         want = rows.get(r["txn_id"], before[r["txn_id"]])
         assert (r["station_id"], r["target"]) == want
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 1 << 40])
+def test_history_blocks_do_not_change_the_result(spark, small, block_size):
+    from crewpay.sources import Tables
+    from support import rows_of_spark
+
+    changes = ch.distinct_changes(Tables(spark, small).control_changes)
+    want = rows_of_spark(ch.history_from_changes(changes, block_size=1 << 20))
+    assert rows_of_spark(ch.history_from_changes(changes, block_size=block_size)) == want
