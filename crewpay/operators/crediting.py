@@ -143,11 +143,61 @@ def assign_price_section(txns: DataFrame, roster: DataFrame, span: Span, rules:
     return out.distinct() if distinct else out
 
 
+def credit_targets(
+    txns: DataFrame, product_factors: DataFrame, role_shares: DataFrame, span: Span, rules: Rules = RULES
+) -> DataFrame:
+    """Every in-unit fact of the span with each (store, station) its rules
+    credit: the product's stations for sales, production and transfers;
+    the price-section stations for that product; every catalogue station
+    of the store for shrinkage readings and product-less sales."""
+    facts = unit_day_facts(txns, span, rules)
+    kinds = [rules.sale_type, rules.production_type, rules.transfer_type]
+    by_station = (
+        facts.filter(F.col("event_type").isin(*kinds) & F.col("product_id").isNotNull())
+        .select(*TXN_CARRIED, "product_id", F.col("line_number").cast("int").alias("store_id"))
+        .join(product_stations(product_factors), ["store_id", "product_id"])
+        .drop("product_id")
+    )
+    price = facts.filter(
+        (F.col("event_type") == rules.sale_type) & (F.col("product_id") == rules.price_section_product)
+    ).select(
+        *TXN_CARRIED,
+        F.col("line_number").cast("int").alias("store_id"),
+        F.explode(F.array(*[F.lit(s) for s in rules.price_section_stations])).alias("station_id"),
+    )
+    store_wide = facts.filter(
+        (F.col("event_type") == rules.shrinkage_type)
+        | ((F.col("event_type") == rules.sale_type) & F.col("product_id").isNull())
+    ).select(
+        *TXN_CARRIED,
+        F.when(F.col("event_type") == rules.shrinkage_type, digits_to_int("store_code"))
+        .otherwise(F.col("line_number").cast("int"))
+        .alias("store_id"),
+    )
+    store_stations = role_shares.select("store_id", "station_id").distinct()
+    store_wide = store_wide.join(store_stations, "store_id")
+    cols = [*TXN_CARRIED, "store_id", "station_id"]
+    return by_station.select(*cols).unionByName(price.select(*cols)).unionByName(store_wide.select(*cols))
+
+
 def daily_assignments(
-    txns: DataFrame, product_factors: DataFrame, roster: DataFrame, span: Span, rules: Rules = RULES
+    txns: DataFrame,
+    product_factors: DataFrame,
+    roster: DataFrame,
+    span: Span,
+    rules: Rules = RULES,
+    role_shares: DataFrame | None = None,
 ) -> DataFrame:
-    """The set union of the four crediting rules for every date of the span."""
-    # The rules' own de-duplication is left to the one final distinct.
+    """The set union of the four crediting rules for every date of the span.
+
+    With ``role_shares`` (the catalogue the roster was built from), all
+    facts are first mapped to the stations they credit and joined to the
+    present crew once; store-wide credits reach an employee through each
+    station they are present at, and the final distinct keeps one.
+    Without it, the four rules are joined separately."""
+    if role_shares is not None:
+        targets = credit_targets(txns, product_factors, role_shares, span, rules)
+        return _credit(targets, present_at_stations(roster), ["store_id", "station_id", "work_date"]).distinct()
     parts = [
         assign_by_station(txns, product_factors, roster, span, rules, distinct=False),
         assign_shrinkage(txns, roster, span, rules, distinct=False),

@@ -125,7 +125,7 @@ def replace_assignments(spark: SparkSession, fresh: DataFrame, path: str, span:
 def daily_assignments(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
     """The day's credits of all four rules, replacing each date's slice."""
     t = Tables(spark, base)
-    fresh = cr.daily_assignments(t.txns, t.product_factors, roster_of(t, span), span)
+    fresh = cr.daily_assignments(t.txns, t.product_factors, roster_of(t, span), span, role_shares=t.role_shares)
     return replace_assignments(spark, fresh, work_dir(spark, "assignments"), span)
 
 
@@ -173,7 +173,7 @@ def credit_transactions(
     overwrite_partitions(facts, f"{out}/facts", ["txn_date"])
     facts = spark.read.parquet(f"{out}/facts")
 
-    regular = cr.daily_assignments(facts, t.product_factors, roster, day, rules)
+    regular = cr.daily_assignments(facts, t.product_factors, roster, day, rules, role_shares=t.role_shares)
     campaign = cp.stamp_participation(cp.assign_campaign(facts, roster, run_date, rules), roster_of(t), rules)
     assignments = regular.unionByName(campaign, allowMissingColumns=True)
     overwrite_partitions(assignments, f"{out}/assignments", ["txn_date"])
