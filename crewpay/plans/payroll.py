@@ -19,7 +19,7 @@ from crewpay.operators import payroll as pr
 from crewpay.plans.calendar import OPEN, SPAN_END, SPAN_START
 from crewpay.session import work_dir
 from crewpay.sources import Tables
-from crewpay.sources.store import read_if_exists, write_table
+from crewpay.sources.store import overwrite_partitions, read_if_exists, write_table
 
 # Clock of the export runs, used in file names and history stamps.
 EXPORT_CLOCK = dt.datetime(2024, 4, 1, 6, 30, 0)
@@ -179,6 +179,13 @@ def history_lines(lines: DataFrame, exports: DataFrame, moved_at: dt.datetime) -
     )
 
 
+def write_history(rows: DataFrame, path: str) -> None:
+    """Add history rows partitioned by export id. A rerun of an export that
+    did not reach the ledger takes the same id and replaces its own
+    partition, so the history never holds an export twice."""
+    overwrite_partitions(rows, path, ["export_id"])
+
+
 def write_extract(df: DataFrame, path: str, sep: str = "|") -> None:
     """The extract as headerless delimited text, empty strings kept empty."""
     df.write.mode("overwrite").option("sep", sep).option("header", "false").option("emptyValue", "").csv(path)
@@ -197,7 +204,7 @@ def payroll_export_file(spark: SparkSession, base: str) -> DataFrame:
     lines = load_lines(t)
     exports = allocate_exports(spark, None, lines, RULES.load_prefix, EXPORT_CLOCK)
     formatted = export_lines(lines, exports)
-    write_table(history_lines(lines, exports, EXPORT_CLOCK), f"{root}/history", mode="append")
+    write_history(history_lines(lines, exports, EXPORT_CLOCK), f"{root}/history")
     return formatted
 
 
@@ -219,7 +226,7 @@ def run_load_extract(spark: SparkSession, t: Tables, on: dt.date, root: str, now
     exports = exports.checkpoint(eager=True)
     formatted = export_lines(lines, exports)
     write_extract(formatted, f"{root}/extract")
-    write_table(history_lines(lines, exports, now), f"{root}/history", mode="append")
+    write_history(history_lines(lines, exports, now), f"{root}/history")
     append_ledger(exports, ledger_path)
     return formatted
 
