@@ -8,7 +8,6 @@ is integer division.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,14 +118,7 @@ def explode_days_inclusive(start: Column, end_inclusive: Column, span: Span) ->
     return F.when(known & (lo <= hi), F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
 
 
-def date_lit(d: dt.date) -> Column:
-    return F.lit(d)
-
-
 def q2(c: str | Column, precision: int = 12) -> Column:
     """Money reduced to two decimals by truncation toward zero."""
     return truncate_decimal(c, 2, precision)
 
-
-def to_measure(c: str | Column) -> Column:
-    return col(c).cast(MEASURE_TYPE)

@@ -19,7 +19,6 @@ from crewpay.functions.columns import (
     digits_to_int,
     explode_days,
     explode_days_inclusive,
-    is_live,
     parse_month_day_year,
     span_array,
 )
@@ -268,17 +267,6 @@ def duplicate_roles(roster: DataFrame) -> DataFrame:
     )
 
 
-DAY_LABELS = (
-    "FESTIVO",
-    "DESCANSO",
-    "VACACIONES",
-    "INCAPACIDAD",
-    "FALTA",
-    "NO APLICA",
-    "ASISTENCIA",
-)
-
-
 def classify_days(
     positions: DataFrame,
     holidays: DataFrame,
