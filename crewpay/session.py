@@ -37,6 +37,34 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Settings for a large cluster. Adaptive execution measures every shuffle:
+# it coalesces small partitions toward the advisory size, splits skewed
+# join partitions, and turns a sort-merge join into a broadcast only when
+# the measured side is under the threshold. The shuffle partition count is
+# the upper bound it coalesces from; input splits are sized to fit a task.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def cluster_session(app: str = "crewpay", extra: dict[str, str] | None = None) -> SparkSession:
+    """A session for a cluster with ``CLUSTER_SETTINGS`` (and ``extra``);
+    ``spark.checkpoint.dir`` must be given by the cluster, naming a shared
+    folder."""
+    builder = SparkSession.builder.appName(app)
+    for k, v in {**CLUSTER_SETTINGS, **(extra or {})}.items():
+        builder = builder.config(k, v)
+    return builder.getOrCreate()
+
+
 def local_session(cores: int = 8, app: str = "crewpay") -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     builder = (
