@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crewpay.operators.changes import CONTROL_KEY, history_from_changes
 from crewpay.sources.tables import SCHEMAS
-from crewpay.streaming.state import BUCKET, bucket_of, current_table, log_batch, refresh_buckets
+from crewpay.streaming.state import BATCH, BUCKET, bucket_of, current_table, log_batch, refresh_buckets
 
 DEFAULT_BUCKETS = 64
 
@@ -31,7 +31,9 @@ def history_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
     table_path = f"{root}/history"
 
     def rebuild(log: DataFrame) -> DataFrame:
-        changes = log.drop(BUCKET).dropDuplicates(["seq"])
+        # A seq already applied keeps the version of the earliest batch.
+        first = log.groupBy("seq").agg(F.min(BATCH).alias(BATCH))
+        changes = log.join(first, ["seq", BATCH], "left_semi").drop(BUCKET, BATCH).dropDuplicates(["seq"])
         history = history_from_changes(changes)
         return history.withColumn(BUCKET, bucket_of([F.col(c) for c in CONTROL_KEY], buckets))
 

@@ -24,7 +24,8 @@ DEFAULT_BUCKETS = 64
 def merge_punches(log: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row per punch key with the date of its latest arrival."""
     return (
-        log.groupBy(*PUNCH_KEY)
+        log.drop(BATCH)
+        .groupBy(*PUNCH_KEY)
         .agg(F.max("received_at").alias("_latest"))
         .select(*PUNCH_KEY, F.to_date("_latest").alias("load_date"))
         .withColumn(BUCKET, bucket_of([F.col(c) for c in PUNCH_KEY], buckets))

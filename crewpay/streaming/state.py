@@ -42,13 +42,13 @@ def refresh_buckets(
     rebuild: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Recompute the current table for the buckets in ``touched`` from the
-    log and overwrite those bucket partitions. ``rebuild`` maps log rows to
-    current rows carrying their own bucket column; rows of other buckets it
-    yields are dropped."""
+    log and overwrite those bucket partitions. ``rebuild`` maps log rows
+    (with their ``batch_id``) to current rows carrying their own bucket
+    column; rows of other buckets it yields are dropped."""
     buckets = touched.select(BUCKET).distinct()
     # A semi-join on the partition column: dynamic partition pruning reads
     # only the touched buckets of the log.
-    log = spark.read.parquet(log_path).join(F.broadcast(buckets), BUCKET, "left_semi").drop(BATCH)
+    log = spark.read.parquet(log_path).join(F.broadcast(buckets), BUCKET, "left_semi")
     fresh = rebuild(log).join(F.broadcast(buckets), BUCKET, "left_semi")
     overwrite_partitions(fresh, table_path, [BUCKET])
 

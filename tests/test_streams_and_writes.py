@@ -103,3 +103,15 @@ def test_assignment_slice_replaced_twice_is_the_same(spark, small, scratch):
     path = f"{scratch}/assignments"
     first = rows_of_spark(crediting.replace_assignments(spark, fresh, path, day))
     assert rows_of_spark(crediting.replace_assignments(spark, fresh, path, day)) == first
+
+
+def test_control_sink_skips_a_seq_already_applied(spark, small, scratch):
+    changes = Tables(spark, small).control_changes
+    sink = control.history_sink(spark, scratch, buckets=4)
+    sink(changes, 0)
+    first = rows_of_spark(spark.read.parquet(f"{scratch}/history"))
+    # A later copy of an applied change with another status (made up here)
+    # must not replace the applied one.
+    altered = changes.limit(5).withColumn("after", F.col("after").withField("status", F.lit("ZZ")))
+    sink(altered, 1)
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/history")) == first
