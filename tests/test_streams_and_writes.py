@@ -115,3 +115,26 @@ def test_control_sink_skips_a_seq_already_applied(spark, small, scratch):
     altered = changes.limit(5).withColumn("after", F.col("after").withField("status", F.lit("ZZ")))
     sink(altered, 1)
     assert rows_of_spark(spark.read.parquet(f"{scratch}/history")) == first
+
+
+def test_staff_stream_equals_batch(spark, small, scratch):
+    import datetime as dt
+
+    from crewpay.operators import dimensions as dims
+    from crewpay.streaming import staff
+
+    t = Tables(spark, small)
+    # An employee feed made from the position versions, oldest first.
+    feed = t.positions.select(
+        (F.unix_date("start_date").cast("long") * 10_000_000_000 + F.col("position_id") % 10_000_000_000).alias("seq"),
+        "employee_id",
+        "store_id",
+        "role_id",
+        "payee_id",
+    )
+    stations = dims.role_stations(t.role_shares)
+    today = dt.date(2024, 4, 1)
+    want = rows_of_spark(ch.sync_station_staff(None, feed, stations, today))
+    _split_into_files(feed, f"{scratch}/feed", "staff", 4, ["employee_id", "seq"])
+    got = staff.run_staff_stream(spark, f"{scratch}/feed", f"{scratch}/state", stations, today, max_files_per_trigger=1, buckets=4)
+    assert rows_of_spark(got.select(*ch.STAFF_COLUMNS)) == want
