@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewpay.config import Span
@@ -339,3 +340,35 @@ def test_history_blocks_do_not_change_the_result(spark, small, block_size):
     changes = ch.distinct_changes(Tables(spark, small).control_changes)
     want = rows_of_spark(ch.history_from_changes(changes, block_size=1 << 20))
     assert rows_of_spark(ch.history_from_changes(changes, block_size=block_size)) == want
+
+
+def test_indicators_of_a_product_not_made_on_the_run_date(spark):
+    """Made 10 and 20 on days 1 and 2, sold 4 and 6 on days 1 and 3; on day
+    3 both indicators are dated day 2 with 30 produced, and day 3's
+    crediting finds none of them."""
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    p = spark.createDataFrame(
+        [(1, 7, "7500000000017", 1, d1, D(10), D(1), "pan", D(10)), (2, 7, "7500000000017", 1, d2, D(20), D(1), "pan", D(30))],
+        "txn_id bigint, store_id int, product_id string, station_id int, production_date date, units decimal(25,10), "
+        "factor decimal(25,10), product_name string, cum_produced decimal(25,10)",
+    )
+    s = spark.createDataFrame(
+        [(3, 7, "7500000000017", d1, D(4), D(4)), (4, 7, "7500000000017", d3, D(6), D(10))],
+        "txn_id bigint, store_id int, product_id string, sale_date date, units decimal(25,10), cum_sold decimal(25,10)",
+    )
+    snapshot = cp.campaign_snapshot(cp.campaign_progress(p, s), d3)
+    txns = spark.createDataFrame(
+        [(100, "T", 5, "VENTA DIARIA", d1, 7, 1, "7500000000017", "pan", D(4), None, None, None, 4503599627370497, dt.datetime(2024, 1, 1))],
+        SCHEMAS["txns"],
+    )
+    orders = spark.createDataFrame(
+        [(5, "7500000000017", 4503599627370497, dt.date(2200, 1, 1))], "sales_order_id bigint, product_id string, unit_id bigint, removed_date date"
+    )
+    campaigns = spark.createDataFrame(
+        [(7, "7500000000017", d1, d3, d1, d3, "campaña")], SCHEMAS["campaigns"]
+    )
+    facts = cp.campaign_indicators(txns, snapshot, orders, campaigns, d3, dt.datetime(2024, 1, 4))
+    ind = facts.filter("event_type = 'INDICADORES DE EVENTO'").collect()
+    assert sorted((r["txn_id"], r["txn_date"], r["cum_produced"]) for r in ind) == [(101, d2, D(30)), (102, d2, D(30))]
+    roster = crew(spark, [("9", "C101", 50, True)]).withColumn("work_date", F.lit(d3)).withColumn("station_id", F.lit(1))
+    assert cp.assign_campaign(facts, roster, d3).count() == 0
