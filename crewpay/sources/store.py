@@ -22,8 +22,15 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by the output partition before writing, so each task
+    writes few files. Adaptive execution splits a partition too large for
+    one task and merges small ones (the ``rebalance`` hint)."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode).format("parquet")
+    writer = (by_partition(df, partition_by) if partition_by else df).write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -32,7 +39,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
     (
-        df.write.mode("overwrite")
+        by_partition(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format("parquet")
         .partitionBy(*partition_by)
