@@ -308,9 +308,9 @@ def enrich_in_place(
     j = txns.withColumn("_store", F.col("line_number").cast("int")).join(cands, ["_store", "product_id"], "left")
     chosen = choose_factor(F.col("txn_date"), fallback=True)
     hit = F.coalesce(eligible, F.lit(False)) & chosen.isNotNull()
-    return j.withColumn("station_id", F.when(hit, chosen["station_id"].cast("string")).otherwise(F.col("station_id"))).withColumn(
-        "target", F.when(hit, chosen["factor"]).otherwise(F.col("target"))
-    ).select(*txns.columns)
+    station = F.when(hit, chosen["station_id"].cast("string")).otherwise(F.col("station_id"))
+    target = F.when(hit, chosen["factor"]).otherwise(F.col("target"))
+    return j.withColumn("station_id", station).withColumn("target", target).select(*txns.columns)
 
 
 # --- undistributed roster (disabled rules) ---------------------------------

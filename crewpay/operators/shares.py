@@ -24,6 +24,7 @@ from crewpay.config import RULES, Rules
 from crewpay.functions.columns import is_live, is_placeholder, share_units, units_to_share
 from crewpay.operators.roster import CREW
 
+CATALOGUE_KEY = ["store_id", "station_id", "role_id"]
 
 
 def _crew() -> Window:
@@ -33,8 +34,6 @@ def _crew() -> Window:
 def _crew_role() -> Window:
     return Window.partitionBy(*CREW, "role_id")
 
-CATALOGUE_KEY = ["store_id", "station_id", "role_id"]
-
 
 def _in_scope(roster: DataFrame, scope: DataFrame | None) -> DataFrame:
     if "_in_scope" in roster.columns:
@@ -118,7 +117,7 @@ def prepare(
     return out.repartition(*CREW)
 
 
-def _flags(roster: DataFrame, rules: Rules) -> dict[str, Column]:
+def _flags(rules: Rules) -> dict[str, Column]:
     present = F.col("is_present") == F.lit(True)
     absent = F.col("is_present") == F.lit(False)
     active = F.col("status").isin(*rules.active_statuses)
@@ -158,7 +157,7 @@ def redistribute_absent(roster: DataFrame, scope: DataFrame | None = None, rules
     present row becomes q5(share + q5(D / n)).
     """
     keep = roster.columns
-    f = _flags(roster, rules)
+    f = _flags(rules)
     donor = f["active"] & f["absent"] & ~is_placeholder() & (F.col("share") != 0)
     takes = f["active"] & f["present"]
     out = _ensure_scope(roster, scope)
@@ -182,7 +181,7 @@ def redistribute_vacant(
     present row, any status, becomes q5(share + V / n), n counting active
     present rows."""
     keep = roster.columns
-    f = _flags(roster, rules)
+    f = _flags(rules)
     out = _ensure_scope(attach_vacant(roster, vacant), scope)
     out = out.withColumn("_n", F.count_if(f["active"] & f["present"]).over(_crew())).withColumn(
         "_changed", f["present"] & (F.col("vacant_units") > 0) & (F.col("_n") > 0)
@@ -274,7 +273,7 @@ def normalize_shares(roster: DataFrame, scope: DataFrame | None = None, rules: R
     steps: each such row becomes q5(share + (100 - S) / n). Then absent rows
     in statuses 0-4 get 0, also when nobody is present."""
     keep = roster.columns
-    f = _flags(roster, rules)
+    f = _flags(rules)
     takes = f["active"] & f["present"]
     out = _ensure_scope(roster, scope)
     out = (
