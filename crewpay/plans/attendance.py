@@ -138,6 +138,35 @@ def classify_days(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) ->
     return ro.classify_days(t.positions, t.holidays, t.leaves, roster_of(t, span), span)
 
 
+def attendance_summary(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
+    """Per employee and month, how many days carry each day label (holiday,
+    rest, vacation, disability, absence, not applicable, attendance)."""
+    labelled = classify_days(spark, base, span)
+    return (
+        labelled.withColumn("month", F.trunc("work_date", "month"))
+        .groupBy("employee_id", "month")
+        .pivot("label", list(DAY_LABEL_COLUMNS))
+        .count()
+        .select(
+            "employee_id",
+            "month",
+            *[F.coalesce(F.col(label), F.lit(0)).alias(name) for label, name in DAY_LABEL_COLUMNS.items()],
+        )
+    )
+
+
+# Day labels and the summary column counting each.
+DAY_LABEL_COLUMNS = {
+    "FESTIVO": "holidays",
+    "DESCANSO": "rest_days",
+    "VACACIONES": "vacation_days",
+    "INCAPACIDAD": "disability_days",
+    "FALTA": "absences",
+    "NO APLICA": "not_applicable",
+    "ASISTENCIA": "attended",
+}
+
+
 # --- reference SQL -------------------------------------------------------------
 
 # The clock feed with its parsed keys and first failing check.
@@ -275,3 +304,16 @@ SELECT employee_id, work_date,
        ELSE 'ASISTENCIA' END AS label
 FROM j
 """
+
+ATTENDANCE_SUMMARY_SQL = f"""
+WITH labelled AS ({CLASSIFY_DAYS_SQL})
+SELECT employee_id, date_trunc('month', work_date)::DATE AS month,
+  count(*) FILTER (WHERE label = 'FESTIVO') AS holidays,
+  count(*) FILTER (WHERE label = 'DESCANSO') AS rest_days,
+  count(*) FILTER (WHERE label = 'VACACIONES') AS vacation_days,
+  count(*) FILTER (WHERE label = 'INCAPACIDAD') AS disability_days,
+  count(*) FILTER (WHERE label = 'FALTA') AS absences,
+  count(*) FILTER (WHERE label = 'NO APLICA') AS not_applicable,
+  count(*) FILTER (WHERE label = 'ASISTENCIA') AS attended
+FROM labelled GROUP BY ALL
+"""

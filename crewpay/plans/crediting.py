@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crewpay.config import DEFAULT_SPAN, RULES, Rules, Span
 from crewpay.operators import campaigns as cp
 from crewpay.operators import crediting as cr
+from crewpay.operators import dimensions as dims
 from crewpay.plans.attendance import ROSTER_CTES, roster_of
 from crewpay.plans.calendar import SPAN_DATES_SQL, SPAN_END, SPAN_START, digits_sql
 from crewpay.session import ensure_checkpoint_dir, work_dir
@@ -129,6 +130,25 @@ def daily_assignments(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN)
     return replace_assignments(spark, fresh, work_dir(spark, "assignments"), span)
 
 
+def employee_daily_credits(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
+    """Per employee, day and kind of fact: how many transactions were
+    credited to them and the units those transactions carry, the base a
+    commission is computed on. Credits join back to the facts on the
+    transaction id, then a partial aggregate per employee and day."""
+    t = Tables(spark, base)
+    credits = cr.daily_assignments(t.txns, t.product_factors, roster_of(t, span), span, role_shares=t.role_shares)
+    kinds = dims.typed_transactions(t.txns).select("txn_id", "kind", "value")
+    return (
+        credits.select("txn_id", "txn_date", "employee_id")
+        .join(kinds, "txn_id")
+        .groupBy("employee_id", "txn_date", "kind")
+        .agg(
+            F.count(F.lit(1)).alias("n_credits"),
+            F.sum("value").cast("decimal(25,10)").alias("units"),
+        )
+    )
+
+
 def credit_transactions(
     spark: SparkSession,
     t: Tables,
@@ -294,3 +314,13 @@ SELECT store_id, product_id, station_id, production_date, cum_produced, cum_sold
   max(cum_produced) OVER (PARTITION BY store_id, product_id) AS max_cum
 FROM kept
 """
+
+EMPLOYEE_DAILY_CREDITS_SQL = f"""
+WITH credits AS ({DAILY_ASSIGNMENTS_SQL})
+SELECT c.employee_id, c.txn_date,
+  CASE t.event_type WHEN 'VENTA DIARIA' THEN 'sale' WHEN 'PRODUCCION DIARIA' THEN 'production'
+    WHEN 'TRANSFERENCIA DIARIA' THEN 'transfer' WHEN 'MERMA' THEN 'shrinkage' END AS kind,
+  count(*) AS n_credits, CAST(sum(t.value) AS DECIMAL(25,10)) AS units
+FROM credits c JOIN txns t ON t.txn_id = c.txn_id
+GROUP BY ALL
+"""
