@@ -161,15 +161,13 @@ def payroll_items(eligible: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def sum_distinct_items(items: DataFrame) -> DataFrame:
     """Payroll lines: per (period, employee, store, station, code), the sums
-    of the distinct (amount, parameter) items. The input is partitioned by
-    the line key once, so both the de-duplication and the sum run without a
-    further shuffle."""
+    of the distinct (amount, parameter) items.
+
+    Two grouped aggregates: the de-duplication is partitioned by the line
+    key and the items together, so one employee's many deposits spread
+    over tasks; the sum then combines partial sums map-side."""
     keys = LINE_KEYS + ["period_code"]
-    distinct_items = (
-        items.select(*keys, "item_amount", "item_param")
-        .repartition(*[F.col(k) for k in ["period_id", "employee_id", "code"]])
-        .distinct()
-    )
+    distinct_items = items.select(*keys, "item_amount", "item_param").distinct()
     return (
         distinct_items.groupBy(*keys)
         .agg(
