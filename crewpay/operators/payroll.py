@@ -18,7 +18,7 @@ they are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewpay.config import RULES, Rules, Span
@@ -293,11 +293,11 @@ def last_deposits_in_week(
         # Weeks x periods of the calendar: bounded, so broadcast.
         .join(F.broadcast(windows), "period_id")
     )
-    w = Window.partitionBy("position_id", "week_period_id")
-    return (
-        cand.withColumn("_top", F.max("period_id").over(w))
-        .filter(F.col("period_id") == F.col("_top"))
-        .select("week_period_id", "deposit_id", "position_id", "period_id", "run_id", "code", "value", "units")
+    # The top period per (position, week) as a partial aggregate joined
+    # back, so a position with many deposits is not held in one task.
+    top = cand.groupBy("position_id", "week_period_id").agg(F.max("period_id").alias("period_id"))
+    return cand.join(top, ["position_id", "week_period_id", "period_id"], "left_semi").select(
+        "week_period_id", "deposit_id", "position_id", "period_id", "run_id", "code", "value", "units"
     )
 
 
