@@ -167,3 +167,21 @@ def period_context(deposits: DataFrame, periods: DataFrame) -> DataFrame:
             (F.col("run_id") == F.col("latest_run_id")).alias("is_latest"),
         )
     )
+
+
+def run_context(runs: DataFrame, periods: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Each run (run_id, period_id, user_id) with its live period's start
+    date and zero-padded period code, and the run user's live e-mail. A run
+    whose period is missing or removed keeps NULL dates; a missing user
+    gives a NULL e-mail. Periods and users are dimensions, one row per key
+    once live versions are kept."""
+    live = periods.filter(is_live()).select(
+        "period_id", F.col("start_date").alias("period_start"), period_code("name").alias("period_code")
+    )
+    out = runs.select("run_id", "period_id", "user_id").join(live, "period_id", "left")
+    if users is None:
+        return out.withColumn("email", F.lit(None).cast("string"))
+    mail = users.filter(is_live()).select("user_id", "email")
+    return out.join(mail, "user_id", "left").select(
+        "run_id", "period_id", "period_start", "period_code", "user_id", "email"
+    )

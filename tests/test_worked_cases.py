@@ -372,3 +372,23 @@ def test_indicators_of_a_product_not_made_on_the_run_date(spark):
     assert sorted((r["txn_id"], r["txn_date"], r["cum_produced"]) for r in ind) == [(101, d2, D(30)), (102, d2, D(30))]
     roster = crew(spark, [("9", "C101", 50, True)]).withColumn("work_date", F.lit(d3)).withColumn("station_id", F.lit(1))
     assert cp.assign_campaign(facts, roster, d3).count() == 0
+
+
+def test_run_context(spark):
+    from crewpay.operators.dimensions import run_context
+
+    periods = spark.createDataFrame(
+        [
+            (10, "week", "2024-01-05 SEM 01   ", "SEM", dt.date(2024, 1, 5), dt.date(2024, 1, 12), dt.date(2200, 1, 1)),
+            (11, "week", "2024-01-12 SEM 02", "SEM", dt.date(2024, 1, 12), dt.date(2024, 1, 19), dt.date(2023, 1, 1)),
+        ],
+        SCHEMAS["periods"],
+    )
+    # Made-up runs and users.
+    runs = spark.createDataFrame([(1, 10, "u1"), (2, 11, "u2")], "run_id bigint, period_id bigint, user_id string")
+    users = spark.createDataFrame(
+        [("u1", "pay@example.invalid", dt.date(2200, 1, 1)), ("u2", "old@example.invalid", dt.date(2020, 1, 1))],
+        "user_id string, email string, removed_date date",
+    )
+    got = {r["run_id"]: (r["period_start"], r["period_code"], r["email"]) for r in run_context(runs, periods, users).collect()}
+    assert got == {1: (dt.date(2024, 1, 5), "0001", "pay@example.invalid"), 2: (None, None, None)}
