@@ -14,6 +14,14 @@ from dataclasses import dataclass
 # Marker date meaning "not removed" / "still open" on versioned rows.
 OPEN_DATE = dt.date(2200, 1, 1)
 
+# Codes the tables use: calendar period types, the description of week
+# periods, and the operations of the production-control change feed.
+DAY_PERIOD = "day"
+WEEK_PERIOD = "week"
+WEEK_DESCRIPTION = "SEM"
+INSERT_OP = "I"
+UPDATE_OP = "U"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -37,6 +45,10 @@ class Rules:
     zeroed_statuses: tuple[str, ...] = ("0", "1", "2", "3", "4")
     new_row_status: str = "0"
 
+    # Clock-feed action of readings that are loaded into the punch history
+    # (matched exactly, case and spaces included).
+    insert_action: str = "INSERTAR"
+
     # Employee ids of vacancy placeholders contain this letter.
     placeholder_marker: str = "C"
 

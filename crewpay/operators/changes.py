@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewpay.config import RULES, Rules
+from crewpay.config import INSERT_OP, RULES, UPDATE_OP, Rules
 
 CONTROL_KEY = ["company_id", "store_id", "station_id", "production_date"]
 CONTROL_FIELDS = CONTROL_KEY + [
@@ -35,12 +35,12 @@ HISTORY_COLUMNS = ["seq"] + CONTROL_FIELDS + ["opened_at", "closed_at", "action"
 
 
 def _action(rules: Rules) -> F.Column:
-    return F.when(F.col("op") == "I", rules.created_action).when(F.col("op") == "U", rules.updated_action)
+    return F.when(F.col("op") == INSERT_OP, rules.created_action).when(F.col("op") == UPDATE_OP, rules.updated_action)
 
 
 def history_from_inserts(changes: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Versions opened by inserts alone; nothing is closed."""
-    return changes.filter(F.col("op") == "I").select(
+    return changes.filter(F.col("op") == INSERT_OP).select(
         "seq",
         *[F.col(f"after.{c}").alias(c) for c in CONTROL_FIELDS],
         F.col("changed_at").cast("timestamp_ntz").alias("opened_at"),
@@ -55,7 +55,7 @@ def history_from_changes(changes: DataFrame, rules: Rules = RULES, block_size: i
     Events are windowed per (key, block of ``block_size`` sequence
     numbers), and closes are carried across blocks through a small table
     with one row per (key, block)."""
-    opens = changes.filter(F.col("op").isin("I", "U")).select(
+    opens = changes.filter(F.col("op").isin(INSERT_OP, UPDATE_OP)).select(
         *[F.col(f"after.{c}").alias(c) for c in CONTROL_KEY],
         "seq",
         F.lit(1).alias("_kind"),
@@ -70,7 +70,7 @@ def history_from_changes(changes: DataFrame, rules: Rules = RULES, block_size: i
     before_known = F.lit(True)
     for c in CONTROL_KEY:
         before_known = before_known & F.col(f"before.{c}").isNotNull()
-    closes = changes.filter((F.col("op") == "U") & before_known).select(
+    closes = changes.filter((F.col("op") == UPDATE_OP) & before_known).select(
         *[F.col(f"before.{c}").alias(c) for c in CONTROL_KEY],
         "seq",
         F.lit(0).alias("_kind"),

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewpay.config import OPEN_DATE, RULES, Rules, Span
+from crewpay.config import DAY_PERIOD, OPEN_DATE, RULES, WEEK_DESCRIPTION, Rules, Span
 from crewpay.functions.columns import (
     digits_to_int,
     explode_days,
@@ -63,12 +63,12 @@ def typed_transactions(txns: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def day_period_dates(periods: DataFrame) -> DataFrame:
     """The date of each live day period; other periods get NULL."""
-    live_day = (F.col("period_type") == "day") & is_live()
+    live_day = (F.col("period_type") == DAY_PERIOD) & is_live()
     return periods.select("period_id", F.when(live_day, F.col("start_date")).alias("day_date"))
 
 
 def live_weeks(periods: DataFrame) -> DataFrame:
-    return periods.filter((F.col("description") == "SEM") & is_live())
+    return periods.filter((F.col("description") == WEEK_DESCRIPTION) & is_live())
 
 
 def week_day_periods(periods: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def week_day_periods(periods: DataFrame) -> DataFrame:
         F.explode(F.sequence("start_date", "end_date")).alias("day_date"),
     )
     days = periods.filter(
-        F.col("description").isNull() & (F.col("period_type") == "day") & is_live()
+        F.col("description").isNull() & (F.col("period_type") == DAY_PERIOD) & is_live()
     ).select(F.col("period_id").alias("day_period_id"), F.col("start_date").alias("day_date"))
     return weeks.join(days, "day_date").select("week_period_id", "day_period_id", "day_date")
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewpay.config import RULES, Rules, Span
+from crewpay.config import RULES, WEEK_PERIOD, Rules, Span
 from crewpay.functions.columns import MONEY_TYPE, is_live, pad_short_store, period_code, q2
 
 DEPOSIT_COLUMNS = [
@@ -231,7 +231,7 @@ def cancellation_lines(
     """Distinct (period, employee, code) of each live week's latest-run
     commission deposits in the payroll codes, with the period's row count.
     No eligibility or value test applies."""
-    weeks = periods.filter((F.col("period_type") == "week") & is_live()).select(
+    weeks = periods.filter((F.col("period_type") == WEEK_PERIOD) & is_live()).select(
         "period_id", F.col("start_date").alias("sent_on")
     )
     deps = (
@@ -270,7 +270,7 @@ def week_windows(periods: DataFrame, span: Span) -> DataFrame:
     and every live period starting between the week's start and end date,
     both inclusive (eight days for a full week)."""
     weeks = periods.filter(
-        (F.col("period_type") == "week")
+        (F.col("period_type") == WEEK_PERIOD)
         & is_live()
         & F.col("start_date").between(F.lit(span.start), F.lit(span.end))
     ).select(

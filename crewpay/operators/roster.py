@@ -75,7 +75,7 @@ def quarantine_punches(feed: DataFrame) -> DataFrame:
 
 def insert_punches(feed: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Valid feed rows whose action is exactly the insert action."""
-    return valid_punches(feed).filter(F.col("action") == "INSERTAR")
+    return valid_punches(feed).filter(F.col("action") == rules.insert_action)
 
 
 def upsert_punches(history: DataFrame | None, feed: DataFrame, today: dt.date) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewpay.config import OPEN_DATE, RULES, Rules, Span
+from crewpay.config import DAY_PERIOD, OPEN_DATE, RULES, Rules, Span
 from crewpay.functions.columns import MEASURE_TYPE, digits_to_int, explode_days, is_live, span_array
 
 LOOKBACK_MONTHS = 12
@@ -62,7 +62,7 @@ def shrinkage_probes(readings: DataFrame, periods: DataFrame, span: Span) -> Dat
     """(store, day period, date) for every store with readings and every
     live day period starting in the span."""
     days = periods.filter(
-        (F.col("period_type") == "day")
+        (F.col("period_type") == DAY_PERIOD)
         & is_live()
         & F.col("start_date").between(F.lit(span.start), F.lit(span.end))
     ).select("period_id", F.col("start_date").alias("probe_date"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewpay.config import DEFAULT_SPAN, RULES, Rules, Span
+from crewpay.config import DEFAULT_SPAN, RULES, WEEK_PERIOD, Rules, Span
 from crewpay.operators import payroll as pr
 from crewpay.plans.calendar import OPEN, SPAN_END, SPAN_START
 from crewpay.session import work_dir
@@ -210,7 +210,7 @@ def payroll_export_file(spark: SparkSession, base: str) -> DataFrame:
 
 def week_in_force(periods: DataFrame, on: dt.date) -> DataFrame:
     return periods.filter(
-        (F.col("period_type") == "week")
+        (F.col("period_type") == WEEK_PERIOD)
         & (F.col("removed_date") == F.lit(dt.date(2200, 1, 1)))
         & (F.col("start_date") <= F.lit(on))
         & (F.lit(on) < F.col("end_date"))
@@ -242,7 +242,7 @@ def export_registration(spark: SparkSession, base: str, span: Span = DEFAULT_SPA
     return the ledger: dense ids, file names built from each week's start."""
     periods = Tables(spark, base).periods
     weeks = periods.filter(
-        (F.col("period_type") == "week")
+        (F.col("period_type") == WEEK_PERIOD)
         & (F.col("removed_date") == F.lit(dt.date(2200, 1, 1)))
         & F.col("start_date").between(F.lit(span.start), F.lit(span.end))
     ).select("period_id", F.col("start_date").alias("sent_on"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewpay.config import UPDATE_OP
 from crewpay.operators.changes import CONTROL_KEY, history_from_changes
 from crewpay.sources.tables import SCHEMAS
 from crewpay.streaming.state import BATCH, BUCKET, bucket_of, current_table, log_batch, refresh_buckets
@@ -44,7 +45,7 @@ def history_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
                 F.array_distinct(
                     F.array(
                         _key_bucket("after", buckets),
-                        F.when(F.col("op") == "U", _key_bucket("before", buckets)).otherwise(
+                        F.when(F.col("op") == UPDATE_OP, _key_bucket("before", buckets)).otherwise(
                             _key_bucket("after", buckets)
                         ),
                     )
