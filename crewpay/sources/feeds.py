@@ -28,13 +28,23 @@ def read_punch_feed_text(spark: SparkSession, path: str, sep: str = ",", header:
     return raw.withColumn("received_at", F.try_to_timestamp(F.col("received_at")).cast("timestamp_ntz"))
 
 
-def stream_punch_feed_text(spark: SparkSession, folder: str, sep: str = ",", header: bool = True) -> DataFrame:
+def stream_punch_feed_text(
+    spark: SparkSession,
+    folder: str,
+    file_pattern: str = "*",
+    max_files_per_trigger: int | None = None,
+    sep: str = ",",
+    header: bool = True,
+) -> DataFrame:
     """The same reader as a file stream over ``folder``."""
-    raw = (
+    reader = (
         spark.readStream.schema(PUNCH_FEED_TEXT)
         .option("sep", sep)
         .option("header", str(header).lower())
         .option("emptyValue", "")
-        .csv(folder)
+        .option("pathGlobFilter", file_pattern)
     )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.csv(folder)
     return raw.withColumn("received_at", F.try_to_timestamp(F.col("received_at")).cast("timestamp_ntz"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewpay.operators.roster import PUNCH_KEY, insert_punches, quarantine_punches
+from crewpay.sources.feeds import stream_punch_feed_text
 from crewpay.sources.store import overwrite_partitions, read_if_exists
 from crewpay.sources.tables import SCHEMAS
 from crewpay.streaming.state import BATCH, BUCKET, bucket_of, current_table, log_batch, refresh_buckets
@@ -58,14 +59,20 @@ def run_punch_stream(
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    text: bool = False,
 ) -> DataFrame | None:
     """Process every feed file in ``feed_dir`` not yet processed and return
-    the punch history."""
-    reader = spark.readStream.schema(SCHEMAS["punch_feed"]).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    the punch history. With ``text`` the files are delimited text with a
+    header, every field read as text."""
+    if text:
+        stream = stream_punch_feed_text(spark, feed_dir, file_pattern, max_files_per_trigger)
+    else:
+        reader = spark.readStream.schema(SCHEMAS["punch_feed"]).option("pathGlobFilter", file_pattern)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.parquet(feed_dir)
     query = (
-        reader.parquet(feed_dir)
+        stream
         .writeStream.foreachBatch(punch_sink(spark, root, buckets))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)

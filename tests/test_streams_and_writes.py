@@ -138,3 +138,20 @@ def test_staff_stream_equals_batch(spark, small, scratch):
     _split_into_files(feed, f"{scratch}/feed", "staff", 4, ["employee_id", "seq"])
     got = staff.run_staff_stream(spark, f"{scratch}/feed", f"{scratch}/state", stations, today, max_files_per_trigger=1, buckets=4)
     assert rows_of_spark(got.select(*ch.STAFF_COLUMNS)) == want
+
+
+def test_text_punch_stream_equals_batch(spark, small, scratch):
+    feed_df = Tables(spark, small).punch_feed
+    want = rows_of_spark(
+        ro.insert_punches(feed_df).groupBy(*ro.PUNCH_KEY).agg(F.to_date(F.max("received_at")).alias("load_date"))
+    )
+    text = feed_df.select(*[F.col(c).cast("string") for c in feed_df.columns])
+    for i, part in enumerate(text.randomSplit([0.5, 0.3, 0.2], seed=7)):
+        part.coalesce(1).write.option("header", "true").option("emptyValue", "").csv(f"{scratch}/staging{i}")
+        [f] = [x for x in os.listdir(f"{scratch}/staging{i}") if x.endswith(".csv")]
+        os.makedirs(f"{scratch}/feed", exist_ok=True)
+        os.rename(f"{scratch}/staging{i}/{f}", f"{scratch}/feed/punches{i}.csv")
+    got = punches.run_punch_stream(
+        spark, f"{scratch}/feed", f"{scratch}/state", "*.csv", max_files_per_trigger=1, buckets=4, text=True
+    )
+    assert rows_of_spark(got.select(*ro.PUNCH_KEY, "load_date")) == want
