@@ -4,6 +4,7 @@ replace a slice are idempotent."""
 from __future__ import annotations
 
 import os
+from datetime import date as dt_date
 import tempfile
 
 import pytest
@@ -155,3 +156,18 @@ def test_text_punch_stream_equals_batch(spark, small, scratch):
         spark, f"{scratch}/feed", f"{scratch}/state", "*.csv", max_files_per_trigger=1, buckets=4, text=True
     )
     assert rows_of_spark(got.select(*ro.PUNCH_KEY, "load_date")) == want
+
+
+def test_roster_rebuild_twice_is_the_same(spark, small):
+    from crewpay.plans.attendance import LOAD_DATE, roster_of
+
+    t = Tables(spark, small)
+    span = Span(dt_date(2024, 2, 1), dt_date(2024, 2, 10))
+    roster = roster_of(t, span)
+    history = ro.upsert_punches(None, t.punch_feed, LOAD_DATE)
+    scope = t.role_shares.select("store_id").distinct().limit(1).withColumn("work_date", F.lit(dt_date(2024, 2, 3)))
+    once = ro.rebuild_roster(roster, t.role_shares, t.positions, t.rest_days, history, scope, span)
+    twice = ro.rebuild_roster(once, t.role_shares, t.positions, t.rest_days, history, scope, span)
+    assert rows_of_spark(once) == rows_of_spark(twice)
+    outside = roster.join(scope, ["store_id", "work_date"], "left_anti")
+    assert rows_of_spark(once.join(scope, ["store_id", "work_date"], "left_anti")) == rows_of_spark(outside)
