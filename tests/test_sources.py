@@ -22,3 +22,14 @@ def test_text_feed_round_trip(spark, small):
         ro.insert_punches(feed).select(*ro.PUNCH_KEY)
     )
     assert back.count() == feed.count()
+
+
+def test_views_answer_sql(spark, small):
+    from crewpay.plans.attendance import roster_of
+    from crewpay.sources.views import register_views
+
+    names = register_views(spark, small, prefix="v_")
+    assert "v_daily_roster" in names and "v_txns" in names
+    by_sql = spark.sql("SELECT store_id, count(*) AS n FROM v_daily_roster WHERE is_present GROUP BY store_id")
+    by_api = roster_of(Tables(spark, small)).filter("is_present").groupBy("store_id").count()
+    assert rows_of_spark(by_sql) == rows_of_spark(by_api)
