@@ -237,3 +237,82 @@ SELECT u.store_id, u.station_id, u.role_id, u.work_date, u.employee_id,
 FROM u JOIN c USING (store_id, station_id, work_date)
 """
 
+
+
+def _chain_sql(reset_first: bool, stations: tuple[int, ...] | None) -> str:
+    """The daily chain in SQL, shares in integer units: (reset,) absences,
+    vacancies, extra support, normalisation; crews whose station is not in
+    ``stations`` keep their shares."""
+    in_scope = "true" if stations is None else f"u.station_id IN ({', '.join(str(s) for s in stations)})"
+    start = "CAST(coalesce(cat.share, u.share) * 100000 AS BIGINT)" if reset_first else "u.su"
+    return _UNITS + f""",
+s0 AS (
+  SELECT u.*, {in_scope} AS scoped, {start} AS u0
+  FROM u LEFT JOIN cat USING (store_id, station_id, role_id)),
+c AS (
+  SELECT store_id, station_id, work_date,
+    sum(u0) FILTER (WHERE active AND is_present = false AND NOT placeholder AND u0 <> 0) AS d,
+    count(*) FILTER (WHERE active AND is_present = false AND NOT placeholder AND u0 <> 0) AS donors,
+    count(*) FILTER (WHERE active AND is_present) AS n,
+    count(*) FILTER (WHERE is_present) AS m
+  FROM s0 GROUP BY store_id, station_id, work_date),
+v AS (SELECT store_id, station_id, sum(CAST(share * 100000 AS BIGINT)) AS vu FROM ({VACANT_ROLES_SQL}) x
+      GROUP BY store_id, station_id),
+s1 AS (
+  SELECT s0.*, c.n, c.m,
+    CASE WHEN active AND is_present AND c.donors > 0 AND c.n > 0 THEN u0 + c.d // c.n ELSE u0 END AS u1
+  FROM s0 JOIN c USING (store_id, station_id, work_date)),
+s2 AS (
+  SELECT s1.*, CASE WHEN is_present AND v.vu > 0 AND n > 0 THEN (u1 * n + v.vu) // n ELSE u1 END AS u2
+  FROM s1 LEFT JOIN v USING (store_id, station_id)),
+rs AS (
+  SELECT store_id, station_id, work_date, role_id,
+    count(*) FILTER (WHERE is_present) AS np,
+    max(u2) FILTER (WHERE is_present AND status IN ('0', '2', '4')) AS pmax,
+    min(u2) FILTER (WHERE is_present AND status IN ('0', '2', '4')) AS pmin
+  FROM s2 GROUP BY store_id, station_id, work_date, role_id),
+k AS (
+  SELECT store_id, station_id, work_date,
+    count(*) FILTER (WHERE np >= 2) AS k, max(pmax) FILTER (WHERE np >= 2) AS p,
+    coalesce(bool_or(np >= 2 AND pmax <> pmin), false) AS conflict
+  FROM rs GROUP BY store_id, station_id, work_date),
+s3 AS (
+  SELECT s2.*, k.k, k.conflict,
+    CASE WHEN k.k = 1 AND is_present THEN (u2 * 10 - (k.p * 10) // m) // 10
+         WHEN k.k = 2 THEN coalesce(CAST(cat.share * 100000 AS BIGINT), u2)
+         ELSE u2 END AS u3
+  FROM s2 JOIN k USING (store_id, station_id, work_date)
+  LEFT JOIN cat USING (store_id, station_id, role_id)),
+t AS (
+  SELECT store_id, station_id, work_date, sum(u3) FILTER (WHERE active AND is_present) AS s
+  FROM s3 GROUP BY store_id, station_id, work_date),
+s4 AS (
+  SELECT s3.*,
+    CASE WHEN active AND is_present AND n > 0 THEN (u3 * n + 10000000 - t.s) // n
+         WHEN is_present = false AND status IN ('0', '1', '2', '3', '4') THEN 0
+         ELSE u3 END AS u4
+  FROM s3 JOIN t USING (store_id, station_id, work_date)),
+chained AS (
+  SELECT store_id, station_id, role_id, work_date, employee_id,
+    CASE WHEN scoped THEN {units_to_share_sql('u4')} ELSE share END AS share,
+    status, is_rest, is_present, active
+  FROM s4 WHERE NOT (scoped AND k = 1 AND conflict))
+"""
+
+
+DAILY_SHARE_REBALANCE_SQL = _chain_sql(False, None) + """
+SELECT store_id, station_id, role_id, work_date, employee_id, share, status, is_rest, is_present FROM chained
+"""
+
+SHARE_BACKFILL_SQL = _chain_sql(True, BACKFILL_STATIONS) + """
+SELECT store_id, station_id, role_id, work_date, employee_id, share, status, is_rest, is_present FROM chained
+"""
+
+CREW_SHARE_TOTALS_SQL = _chain_sql(False, None) + """
+SELECT store_id, station_id, work_date,
+  CAST(sum(share) FILTER (WHERE active AND is_present) AS DECIMAL(12,5)) AS present_total,
+  count(*) FILTER (WHERE active AND is_present) AS n_present,
+  count(*) AS n_rows,
+  CAST(100 - coalesce(sum(share) FILTER (WHERE active AND is_present), 0) AS DECIMAL(12,5)) AS gap_to_100
+FROM chained GROUP BY store_id, station_id, work_date
+"""
