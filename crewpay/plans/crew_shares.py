@@ -316,3 +316,36 @@ SELECT store_id, station_id, work_date,
   CAST(100 - coalesce(sum(share) FILTER (WHERE active AND is_present), 0) AS DECIMAL(12,5)) AS gap_to_100
 FROM chained GROUP BY store_id, station_id, work_date
 """
+
+BALANCE_UNDISTRIBUTED_SQL = _UNITS + f""",
+r AS (
+  SELECT u.*, u.status IN ('5', '7', '9') AS und,
+    CASE WHEN u.status IN ('5', '7', '9') AND cat.share IS NOT NULL THEN CAST(cat.share * 100000 AS BIGINT)
+         ELSE u.su END AS u0
+  FROM u LEFT JOIN cat USING (store_id, station_id, role_id)),
+c AS (
+  SELECT store_id, station_id, work_date, sum(u0) FILTER (WHERE und) AS s, count(*) FILTER (WHERE und) AS n
+  FROM r GROUP BY store_id, station_id, work_date)
+SELECT r.store_id, r.station_id, r.role_id, r.work_date, r.employee_id,
+  CASE WHEN und AND c.n > 0 THEN {units_to_share_sql('(u0 * c.n + 10000000 - c.s) // c.n')}
+       WHEN und THEN {units_to_share_sql('u0')}
+       ELSE r.share END AS share,
+  r.status
+FROM r JOIN c USING (store_id, station_id, work_date)
+"""
+
+SUPPORT_CONFLICT_REPORT_SQL = _UNITS + """,
+rs AS (
+  SELECT store_id, station_id, work_date, role_id,
+    count(*) FILTER (WHERE is_present) AS np,
+    max(share) FILTER (WHERE is_present AND status IN ('0', '2', '4')) AS pmax,
+    min(share) FILTER (WHERE is_present AND status IN ('0', '2', '4')) AS pmin
+  FROM u GROUP BY store_id, station_id, work_date, role_id),
+k AS (
+  SELECT store_id, station_id, work_date, count(*) FILTER (WHERE np >= 2) AS k,
+    coalesce(bool_or(np >= 2 AND pmax <> pmin), false) AS conflict
+  FROM rs GROUP BY store_id, station_id, work_date)
+SELECT rs.store_id, rs.station_id, rs.work_date, rs.role_id, rs.pmin AS lowest_share, rs.pmax AS highest_share
+FROM rs JOIN k USING (store_id, station_id, work_date)
+WHERE k.k = 1 AND k.conflict AND rs.np >= 2
+"""
