@@ -419,3 +419,43 @@ lines AS (
 SELECT period_id, employee_id, code, sent_on, CAST(count(*) OVER (PARTITION BY period_id) AS INTEGER) AS row_count
 FROM lines
 """
+
+_CLOCK = "20240401_063000"
+
+
+def _file_name_sql(prefix: str, sent_on: str, export_id: str) -> str:
+    return (
+        f"'{prefix}_{_CLOCK}_' || strftime({sent_on} - INTERVAL 6 DAY, '%Y%m%d') || '_' || "
+        f"strftime({sent_on}, '%Y%m%d') || '_' || CAST({export_id} AS VARCHAR) || '.txt'"
+    )
+
+
+EXPORT_REGISTRATION_SQL = f"""
+WITH weeks AS (
+  SELECT period_id, start_date AS sent_on, row_number() OVER (ORDER BY start_date, period_id) AS export_id
+  FROM periods WHERE period_type = 'week' AND removed_date = {OPEN} AND start_date BETWEEN {SPAN_START} AND {SPAN_END})
+SELECT CAST(export_id AS BIGINT) AS export_id, {_file_name_sql('CARGAINC', 'sent_on', 'export_id')} AS file_name
+FROM weeks
+"""
+
+
+def _extract_sql(where_period: str) -> str:
+    return f"""
+WITH l AS (SELECT * FROM ({_lines_sql('eligibility >= 1')}) x WHERE {where_period}),
+ex AS (SELECT period_id, sent_on, row_number() OVER (ORDER BY sent_on, period_id) AS export_id
+       FROM (SELECT DISTINCT period_id, sent_on FROM l) p),
+cnt AS (SELECT period_id, CAST(count(*) AS INTEGER) AS row_count FROM l GROUP BY period_id)
+SELECT CAST(ex.export_id AS VARCHAR) AS export_id, l.employee_id, l.code, '0' AS fixed,
+  CAST(l.amount AS VARCHAR) AS amount, CAST(l.param_num2 AS VARCHAR) AS param_num2, '0' AS param_num3,
+  strftime(l.sent_on, '%Y-%m-%d') AS sent_on, '' AS param_date2, l.code AS description, l.batch_label,
+  '' AS param_str3, '' AS param_str4, cnt.row_count, CAST(NULL AS VARCHAR) AS email,
+  {_file_name_sql('CARGAINC', 'ex.sent_on', 'ex.export_id')} AS file_name
+FROM l JOIN ex USING (period_id) JOIN cnt USING (period_id)
+"""
+
+
+PAYROLL_EXPORT_FILE_SQL = _extract_sql("true")
+PAYROLL_LOAD_EXTRACT_SQL = _extract_sql(
+    f"period_id IN (SELECT period_id FROM periods WHERE period_type = 'week' AND removed_date = {OPEN} "
+    "AND start_date <= DATE '2024-03-15' AND DATE '2024-03-15' < end_date)"
+)
