@@ -197,7 +197,9 @@ def credit_transactions(
     campaign = cp.stamp_participation(cp.assign_campaign(facts, roster, run_date, rules), roster_of(t), rules)
     assignments = regular.unionByName(campaign, allowMissingColumns=True)
     overwrite_partitions(assignments, f"{out}/assignments", ["txn_date"])
-    return spark.read.parquet(f"{out}/assignments")
+    return spark.read.parquet(f"{out}/assignments").select(
+        *cr.ASSIGNMENT_COLUMNS, "original_date", "type_tag", "participation", "attended"
+    )
 
 
 # --- reference SQL -------------------------------------------------------------
@@ -267,7 +269,7 @@ FROM ({SPAN_DATES_SQL}) d,
   (SELECT min(production_start_date) AS lo, max(sales_end_date) AS hi FROM campaigns) b
 """
 
-_CAMPAIGN_CTES = f"""
+CAMPAIGN_CTES = f"""
 prod AS (
   SELECT txn_id, CAST(line_number AS INTEGER) AS store_id, product_id, {digits_sql('station_id')} AS station_id,
     txn_date AS production_date, value AS units, product_name
@@ -298,16 +300,20 @@ sold AS (
   WHERE s.event_type = 'VENTA DIARIA'),
 progress AS (
   SELECT p.store_id, p.product_id, p.station_id, p.production_date, p.units, p.cum_produced, p.factor,
-    coalesce(s.units, 0) AS sold_units, coalesce(s.cum_sold, 0) AS cum_sold
+    coalesce(s.units, 0) AS sold_units, coalesce(s.cum_sold, 0) AS cum_sold, p.product_name
   FROM produced p FULL JOIN sold s
     ON p.store_id = s.store_id AND p.product_id = s.product_id AND p.production_date = s.sale_date)
 """
 
-CAMPAIGN_PRODUCTION_SQL = f"WITH {_CAMPAIGN_CTES} SELECT * FROM produced"
-CAMPAIGN_SALES_SQL = f"WITH {_CAMPAIGN_CTES} SELECT * FROM sold"
-CAMPAIGN_PROGRESS_SQL = f"WITH {_CAMPAIGN_CTES} SELECT * FROM progress"
+CAMPAIGN_PRODUCTION_SQL = f"WITH {CAMPAIGN_CTES} SELECT * FROM produced"
+CAMPAIGN_SALES_SQL = f"WITH {CAMPAIGN_CTES} SELECT * FROM sold"
+CAMPAIGN_PROGRESS_SQL = f"""
+WITH {CAMPAIGN_CTES}
+SELECT store_id, product_id, station_id, production_date, units, cum_produced, factor, sold_units, cum_sold
+FROM progress
+"""
 CAMPAIGN_SNAPSHOT_SQL = f"""
-WITH {_CAMPAIGN_CTES},
+WITH {CAMPAIGN_CTES},
 kept AS (SELECT * FROM progress WHERE production_date IS NOT NULL AND production_date <= DATE '2024-03-15')
 SELECT store_id, product_id, station_id, production_date, cum_produced, cum_sold,
   max(production_date) OVER (PARTITION BY store_id, product_id) AS max_date,
