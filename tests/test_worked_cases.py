@@ -392,3 +392,49 @@ def test_run_context(spark):
     )
     got = {r["run_id"]: (r["period_start"], r["period_code"], r["email"]) for r in run_context(runs, periods, users).collect()}
     assert got == {1: (dt.date(2024, 1, 5), "0001", "pay@example.invalid"), 2: (None, None, None)}
+
+
+def _payroll_tables(spark, deposit_rows):
+    """A week period, one live position with its role's station, and the
+    given deposits (all values made up)."""
+    week = dt.date(2024, 1, 5)
+    periods = spark.createDataFrame(
+        [(10, "week", "2024-01-05 SEM 01", "SEM", week, dt.date(2024, 1, 12), dt.date(2200, 1, 1))]
+        + [(100 + i, "day", "d", None, week + dt.timedelta(days=i), week + dt.timedelta(days=i + 1), dt.date(2200, 1, 1))
+           for i in range(8)],
+        SCHEMAS["periods"],
+    )
+    positions = spark.createDataFrame(
+        [(1, "e1", "7", 7, "C201", "P1", 5, None, dt.date(2020, 1, 1), dt.date(2200, 1, 1), True, dt.date(2200, 1, 1))],
+        SCHEMAS["positions"],
+    )
+    roles = spark.createDataFrame([(7, 2, "C201", D("50"), 1)], SCHEMAS["role_shares"])
+    deposits = spark.createDataFrame(
+        [(i, 1, 10, 1, code, "COMISION_ROJA", D(v), D(u), D(0), None if e is None else D(e))
+         for i, (code, v, u, e) in enumerate(deposit_rows)],
+        SCHEMAS["deposits"],
+    )
+    return deposits, positions, periods, roles
+
+
+def test_eligibility_null_fails_and_non_positive_swapped_values_drop(spark):
+    deposits, positions, periods, roles = _payroll_tables(
+        spark, [("P0139", "10", "1", None), ("P0139", "20", "1", "1"), ("P0167", "0", "3", "1"), ("P0167", "-4", "3", "1")]
+    )
+    eligible = pr.eligible_by_flag(pr.eligible_deposits(deposits, positions, periods, roles))
+    lines = {r["code"]: (r["amount"], r["param_num2"]) for r in pr.payroll_lines(eligible).collect()}
+    assert lines == {"P0139": (D("20.00"), D("0.00"))}
+
+
+def test_no_plan_line_is_not_swapped(spark):
+    from crewpay.config import Span
+
+    deposits, positions, periods, _ = _payroll_tables(spark, [("P0167", "250", "2", "1")])
+    rows = pr.no_plan_lines(deposits, positions, periods, Span(dt.date(2024, 1, 1), dt.date(2024, 3, 31))).collect()
+    assert [(r["amount"], r["param_num2"], r["station_id"]) for r in rows] == [(D("250.00"), D("2.00"), 1)]
+
+
+def test_cancellation_ignores_eligibility_and_value(spark):
+    deposits, positions, periods, _ = _payroll_tables(spark, [("P0167", "-4", "3", "0"), ("P0139", "5", "1", None)])
+    rows = pr.cancellation_lines(deposits, positions, periods).collect()
+    assert sorted((r["code"], r["row_count"]) for r in rows) == [("P0139", 2), ("P0167", 2)]
