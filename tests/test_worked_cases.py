@@ -438,3 +438,49 @@ def test_cancellation_ignores_eligibility_and_value(spark):
     deposits, positions, periods, _ = _payroll_tables(spark, [("P0167", "-4", "3", "0"), ("P0139", "5", "1", None)])
     rows = pr.cancellation_lines(deposits, positions, periods).collect()
     assert sorted((r["code"], r["row_count"]) for r in rows) == [("P0139", 2), ("P0167", 2)]
+
+
+def test_two_readings_on_one_date(spark):
+    readings = _readings(spark, [(dt.date(2024, 1, 1), 3), (dt.date(2024, 1, 1), 4), (dt.date(2024, 2, 1), 5)])
+    spans = {r["txn_id"]: (r["valid_from"], r["valid_to"]) for r in shr.shrinkage_intervals(readings).collect()}
+    assert spans == {
+        1: (dt.date(2024, 1, 1), dt.date(2024, 1, 1)),
+        2: (dt.date(2024, 1, 1), dt.date(2024, 2, 1)),
+        3: (dt.date(2024, 2, 1), dt.date(2200, 1, 1)),
+    }
+    assert _probe(spark, readings, dt.date(2024, 1, 15)) == (D(4), D(3))
+
+
+def test_leave_without_end_counts_nowhere(spark):
+    positions = spark.createDataFrame(
+        [(1, "a", "7", 7, "C201", "P", 1, 1, dt.date(2020, 1, 1), dt.date(2200, 1, 1), True, dt.date(2200, 1, 1))],
+        SCHEMAS["positions"],
+    )
+    holidays = spark.createDataFrame([], SCHEMAS["holidays"])
+    leaves = spark.createDataFrame([("a", 1, dt.date(2024, 1, 1), None)], SCHEMAS["leaves"])
+    roster = spark.createDataFrame([(7, 2, "C201", DAY, "a", D("10"), "0", False, True)], ROSTER_SCHEMA)
+    out = ro.classify_days(positions, holidays, leaves, roster, Span(DAY, DAY)).collect()
+    assert [r["label"] for r in out] == ["ASISTENCIA"]
+
+
+def test_late_readings_boundary(spark):
+    rows = [
+        ("7", "a", "1/10/2024", "E", "1", "INSERTAR", dt.datetime(2024, 1, 11, 23, 59, 59)),
+        ("7", "b", "1/10/2024", "E", "1", "INSERTAR", dt.datetime(2024, 1, 12, 0, 0, 0)),
+        ("7", "b", "1/10/2024", "S", "1", "ELIMINAR", dt.datetime(2024, 1, 13, 8, 0, 0)),
+    ]
+    feed = spark.createDataFrame(rows, SCHEMAS["punch_feed"])
+    late = [(r["employee_id"], r["n_readings"], r["first_received_at"]) for r in ro.late_punches(feed).collect()]
+    assert late == [("b", 2, dt.datetime(2024, 1, 12, 0, 0, 0))]
+
+
+def test_gaps_between_campaigns_count_as_inside(spark):
+    campaigns = spark.createDataFrame(
+        [
+            (7, "P", dt.date(2024, 1, 1), dt.date(2024, 1, 3), dt.date(2024, 1, 1), dt.date(2024, 1, 4), "a"),
+            (7, "P", dt.date(2024, 1, 20), dt.date(2024, 1, 22), dt.date(2024, 1, 20), dt.date(2024, 1, 25), "b"),
+        ],
+        SCHEMAS["campaigns"],
+    )
+    gate = {r["run_date"].day: r["inside"] for r in cp.campaign_gate(campaigns, Span(DAY, dt.date(2024, 1, 31))).collect()}
+    assert gate[10] and gate[25] and not gate[26]
