@@ -171,3 +171,15 @@ def test_roster_rebuild_twice_is_the_same(spark, small):
     assert rows_of_spark(once) == rows_of_spark(twice)
     outside = roster.join(scope, ["store_id", "work_date"], "left_anti")
     assert rows_of_spark(once.join(scope, ["store_id", "work_date"], "left_anti")) == rows_of_spark(outside)
+
+
+def test_streams_read_tables_stored_as_directories(spark, small, scratch):
+    from crewpay.plans import feeds
+
+    folder = f"{scratch}/tables"
+    Tables(spark, small).control_changes.repartition(3).write.parquet(f"{folder}/control_changes.parquet")
+    Tables(spark, small).punch_feed.repartition(3).write.parquet(f"{folder}/punch_feed.parquet")
+    got = feeds.control_history_stream(spark, folder)
+    want = ch.history_from_changes(ch.distinct_changes(Tables(spark, small).control_changes))
+    assert rows_of_spark(got) == rows_of_spark(want)
+    assert feeds.punch_stream_merge(spark, folder).count() == feeds.punch_stream_merge(spark, small).count()
