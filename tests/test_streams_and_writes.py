@@ -183,3 +183,24 @@ def test_streams_read_tables_stored_as_directories(spark, small, scratch):
     want = ch.history_from_changes(ch.distinct_changes(Tables(spark, small).control_changes))
     assert rows_of_spark(got) == rows_of_spark(want)
     assert feeds.punch_stream_merge(spark, folder).count() == feeds.punch_stream_merge(spark, small).count()
+
+
+def test_closing_a_day_twice_gives_the_same_tables(spark, small, scratch):
+    import datetime as dt
+
+    from crewpay.plans.daily import close_day
+
+    t = Tables(spark, small)
+    # Orders taken from the facts themselves, for the test.
+    orders = (
+        t.txns.filter("product_id IS NOT NULL AND sales_order_id IS NOT NULL")
+        .select("sales_order_id", "product_id", "unit_id")
+        .distinct()
+        .withColumn("removed_date", F.lit(dt.date(2200, 1, 1)))
+    )
+    day, now = dt.date(2024, 3, 12), dt.datetime(2024, 3, 13, 2)
+    first = {k: rows_of_spark(v) for k, v in close_day(spark, small, orders, day, f"{scratch}/out", now).items()}
+    again = {k: rows_of_spark(v) for k, v in close_day(spark, small, orders, day, f"{scratch}/out", now).items()}
+    assert first == again
+    assert sum(first["shares"].values()) == sum(first["roster"].values()) > 0
+    assert spark.read.parquet(f"{scratch}/out/roster").count() == sum(first["roster"].values())
