@@ -75,6 +75,19 @@ class Rules:
     # Code of undistributed sales lines.
     undistributed_code: str = "P0166"
 
+    # Day labels, in the order the rules are tried: holiday, rest day,
+    # vacation, disability, absence, not applicable, attendance.
+    holiday_label: str = "FESTIVO"
+    rest_label: str = "DESCANSO"
+    vacation_label: str = "VACACIONES"
+    disability_label: str = "INCAPACIDAD"
+    absence_label: str = "FALTA"
+    not_applicable_label: str = "NO APLICA"
+    attendance_label: str = "ASISTENCIA"
+    # Leave types that mean vacation and disability.
+    vacation_leave: int = 1
+    disability_leave: int = 2
+
     # Payroll action labels of the production-control history.
     created_action: str = "CREACIÓN"
     updated_action: str = "ACTUALIZACIÓN"

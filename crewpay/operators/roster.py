@@ -325,12 +325,12 @@ def classify_days(
     lt = F.col("leave_type")
     absent = (F.col("n_rows") > 0) & ~F.coalesce(F.col("any_present"), F.lit(False))
     label = (
-        F.when(hol & ~rest & lt.isNull(), "FESTIVO")
-        .when(rest, "DESCANSO")
-        .when(lt == 1, "VACACIONES")
-        .when(lt == 2, "INCAPACIDAD")
-        .when(absent, "FALTA")
-        .when(F.col("n_rows").isNull(), "NO APLICA")
-        .otherwise("ASISTENCIA")
+        F.when(hol & ~rest & lt.isNull(), rules.holiday_label)
+        .when(rest, rules.rest_label)
+        .when(lt == rules.vacation_leave, rules.vacation_label)
+        .when(lt == rules.disability_leave, rules.disability_label)
+        .when(absent, rules.absence_label)
+        .when(F.col("n_rows").isNull(), rules.not_applicable_label)
+        .otherwise(rules.attendance_label)
     )
     return j.select("employee_id", "work_date", label.alias("label"))

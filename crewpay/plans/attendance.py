@@ -157,13 +157,13 @@ def attendance_summary(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN
 
 # Day labels and the summary column counting each.
 DAY_LABEL_COLUMNS = {
-    "FESTIVO": "holidays",
-    "DESCANSO": "rest_days",
-    "VACACIONES": "vacation_days",
-    "INCAPACIDAD": "disability_days",
-    "FALTA": "absences",
-    "NO APLICA": "not_applicable",
-    "ASISTENCIA": "attended",
+    RULES.holiday_label: "holidays",
+    RULES.rest_label: "rest_days",
+    RULES.vacation_label: "vacation_days",
+    RULES.disability_label: "disability_days",
+    RULES.absence_label: "absences",
+    RULES.not_applicable_label: "not_applicable",
+    RULES.attendance_label: "attended",
 }
 
 
