@@ -94,11 +94,15 @@ def positions_current(positions: DataFrame) -> DataFrame:
     return positions.filter(is_live() & F.col("is_last"))
 
 
-def positions_roster_candidates(positions: DataFrame) -> DataFrame:
+def roster_candidate_filter() -> F.Column:
     """Versions the daily roster may use: end-dated ones even if removed,
-    plus current ones, each counted once."""
-    cond = (F.col("end_date") != F.lit(OPEN_DATE)) | (F.col("is_last") & is_live())
-    return positions.filter(cond).select(*POSITION_COLUMNS).distinct()
+    plus current ones."""
+    return (F.col("end_date") != F.lit(OPEN_DATE)) | (F.col("is_last") & is_live())
+
+
+def positions_roster_candidates(positions: DataFrame) -> DataFrame:
+    """The daily roster's candidate versions, each counted once."""
+    return positions.filter(roster_candidate_filter()).select(*POSITION_COLUMNS).distinct()
 
 
 def positions_by_day(versions: DataFrame, span: Span) -> DataFrame:

@@ -25,7 +25,7 @@ from crewpay.functions.columns import (
 from crewpay.operators.dimensions import (
     positions_current,
     positions_live,
-    positions_roster_candidates,
+    roster_candidate_filter,
 )
 
 ROSTER_COLUMNS = [
@@ -132,7 +132,9 @@ def roster_holders(positions: DataFrame, span: Span, mode: str) -> DataFrame:
     """(store, role, date, employee) of versions counting on each date; a
     holder needs a payee."""
     if mode == "roster":
-        versions = positions_roster_candidates(positions)
+        # Repeated versions collapse in the distinct below, so the
+        # candidates need no de-duplication of their own.
+        versions = positions.filter(roster_candidate_filter())
     elif mode == "live":
         versions = positions_live(positions)
     else:
