@@ -20,7 +20,7 @@ from crewpay.operators import shares as sh
 from crewpay.plans.calendar import OPEN, POSITIONS_ROSTER_CANDIDATES_SQL, SPAN_DATES_SQL, digits_sql
 from crewpay.session import ensure_checkpoint_dir, work_dir
 from crewpay.sources import Tables
-from crewpay.sources.store import read_if_exists, write_table
+from crewpay.sources.store import overwrite_partitions, read_if_exists, write_table
 
 # The load date stamped on punch-history rows by the history load job.
 LOAD_DATE = dt.date(2024, 4, 1)
@@ -79,20 +79,43 @@ def punch_history_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def punch_feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Feed rows that cannot be loaded, with the first reason they fail."""
-    return ro.quarantine_punches(Tables(spark, base).punch_feed)
+    """Feed rows that cannot be loaded, with the first reason they fail,
+    written to a quarantine table."""
+    path = work_dir(spark, "quarantine")
+    write_table(ro.quarantine_punches(Tables(spark, base).punch_feed), path)
+    return spark.read.parquet(path).select(*ro.FEED_COLUMNS, "reason")
+
+
+def rebuild_roster_table(
+    spark: SparkSession, t: Tables, path: str, history: DataFrame, scope: DataFrame, span: Span
+) -> DataFrame:
+    """Delete the scoped store-days of the roster table at ``path`` and
+    insert their rebuilt rows. Only the scoped dates' partitions are
+    rewritten, from a checkpointed copy; other dates are not touched."""
+    scope = scope.select("store_id", "work_date").distinct()
+    dates = scope.select("work_date").distinct()
+    current = spark.read.parquet(path).select(*ro.ROSTER_COLUMNS).join(F.broadcast(dates), "work_date", "left_semi")
+    ensure_checkpoint_dir(spark)
+    nxt = ro.rebuild_roster(current, t.role_shares, t.positions, t.rest_days, history, scope, span).checkpoint(
+        eager=True
+    )
+    overwrite_partitions(nxt, path, ["work_date"])
+    return spark.read.parquet(path).select(*ro.ROSTER_COLUMNS)
 
 
 def roster_rebuild_live(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Rebuild every store-day of the span from live positions and the punch
-    history, replacing the seeded rows."""
+    history: the seeded roster table is written, then its scoped store-days
+    are deleted and the rebuilt rows inserted."""
     t = Tables(spark, base)
-    roster = roster_of(t, span)
+    path = work_dir(spark, "roster")
+    write_daily_roster(spark, roster_of(t, span), path)
     history = ro.upsert_punches(None, t.punch_feed, LOAD_DATE)
+    # The span's dates, one small row each, exploded against the store list.
     scope = t.role_shares.select("store_id").distinct().withColumn(
         "work_date", F.explode(F.sequence(F.lit(span.start), F.lit(span.end)))
     )
-    return ro.rebuild_roster(roster, t.role_shares, t.positions, t.rest_days, history, scope, span)
+    return rebuild_roster_table(spark, t, path, history, scope, span)
 
 
 def late_punch_restatement(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:

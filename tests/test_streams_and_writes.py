@@ -204,3 +204,19 @@ def test_closing_a_day_twice_gives_the_same_tables(spark, small, scratch):
     assert first == again
     assert sum(first["shares"].values()) == sum(first["roster"].values()) > 0
     assert spark.read.parquet(f"{scratch}/out/roster").count() == sum(first["roster"].values())
+
+
+def test_roster_table_rebuild_touches_only_the_scope(spark, small, scratch):
+    from crewpay.plans.attendance import LOAD_DATE, rebuild_roster_table, roster_of, write_daily_roster
+
+    t = Tables(spark, small)
+    span = Span(dt_date(2024, 2, 1), dt_date(2024, 2, 5))
+    path = f"{scratch}/roster"
+    seeded = rows_of_spark(write_daily_roster(spark, roster_of(t, span), path))
+    history = ro.upsert_punches(None, t.punch_feed, LOAD_DATE)
+    scope = t.role_shares.select("store_id").distinct().withColumn("work_date", F.lit(dt_date(2024, 2, 3)))
+    once = rows_of_spark(rebuild_roster_table(spark, t, path, history, scope, span))
+    twice = rows_of_spark(rebuild_roster_table(spark, t, path, history, scope, span))
+    assert once == twice
+    other_days = {k: v for k, v in seeded.items() if k[3] != dt_date(2024, 2, 3)}
+    assert {k: v for k, v in once.items() if k[3] != dt_date(2024, 2, 3)} == other_days
