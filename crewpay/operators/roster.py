@@ -92,15 +92,6 @@ def upsert_punches(history: DataFrame | None, feed: DataFrame, today: dt.date) -
     return kept.unionByName(loaded)
 
 
-def punch_days(feed: DataFrame) -> DataFrame:
-    """Distinct (store, employee, date) with any valid reading, any action."""
-    return (
-        valid_punches(feed)
-        .select("store_id", "employee_id", F.col("punch_date").alias("work_date"))
-        .distinct()
-    )
-
-
 def late_punches(feed: DataFrame) -> DataFrame:
     """Employee-days known only from readings that arrived late: none of
     their valid readings came in before the second midnight after the day."""
@@ -187,13 +178,22 @@ def build_roster(
     )
 
 
-def mark_flag(roster: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Set ``flag`` where (store_id, employee_id, work_date) is in ``keys``."""
-    marked = keys.select("store_id", "employee_id", "work_date").distinct().withColumn("_hit", F.lit(True))
+def mark_rest_and_attendance(roster: DataFrame, rest: DataFrame, attended: DataFrame) -> DataFrame:
+    """Set ``is_rest`` and ``is_present`` where (store_id, employee_id,
+    work_date) appears in ``rest`` and ``attended``. Both key sets are
+    combined in one aggregate, so the roster takes a single join."""
+    key = ["store_id", "employee_id", "work_date"]
+    flags = (
+        rest.select(*key, F.lit(True).alias("_rest"), F.lit(False).alias("_present"))
+        .unionByName(attended.select(*key, F.lit(False).alias("_rest"), F.lit(True).alias("_present")))
+        .groupBy(*key)
+        .agg(F.bool_or("_rest").alias("_rest"), F.bool_or("_present").alias("_present"))
+    )
     return (
-        roster.join(marked, ["store_id", "employee_id", "work_date"], "left")
-        .withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False)))
-        .drop("_hit")
+        roster.join(flags, key, "left")
+        .withColumn("is_rest", F.coalesce(F.col("_rest"), F.lit(False)))
+        .withColumn("is_present", F.coalesce(F.col("_present"), F.lit(False)))
+        .drop("_rest", "_present")
     )
 
 
@@ -212,9 +212,10 @@ def daily_roster(
     """Seed the roster for every date of the span, with rest flags from the
     rest schedule and attendance from any valid clock reading."""
     roster = build_roster(role_shares, positions, span, "roster", rules=rules)
-    roster = mark_flag(roster, rest_keys(rest_days), "is_rest")
-    roster = mark_flag(roster, punch_days(punch_feed), "is_present")
-    return roster.select(*ROSTER_COLUMNS)
+    attended = valid_punches(punch_feed).select(
+        "store_id", "employee_id", F.col("punch_date").alias("work_date")
+    )
+    return mark_rest_and_attendance(roster, rest_keys(rest_days), attended).select(*ROSTER_COLUMNS)
 
 
 def rebuild_roster(
@@ -232,9 +233,8 @@ def rebuild_roster(
     shares of those store-days are discarded, other rows stay."""
     scope = scope.select("store_id", "work_date").distinct()
     rebuilt = build_roster(role_shares, positions, span, "live", scope=scope, rules=rules)
-    rebuilt = mark_flag(rebuilt, rest_keys(rest_days), "is_rest")
     attended = punch_history.select("store_id", "employee_id", F.col("punch_date").alias("work_date"))
-    rebuilt = mark_flag(rebuilt, attended, "is_present").select(*ROSTER_COLUMNS)
+    rebuilt = mark_rest_and_attendance(rebuilt, rest_keys(rest_days), attended).select(*ROSTER_COLUMNS)
     kept = roster.join(scope, ["store_id", "work_date"], "left_anti").select(*ROSTER_COLUMNS)
     return kept.unionByName(rebuilt)
 

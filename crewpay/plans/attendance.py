@@ -138,9 +138,8 @@ def restate_store_days(t: Tables, late: DataFrame, span: Span = DEFAULT_SPAN) ->
     )
     history = ro.upsert_punches(None, t.punch_feed, LOAD_DATE)
     rebuilt = ro.build_roster(t.role_shares, t.positions, span, "live", scope=scope)
-    rebuilt = ro.mark_flag(rebuilt, ro.rest_keys(t.rest_days), "is_rest")
     attended = history.select("store_id", "employee_id", F.col("punch_date").alias("work_date"))
-    rebuilt = ro.mark_flag(rebuilt, attended, "is_present").select(*ro.ROSTER_COLUMNS)
+    rebuilt = ro.mark_rest_and_attendance(rebuilt, ro.rest_keys(t.rest_days), attended).select(*ro.ROSTER_COLUMNS)
     vacant = sh.vacant_roles(t.role_shares, sh.station_staff_from_positions(t.positions, t.role_shares))
     return sh.rebalance_chain(rebuilt, t.role_shares, vacant)
 
