@@ -52,8 +52,13 @@ def history_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
                 )
             ),
         )
-        log_batch(tagged, batch_id, log_path)
-        refresh_buckets(spark, tagged, log_path, table_path, rebuild)
+        # Used twice (log and touched buckets); cached for this batch only.
+        tagged = tagged.persist()
+        try:
+            log_batch(tagged, batch_id, log_path)
+            refresh_buckets(spark, tagged, log_path, table_path, rebuild)
+        finally:
+            tagged.unpersist()
 
     return apply
 

@@ -46,8 +46,13 @@ def punch_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         readings = insert_punches(batch).select(
             *PUNCH_KEY, "received_at", bucket_of([F.col(c) for c in PUNCH_KEY], buckets).alias(BUCKET)
         )
-        log_batch(readings, batch_id, log_path)
-        refresh_buckets(spark, readings, log_path, table_path, lambda log: merge_punches(log, buckets))
+        # Used twice (log and touched buckets); cached for this batch only.
+        readings = readings.persist()
+        try:
+            log_batch(readings, batch_id, log_path)
+            refresh_buckets(spark, readings, log_path, table_path, lambda log: merge_punches(log, buckets))
+        finally:
+            readings.unpersist()
 
     return apply
 
