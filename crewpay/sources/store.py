@@ -36,10 +36,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
+    """Replace exactly the partitions present in ``df``; others stay.
+    ``rebalance`` groups rows by partition first (see ``by_partition``)."""
     (
-        by_partition(df, partition_by).write.mode("overwrite")
+        (by_partition(df, partition_by) if rebalance else df).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format("parquet")
         .partitionBy(*partition_by)

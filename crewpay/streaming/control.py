@@ -39,7 +39,9 @@ def history_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
         return history.withColumn(BUCKET, bucket_of([F.col(c) for c in CONTROL_KEY], buckets))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.dropDuplicates(["seq"]).withColumn(
+        # Repeats of a seq are left to the rebuild, which keeps one; the
+        # batch itself is only written.
+        tagged = batch.withColumn(
             BUCKET,
             F.explode(
                 F.array_distinct(
@@ -52,13 +54,8 @@ def history_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
                 )
             ),
         )
-        # Used twice (log and touched buckets); cached for this batch only.
-        tagged = tagged.persist()
-        try:
-            log_batch(tagged, batch_id, log_path)
-            refresh_buckets(spark, tagged, log_path, table_path, rebuild)
-        finally:
-            tagged.unpersist()
+        log_batch(tagged, batch_id, log_path)
+        refresh_buckets(spark, batch_id, log_path, table_path, rebuild)
 
     return apply
 

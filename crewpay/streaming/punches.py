@@ -41,18 +41,16 @@ def punch_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(
-            quarantine_punches(batch).withColumn(BATCH, F.lit(batch_id).cast("long")), quarantine_path, [BATCH]
+            quarantine_punches(batch).withColumn(BATCH, F.lit(batch_id).cast("long")),
+            quarantine_path,
+            [BATCH],
+            rebalance=False,
         )
         readings = insert_punches(batch).select(
             *PUNCH_KEY, "received_at", bucket_of([F.col(c) for c in PUNCH_KEY], buckets).alias(BUCKET)
         )
-        # Used twice (log and touched buckets); cached for this batch only.
-        readings = readings.persist()
-        try:
-            log_batch(readings, batch_id, log_path)
-            refresh_buckets(spark, readings, log_path, table_path, lambda log: merge_punches(log, buckets))
-        finally:
-            readings.unpersist()
+        log_batch(readings, batch_id, log_path)
+        refresh_buckets(spark, batch_id, log_path, table_path, lambda log: merge_punches(log, buckets))
 
     return apply
 

@@ -46,13 +46,8 @@ def staff_sink(spark: SparkSession, root: str, role_stations: DataFrame, today:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn(BUCKET, _key_bucket(buckets))
-        # Used twice (log and touched buckets); cached for this batch only.
-        tagged = tagged.persist()
-        try:
-            log_batch(tagged, batch_id, log_path)
-            refresh_buckets(spark, tagged, log_path, table_path, rebuild)
-        finally:
-            tagged.unpersist()
+        log_batch(tagged, batch_id, log_path)
+        refresh_buckets(spark, batch_id, log_path, table_path, rebuild)
 
     return apply
 
