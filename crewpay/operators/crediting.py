@@ -226,33 +226,56 @@ def replace_assignment_slice(
 # --- enrichment ------------------------------------------------------------
 
 
-def factor_candidates(product_factors: DataFrame) -> DataFrame:
-    """One row per (store, product) with its factor versions sorted by
-    latest start, then lowest station. A product has a handful of versions,
-    so each array stays small."""
-    version = F.struct(
+def _version() -> Column:
+    """A factor version as a struct that sorts by latest start, then lowest
+    station (then end date and factor, so the choice is deterministic)."""
+    return F.struct(
         (-F.unix_date("start_date")).alias("order_key"),
         F.col("station_id"),
         F.col("start_date"),
         F.col("end_date"),
         F.col("factor"),
     )
-    return product_factors.groupBy("store_id", "product_id").agg(
-        F.sort_array(F.collect_list(version)).alias("versions")
-    )
 
 
-def valid_versions(date: Column) -> Column:
-    return F.filter("versions", lambda v: (v["start_date"] <= date) & (date <= v["end_date"]))
+def latest_factor(product_factors: DataFrame) -> DataFrame:
+    """(store, product, ``_latest``): the version with the latest start and
+    lowest station, as a partial aggregate per key."""
+    return product_factors.groupBy("store_id", "product_id").agg(F.min(_version()).alias("_latest"))
+
 
+def factor_by_day(product_factors: DataFrame, first: Column, last: Column, day: str) -> DataFrame:
+    """(store, product, ``day``, ``_valid``): for every date in
+    ``[first, last]``, the version valid that day (start and end
+    inclusive) with the latest start and lowest station.
 
-def choose_factor(date: Column, fallback: bool) -> Column:
-    """The version valid on ``date`` with the latest start and lowest
-    station; with ``fallback``, the first version overall when none is."""
-    valid = F.try_element_at(valid_versions(date), F.lit(1))
-    if fallback:
-        return F.coalesce(valid, F.try_element_at(F.col("versions"), F.lit(1)))
-    return valid
+    Each version is exploded into the days it covers within the bounds and
+    the best is kept per (store, product, day) by a partial aggregate, so
+    no key's versions are ever gathered in one place."""
+    lo = F.greatest(F.col("start_date"), first)
+    hi = F.least(F.col("end_date"), last)
+    known = first.isNotNull() & last.isNotNull() & (lo <= hi)
+    days = F.when(known, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+    return (
+        product_factors.select("store_id", "product_id", _version().alias("_v"), F.explode(days).alias(day))
+        .groupBy("store_id", "product_id", day)
+        .agg(F.min("_v").alias("_valid"))
+    )
+
+
+def attach_factor(facts: DataFrame, product_factors: DataFrame, day: str, fallback: bool) -> DataFrame:
+    """``facts`` (with store_id, product_id and the date column ``day``)
+    with ``_chosen``: the factor version valid on the day, else (with
+    ``fallback``) the latest version; facts of products without any
+    version get NULL. The day bounds are scalar subqueries over the facts,
+    so versions are exploded only over the dates that occur."""
+    first = facts.agg(F.min(day)).scalar()
+    last = facts.agg(F.max(day)).scalar()
+    out = facts.join(factor_by_day(product_factors, first, last, day), ["store_id", "product_id", day], "left")
+    if not fallback:
+        return out.withColumn("_chosen", F.col("_valid")).drop("_valid")
+    out = out.join(latest_factor(product_factors), ["store_id", "product_id"], "left")
+    return out.withColumn("_chosen", F.coalesce("_valid", "_latest")).drop("_valid", "_latest")
 
 
 def enrich_transactions(
@@ -275,9 +298,10 @@ def enrich_transactions(
         )
         .select("txn_id", "txn_date", F.col("line_number").cast("int").alias("store_id"), "product_id")
     )
-    chosen = choose_factor(F.col("txn_date"), fallback=True)
+    chosen = F.col("_chosen")
     return (
-        facts.join(factor_candidates(product_factors), ["store_id", "product_id"])
+        attach_factor(facts, product_factors, "txn_date", fallback=True)
+        .filter(chosen.isNotNull())
         .select(
             "txn_id",
             "txn_date",
@@ -295,8 +319,9 @@ def enrich_in_place(
     """The fact table with station and factor written onto the enriched
     rows (those ``enrich_transactions`` returns); other rows unchanged.
 
-    One left join to the per-(store, product) factor arrays, so the fact
-    table is never shuffled by transaction id or joined to itself."""
+    The facts are joined to the day's best version and the latest version
+    by (store, product), never shuffled by transaction id or joined to
+    themselves."""
     eligible = (
         (F.col("unit_id") == F.lit(rules.unit_id))
         & F.col("event_type").isin(rules.sale_type, rules.transfer_type)
@@ -304,10 +329,12 @@ def enrich_in_place(
     )
     if span is not None:
         eligible = eligible & in_span("txn_date", span)
-    cands = factor_candidates(product_factors).withColumnRenamed("store_id", "_store")
-    j = txns.withColumn("_store", F.col("line_number").cast("int")).join(cands, ["_store", "product_id"], "left")
-    chosen = choose_factor(F.col("txn_date"), fallback=True)
-    hit = F.coalesce(eligible, F.lit(False)) & chosen.isNotNull()
+    marked = txns.withColumn("_eligible", F.coalesce(eligible, F.lit(False))).withColumn(
+        "store_id", F.col("line_number").cast("int")
+    )
+    j = attach_factor(marked, product_factors, "txn_date", fallback=True)
+    chosen = F.col("_chosen")
+    hit = F.col("_eligible") & chosen.isNotNull()
     station = F.when(hit, chosen["station_id"].cast("string")).otherwise(F.col("station_id"))
     target = F.when(hit, chosen["factor"]).otherwise(F.col("target"))
     return j.withColumn("station_id", station).withColumn("target", target).select(*txns.columns)
