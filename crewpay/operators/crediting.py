@@ -226,6 +226,10 @@ def replace_assignment_slice(
 # --- enrichment ------------------------------------------------------------
 
 
+def span_bounds(span: Span | None) -> tuple[Column, Column] | None:
+    return None if span is None else (F.lit(span.start), F.lit(span.end))
+
+
 def _version() -> Column:
     """A factor version as a struct that sorts by latest start, then lowest
     station (then end date and factor, so the choice is deterministic)."""
@@ -263,14 +267,23 @@ def factor_by_day(product_factors: DataFrame, first: Column, last: Column, day:
     )
 
 
-def attach_factor(facts: DataFrame, product_factors: DataFrame, day: str, fallback: bool) -> DataFrame:
+def attach_factor(
+    facts: DataFrame,
+    product_factors: DataFrame,
+    day: str,
+    fallback: bool,
+    bounds: tuple[Column, Column] | None = None,
+) -> DataFrame:
     """``facts`` (with store_id, product_id and the date column ``day``)
     with ``_chosen``: the factor version valid on the day, else (with
     ``fallback``) the latest version; facts of products without any
-    version get NULL. The day bounds are scalar subqueries over the facts,
-    so versions are exploded only over the dates that occur."""
-    first = facts.agg(F.min(day)).scalar()
-    last = facts.agg(F.max(day)).scalar()
+    version get NULL. ``bounds`` (first, last) must cover the facts' days;
+    when not given they are scalar subqueries over the facts, so versions
+    are exploded only over the dates that occur."""
+    if bounds is None:
+        first, last = facts.agg(F.min(day)).scalar(), facts.agg(F.max(day)).scalar()
+    else:
+        first, last = bounds
     out = facts.join(factor_by_day(product_factors, first, last, day), ["store_id", "product_id", day], "left")
     if not fallback:
         return out.withColumn("_chosen", F.col("_valid")).drop("_valid")
@@ -300,7 +313,7 @@ def enrich_transactions(
     )
     chosen = F.col("_chosen")
     return (
-        attach_factor(facts, product_factors, "txn_date", fallback=True)
+        attach_factor(facts, product_factors, "txn_date", fallback=True, bounds=span_bounds(span))
         .filter(chosen.isNotNull())
         .select(
             "txn_id",
@@ -332,7 +345,7 @@ def enrich_in_place(
     marked = txns.withColumn("_eligible", F.coalesce(eligible, F.lit(False))).withColumn(
         "store_id", F.col("line_number").cast("int")
     )
-    j = attach_factor(marked, product_factors, "txn_date", fallback=True)
+    j = attach_factor(marked, product_factors, "txn_date", fallback=True, bounds=span_bounds(span))
     chosen = F.col("_chosen")
     hit = F.col("_eligible") & chosen.isNotNull()
     station = F.when(hit, chosen["station_id"].cast("string")).otherwise(F.col("station_id"))
