@@ -5,8 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crewpay.llm import near_duplicates, packing
+from crewpay.llm import (
+    language,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    packing,
+    piece_counts,
+    repeated_lines,
+    top_scores,
+    toxicity,
+    warc,
+)
 from crewpay.llm.tables import table
 
 
@@ -26,3 +38,54 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the labels is held out."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    filters = language.learn_languages(docs.where(~held_out))
+    found = language.detect_languages(docs, filters)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "known")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest-scoring other vectors for every twentieth vector."""
+    return top_scores.top_scores(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return near_vectors.near_vectors(table(spark, folder, "embeddings"))
+
+
+def piece_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and greedy longest-match piece counts of every document."""
+    vocabulary = piece_counts.byte_pieces(tokenizer_file("byte_bpe_50k.json"))
+    return piece_counts.count_pieces(table(spark, folder, "documents"), vocabulary)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record after a way through web archives and back."""
+    return warc.archived(table(spark, folder, "pages"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in an order that mixes the sources evenly."""
+    placed = mixing.mixed(table(spark, folder, "documents"))
+    return placed.select("doc_id", "source", F.col("_place").alias("place"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line runs that an earlier one has."""
+    return repeated_lines.without_repeated_runs(table(spark, folder, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewpay.session import work_dir
@@ -36,3 +36,18 @@ def bounded_sample(df: DataFrame, key: str, group: str, bound: int) -> DataFrame
     for row in counts:
         keep = keep | (F.col(group).eqNullSafe(F.lit(row[0])) & (share < F.lit(bound / row["_n"])))
     return df.where(keep)
+
+
+def fresh(*names: str) -> list[Column]:
+    """The columns as new ones, so that a table can meet itself in a cogroup."""
+    return [F.col(name).alias(name) for name in names]
+
+
+def part(key: str, n: Column) -> Column:
+    """Which of ``n`` blocks a row belongs to."""
+    return F.pmod(F.xxhash64(F.col(key)), n).cast("int")
+
+
+def each(n: Column) -> Column:
+    """One row for each of ``n`` blocks."""
+    return F.explode(F.sequence(F.lit(0), n.cast("int") - 1))
