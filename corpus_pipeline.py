@@ -31,8 +31,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts line runs of 50 words or more that an earlier document has."""
-    return repeated_lines.without_repeated_runs(docs)
+    """Cuts line runs of 50 words or more that an earlier document has, and
+    drops documents of which nothing is left."""
+    return repeated_lines.without_repeated_runs(docs).where("text is null or trim(text) <> ''")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
