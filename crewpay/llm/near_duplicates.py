@@ -264,7 +264,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = written(banded.join(shared, "bucket").select("bucket", "id", "n"), "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = written(
-        _sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), words).dropDuplicates(["id"]),
+        _sets(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"), words).dropDuplicates(["id"]),
         "sets",
     )
     links = written(_leader_links(members, sets, None, 1, percent), "links")

@@ -113,7 +113,7 @@ def without_repeated_runs(docs: DataFrame, words: int = LEAST_WORDS) -> DataFram
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_cut"))
     kept = F.array_join(F.transform(left, lambda at: F.get(F.col("_lines"), at)), "\n")
     return (
-        docs.join(cut, "doc_id", "left")
+        docs.join(cut.hint("merge"), "doc_id", "left")
         .withColumn("_lines", F.when(F.col("_cut").isNotNull(), lines))
         .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(kept))
         .select(*docs.columns)
