@@ -104,7 +104,8 @@ def _normalised(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 index.append((fields["warc-record-id"], out.tell(), len(member)))
                 out.write(member)
             name = path.rsplit("/", 1)[-1].split(".")[0]
-            yield pd.DataFrame({"archive": [name], "content": [out.getvalue()], "records": [index]})
+            if index:
+                yield pd.DataFrame({"archive": [name], "content": [out.getvalue()], "records": [index]})
 
 
 def normalise_archives(spark: SparkSession, source: str, path: str) -> None:
