@@ -305,7 +305,9 @@ def enrich_in_place(
     if span is not None:
         eligible = eligible & in_span("txn_date", span)
     cands = factor_candidates(product_factors).withColumnRenamed("store_id", "_store")
-    j = txns.withColumn("_store", F.col("line_number").cast("int")).join(cands, ["_store", "product_id"], "left")
+    # Other rows hold reading and indicator ids there, beyond a store number.
+    store = F.when(eligible, F.col("line_number")).cast("int")
+    j = txns.withColumn("_store", store).join(cands, ["_store", "product_id"], "left")
     chosen = choose_factor(F.col("txn_date"), fallback=True)
     hit = F.coalesce(eligible, F.lit(False)) & chosen.isNotNull()
     station = F.when(hit, chosen["station_id"].cast("string")).otherwise(F.col("station_id"))

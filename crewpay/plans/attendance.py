@@ -123,14 +123,17 @@ def late_punch_restatement(spark: SparkSession, base: str, span: Span = DEFAULT_
     are rebuilt and rebalanced, and the restated rows written."""
     t = Tables(spark, base)
     late = ro.late_punches(t.punch_feed)
-    restated = restate_store_days(t, late, span)
+    restated = restate_store_days(t, late)
     write_table(restated, work_dir(spark, "restated_roster"), ["work_date"])
     return late
 
 
-def restate_store_days(t: Tables, late: DataFrame, span: Span = DEFAULT_SPAN) -> DataFrame:
+def restate_store_days(t: Tables, late: DataFrame, span: Span | None = None) -> DataFrame:
     """The rebuilt and rebalanced roster rows of the store-days touched by
-    late readings (inside the span)."""
+    late readings: of all of them, or of those inside ``span``."""
+    if span is None:
+        first, last = late.agg(F.min("work_date"), F.max("work_date")).first()
+        span = Span(first, last) if first else DEFAULT_SPAN
     scope = (
         late.filter(F.col("work_date").between(F.lit(span.start), F.lit(span.end)))
         .select("store_id", "work_date")

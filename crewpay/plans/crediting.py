@@ -21,7 +21,7 @@ from crewpay.plans.attendance import ROSTER_CTES, roster_of
 from crewpay.plans.calendar import SPAN_DATES_SQL, SPAN_END, SPAN_START, digits_sql
 from crewpay.session import ensure_checkpoint_dir, work_dir
 from crewpay.sources import Tables
-from crewpay.sources.store import overwrite_partitions, read_if_exists, write_table
+from crewpay.sources.store import overwrite_partitions, read_slices, replace_slices, write_table
 
 # Date up to which the campaign snapshot job reads progress.
 SNAPSHOT_DATE = dt.date(2024, 3, 15)
@@ -108,7 +108,7 @@ def replace_assignments(spark: SparkSession, fresh: DataFrame, path: str, span:
     (partitioned by txn_date) with ``fresh``. Only the span's date
     partitions are rewritten, and rows of other units in them are kept, so
     running a date twice gives the same table."""
-    existing = read_if_exists(spark, path)
+    existing = read_slices(spark, path, ["txn_date"])
     if existing is None:
         write_table(fresh.select(*cr.ASSIGNMENT_COLUMNS), path, ["txn_date"])
     else:
@@ -119,8 +119,10 @@ def replace_assignments(spark: SparkSession, fresh: DataFrame, path: str, span:
         # while being overwritten.
         ensure_checkpoint_dir(spark)
         nxt = fresh.select(*cr.ASSIGNMENT_COLUMNS).unionByName(other_units).checkpoint(eager=True)
-        overwrite_partitions(nxt, path, ["txn_date"])
-    return spark.read.parquet(path).select(*cr.ASSIGNMENT_COLUMNS)
+        # Every stored date of the span is replaced, also one without new credits.
+        stored = existing.filter(cr.in_span("txn_date", span)).select("txn_date").distinct().checkpoint(eager=True)
+        replace_slices(nxt, stored.unionByName(nxt.select("txn_date")), path, ["txn_date"])
+    return read_slices(spark, path, ["txn_date"]).select(*cr.ASSIGNMENT_COLUMNS)
 
 
 def daily_assignments(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
@@ -194,7 +196,11 @@ def credit_transactions(
     facts = spark.read.parquet(f"{out}/facts")
 
     regular = cr.daily_assignments(facts, t.product_factors, roster, day, rules, role_shares=t.role_shares)
-    campaign = cp.stamp_participation(cp.assign_campaign(facts, roster, run_date, rules), roster_of(t), rules)
+    credited = cp.assign_campaign(facts, roster, run_date, rules)
+    # Shares are stamped from the production days, whichever those are.
+    first, last = credited.agg(F.min("original_date"), F.max("original_date")).first()
+    produced = roster_of(t, Span(first, last)) if first else roster
+    campaign = cp.stamp_participation(credited, produced, rules)
     assignments = regular.unionByName(campaign, allowMissingColumns=True)
     overwrite_partitions(assignments, f"{out}/assignments", ["txn_date"])
     return spark.read.parquet(f"{out}/assignments").select(

@@ -9,7 +9,6 @@ progress in a checkpoint and can be stopped and restarted at any point.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +17,8 @@ from crewpay.operators import dimensions as dims
 from crewpay.plans.attendance import PARSED_FEED_SQL
 from crewpay.session import ensure_checkpoint_dir, work_dir
 from crewpay.sources import Tables
-from crewpay.sources.tables import table_path
 from crewpay.sources.store import read_if_exists, write_table
+from crewpay.sources.tables import table_path
 from crewpay.streaming.control import run_history_stream
 from crewpay.streaming.punches import run_punch_stream
 
@@ -37,27 +36,23 @@ def history_from_inserts(spark: SparkSession, base: str) -> DataFrame:
     return ch.history_from_inserts(Tables(spark, base).control_changes)
 
 
-def feed_location(base: str, name: str) -> tuple[str, str]:
-    """Folder and file pattern a stream reads a table's files from: the
-    table's own directory when it is one, else its file in ``base``."""
+def feed_path(base: str, name: str) -> str:
+    """Where a stream finds the files of a table, be it one file or a folder of
+    them, in any file system. A stream takes a single file only by a pattern."""
     path = table_path(base, name)
-    if "://" not in path and os.path.isdir(path):
-        return path, "*.parquet"
-    return base, f"{name}*.parquet"
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def control_history_stream(spark: SparkSession, base: str) -> DataFrame:
     """The history kept by the streaming job over the folder's change feed."""
     root = work_dir(spark, "control_stream")
-    folder, pattern = feed_location(base, "control_changes")
-    return run_history_stream(spark, folder, root, file_pattern=pattern).select(*ch.HISTORY_COLUMNS)
+    return run_history_stream(spark, feed_path(base, "control_changes"), root).select(*ch.HISTORY_COLUMNS)
 
 
 def punch_stream_merge(spark: SparkSession, base: str) -> DataFrame:
     """The punch history kept by the streaming job over the folder's feed."""
     root = work_dir(spark, "punch_stream")
-    folder, pattern = feed_location(base, "punch_feed")
-    return run_punch_stream(spark, folder, root, file_pattern=pattern)
+    return run_punch_stream(spark, feed_path(base, "punch_feed"), root)
 
 
 def sync_station_staff(

@@ -46,3 +46,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], reba
         .partitionBy(*partition_by)
         .save(path)
     )
+
+
+def replace_slices(df: DataFrame, slices: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions named by ``slices`` with the rows of ``df``,
+    also those for which ``df`` has no row.
+
+    A dynamic overwrite leaves a partition without new rows as it was, so
+    each slice also gets one row with no value but its partition's.
+    ``read_slices`` leaves those rows out."""
+    marks = slices.select(*partition_by).distinct()
+    overwrite_partitions(df.unionByName(marks, allowMissingColumns=True), path, partition_by)
+
+
+def read_slices(spark: SparkSession, path: str, partition_by: list[str]) -> DataFrame | None:
+    """A table kept by ``replace_slices``, or None when nothing was written."""
+    table = read_if_exists(spark, path)
+    return None if table is None else table.dropna("all", subset=[c for c in table.columns if c not in partition_by])

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from crewpay.config import UPDATE_OP
 from crewpay.operators.changes import CONTROL_KEY, history_from_changes
+from crewpay.sources.store import overwrite_partitions, read_if_exists
 from crewpay.sources.tables import SCHEMAS
 from crewpay.streaming.state import BATCH, BUCKET, bucket_of, current_table, log_batch, refresh_buckets
 
 DEFAULT_BUCKETS = 64
+# Change numbers in one partition of the table of applied changes.
+SEQ_BLOCK = 1_000_000
 
 
 def _key_bucket(image: str, buckets: int):
@@ -39,8 +42,21 @@ def history_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
         return history.withColumn(BUCKET, bucket_of([F.col(c) for c in CONTROL_KEY], buckets))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Repeats of a seq are left to the rebuild, which keeps one; the
-        # batch itself is only written.
+        # A seq applied by an earlier batch is skipped, whatever its key.
+        seq_block = F.floor(F.col("seq") / SEQ_BLOCK).cast("long").alias("seq_block")
+        blocks = batch.select(seq_block).distinct()
+        applied = read_if_exists(spark, f"{root}/applied")
+        if applied is not None:
+            earlier = applied.filter(F.col(BATCH) < F.lit(batch_id)).join(F.broadcast(blocks), "seq_block", "left_semi")
+            batch = batch.join(earlier.select("seq"), "seq", "left_anti")
+        batch = batch.dropDuplicates(["seq"]).persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
+        overwrite_partitions(
+            batch.select("seq", seq_block, F.lit(batch_id).cast("long").alias(BATCH)),
+            f"{root}/applied", ["seq_block", BATCH], rebalance=False,
+        )
         tagged = batch.withColumn(
             BUCKET,
             F.explode(
@@ -55,6 +71,7 @@ def history_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
             ),
         )
         log_batch(tagged, batch_id, log_path)
+        batch.unpersist()
         refresh_buckets(spark, batch_id, log_path, table_path, rebuild)
 
     return apply

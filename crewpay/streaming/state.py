@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewpay.sources.store import overwrite_partitions, read_if_exists
+from crewpay.sources.store import overwrite_partitions, read_slices, replace_slices
 
 BUCKET = "bucket"
 BATCH = "batch_id"
@@ -56,15 +56,16 @@ def refresh_buckets(
     """Recompute the current table for the buckets the logged batch
     ``batch_id`` touched and overwrite those bucket partitions. ``rebuild``
     maps log rows (with their ``batch_id``) to current rows carrying their
-    own bucket column; rows of other buckets it yields are dropped."""
+    own bucket column; rows of other buckets it yields are dropped. A bucket
+    that no row is left for ends up empty."""
     buckets = logged_buckets(spark, log_path, batch_id)
     # A semi-join on the partition column: dynamic partition pruning reads
     # only the touched buckets of the log.
     log = spark.read.parquet(log_path).join(F.broadcast(buckets), BUCKET, "left_semi")
     fresh = rebuild(log).join(F.broadcast(buckets), BUCKET, "left_semi")
-    overwrite_partitions(fresh, table_path, [BUCKET])
+    replace_slices(fresh, buckets, table_path, [BUCKET])
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    df = read_if_exists(spark, table_path)
+    df = read_slices(spark, table_path, [BUCKET])
     return None if df is None else df.drop(BUCKET)

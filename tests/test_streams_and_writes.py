@@ -179,10 +179,10 @@ def test_streams_read_tables_stored_as_directories(spark, small, scratch):
     folder = f"{scratch}/tables"
     Tables(spark, small).control_changes.repartition(3).write.parquet(f"{folder}/control_changes.parquet")
     Tables(spark, small).punch_feed.repartition(3).write.parquet(f"{folder}/punch_feed.parquet")
-    got = feeds.control_history_stream(spark, folder)
+    got = feeds.control_history_stream(spark, f"file://{folder}")
     want = ch.history_from_changes(ch.distinct_changes(Tables(spark, small).control_changes))
     assert rows_of_spark(got) == rows_of_spark(want)
-    assert feeds.punch_stream_merge(spark, folder).count() == feeds.punch_stream_merge(spark, small).count()
+    assert feeds.punch_stream_merge(spark, f"file://{folder}").count() == feeds.punch_stream_merge(spark, small).count()
 
 
 def test_closing_a_day_twice_gives_the_same_tables(spark, small, scratch):
@@ -220,3 +220,40 @@ def test_roster_table_rebuild_touches_only_the_scope(spark, small, scratch):
     assert once == twice
     other_days = {k: v for k, v in seeded.items() if k[3] != dt_date(2024, 2, 3)}
     assert {k: v for k, v in once.items() if k[3] != dt_date(2024, 2, 3)} == other_days
+
+
+def test_a_date_without_new_credits_is_emptied(spark, small, scratch):
+    t = Tables(spark, small)
+    day = Span(crediting.RUN_DATE, crediting.RUN_DATE)
+    fresh = crediting.cr.daily_assignments(t.txns, t.product_factors, attendance.roster_of(t, day), day)
+    path = f"{scratch}/assignments"
+    assert crediting.replace_assignments(spark, fresh, path, day).count() > 0
+    assert crediting.replace_assignments(spark, fresh.limit(0), path, day).count() == 0
+
+
+def test_a_bucket_without_staff_is_emptied(spark, small, scratch):
+    import datetime as dt
+
+    from crewpay.operators import dimensions as dims
+    from crewpay.streaming import staff
+
+    shares = Tables(spark, small).role_shares
+    role = shares.first()
+    # One person made up for the test, who is placed and then leaves.
+    rows = [(1, "900001", role.store_id, role.role_id, "P1"), (2, "900001", role.store_id, role.role_id, None)]
+    sink = staff.staff_sink(spark, scratch, dims.role_stations(shares), dt.date(2024, 4, 1), buckets=2)
+    left = []
+    for batch, row in enumerate(rows):
+        sink(spark.createDataFrame([row], staff.EMPLOYEE_FEED), batch)
+        left.append(staff.current_table(spark, f"{scratch}/staff").count())
+    assert left[0] > 0 and left[1] == 0
+
+
+def test_a_repeated_change_is_skipped_whatever_its_key(spark, small, scratch):
+    changes = Tables(spark, small).control_changes.limit(20)
+    sink = control.history_sink(spark, scratch, buckets=4)
+    sink(changes, 0)
+    before = spark.read.parquet(f"{scratch}/history").where("seq is not null").count()
+    # A copy of an applied change under a store made up for the test.
+    sink(changes.limit(1).withColumn("after", F.col("after").withField("store_id", F.lit(987654))), 1)
+    assert spark.read.parquet(f"{scratch}/history").where("seq is not null").count() == before
