@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewpay.config import DEFAULT_SPAN, RULES, Rules, Span
+from crewpay.functions.columns import MEASURE_TYPE
 from crewpay.operators import campaigns as cp
 from crewpay.operators import crediting as cr
 from crewpay.operators import dimensions as dims
@@ -21,7 +22,7 @@ from crewpay.plans.attendance import ROSTER_CTES, roster_of
 from crewpay.plans.calendar import SPAN_DATES_SQL, SPAN_END, SPAN_START, digits_sql
 from crewpay.session import ensure_checkpoint_dir, work_dir
 from crewpay.sources import Tables
-from crewpay.sources.store import overwrite_partitions, read_slices, replace_slices, write_table
+from crewpay.sources.store import kept_aside, read_if_exists, read_slices, replace_slices, write_table
 
 # Date up to which the campaign snapshot job reads progress.
 SNAPSHOT_DATE = dt.date(2024, 3, 15)
@@ -29,6 +30,8 @@ SNAPSHOT_DATE = dt.date(2024, 3, 15)
 # rows and log entries.
 RUN_DATE = dt.date(2024, 3, 12)
 RUN_CLOCK = dt.datetime(2024, 3, 13, 2, 0, 0)
+# Columns of the table of all credits; the last four are set on indicators.
+CREDIT_COLUMNS = [*cr.ASSIGNMENT_COLUMNS, "original_date", "type_tag", "participation", "attended"]
 
 
 def enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +116,7 @@ def replace_assignments(spark: SparkSession, fresh: DataFrame, path: str, span:
         write_table(fresh.select(*cr.ASSIGNMENT_COLUMNS), path, ["txn_date"])
     else:
         other_units = existing.filter(
-            cr.in_span("txn_date", span) & (F.col("unit_id") != F.lit(rules.unit_id))
+            cr.in_span("txn_date", span) & ~F.col("unit_id").eqNullSafe(F.lit(rules.unit_id))
         ).select(*cr.ASSIGNMENT_COLUMNS)
         # The partitions are rewritten from a checkpointed copy, never read
         # while being overwritten.
@@ -151,6 +154,65 @@ def employee_daily_credits(spark: SparkSession, base: str, span: Span = DEFAULT_
     )
 
 
+def _current_facts(spark: SparkSession, t: Tables, path: str) -> DataFrame:
+    """The dates that earlier runs wrote to ``path``, and the source's facts
+    of all other dates."""
+    source = cp.with_indicator_columns(t.txns)
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        return source
+    untouched = source.join(stored.select("txn_date").distinct(), "txn_date", "left_anti")
+    return untouched.select(*source.columns).unionByName(read_slices(spark, path, ["txn_date"]))
+
+
+def _stored_shares(roster: DataFrame, shares: DataFrame | None) -> DataFrame:
+    """The roster with the shares and statuses of the stored share table;
+    rows that table lacks keep their catalogue share."""
+    if shares is None:
+        return roster
+    keys = ["store_id", "station_id", "role_id", "employee_id", "work_date"]
+    stored = shares.select(*keys, F.col("share").alias("_share"), F.col("status").alias("_status"))
+    return (
+        roster.join(stored, keys, "left")
+        .withColumn("share", F.coalesce("_share", "share"))
+        .withColumn("status", F.coalesce("_status", "status"))
+        .select(*roster.columns)
+    )
+
+
+def _next_credits(
+    fresh: DataFrame, stored: DataFrame | None, t: Tables, shares: DataFrame | None, run_date: dt.date, rules: Rules
+) -> DataFrame:
+    """All rows of the credit partitions that a run changes: the run date's
+    and those whose indicator credits get another stamp."""
+    stamps = ["participation", "attended"]
+    if stored is None:
+        rows = fresh.withColumn("_changed", F.lit(True))
+        for name, kind in (("participation", MEASURE_TYPE), ("attended", "int")):
+            rows = rows.withColumn(f"_{name}", F.lit(None).cast(kind))
+    else:
+        replaced = (F.col("txn_date") == F.lit(run_date)) & F.col("unit_id").eqNullSafe(F.lit(rules.unit_id))
+        kept = stored.filter(~replaced).withColumn("_changed", F.col("txn_date") == F.lit(run_date))
+        kept = kept.withColumnsRenamed({name: f"_{name}" for name in stamps})
+        rows = fresh.withColumn("_changed", F.lit(True)).unionByName(kept, allowMissingColumns=True)
+    tagged = F.col("type_tag").isNotNull()
+    indicators, regular = rows.filter(tagged), rows.filter(~tagged)
+    # Shares are stamped from the production days, whichever those are.
+    first, last = indicators.agg(F.min("original_date"), F.max("original_date")).first()
+    days = Span(first, last) if first else Span(run_date, run_date)
+    stamped = cp.stamp_participation(indicators, _stored_shares(roster_of(t, days, rules), shares), rules)
+    same = F.lit(True)
+    for name in stamps:
+        same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
+    stamped = kept_aside(stamped.withColumn("_changed", F.col("_changed") | ~same), "stamped")
+    changed = stamped.filter("_changed").select("txn_date").unionByName(fresh.select("txn_date")).distinct()
+    return (
+        stamped.unionByName(regular, allowMissingColumns=True)
+        .join(changed, "txn_date", "left_semi")
+        .select(*CREDIT_COLUMNS)
+    )
+
+
 def credit_transactions(
     spark: SparkSession,
     t: Tables,
@@ -159,6 +221,7 @@ def credit_transactions(
     now: dt.datetime,
     out: str,
     rules: Rules = RULES,
+    shares: DataFrame | None = None,
 ) -> DataFrame:
     """One crediting run for ``run_date``.
 
@@ -166,8 +229,14 @@ def credit_transactions(
     the day's indicator transactions from the campaign snapshot and credits
     and stamps them; in every case it replaces the day's regular credits.
     Writes ``facts``, ``assignments`` and ``log`` under ``out`` and returns
-    the assignments of the run date. The gate is applied as a semi-join on
+    the assignments of all dates. The gate is applied as a semi-join on
     the run date, so both branches are one plan.
+
+    Runs of several days share ``out``: each starts from the facts that the
+    earlier ones wrote, numbers new indicators after the largest id in use,
+    keeps the credits of other units and stamps the indicator credits of all
+    dates anew. Stamps come from ``shares``, the stored table of rebalanced
+    shares, and from the catalogue where it has no row.
     """
     day = Span(run_date, run_date)
     roster = roster_of(t, day)
@@ -175,11 +244,12 @@ def credit_transactions(
     write_table(cp.gate_log(gate, now), f"{out}/log", mode="append")
 
     progress = cp.campaign_progress(_production(t), _sales(t))
-    snapshot = (
+    snapshot = kept_aside(
         cp.campaign_snapshot(progress, run_date)
         .withColumn("_run", F.lit(run_date))
         .join(gate.filter("inside").select(F.col("run_date").alias("_run")), "_run", "left_semi")
-        .drop("_run")
+        .drop("_run"),
+        "snapshot",
     )
     # Only the run date and the dates new indicators land on change: those
     # fact partitions are rewritten, the rest of the table is not touched.
@@ -188,24 +258,23 @@ def credit_transactions(
         .unionByName(gate.select(F.col("run_date").alias("txn_date")))
         .distinct()
     )
-    scoped = t.txns.join(F.broadcast(dates), "txn_date", "left_semi")
-    id_base = t.txns.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
+    current = cp.without_indicators_of(_current_facts(spark, t, f"{out}/facts"), run_date, rules)
+    id_base = current.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
+    scoped = current.join(F.broadcast(dates), "txn_date", "left_semi")
     facts = cr.enrich_in_place(scoped, t.product_factors, day, rules)
     facts = cp.campaign_indicators(facts, snapshot, sales_orders, t.campaigns, run_date, now, rules, id_base=id_base)
-    overwrite_partitions(facts, f"{out}/facts", ["txn_date"])
-    facts = spark.read.parquet(f"{out}/facts")
+    # Kept aside first, as partitions can't be read while they are overwritten.
+    replace_slices(kept_aside(facts, "facts"), dates, f"{out}/facts", ["txn_date"])
+    facts = read_slices(spark, f"{out}/facts", ["txn_date"])
 
     regular = cr.daily_assignments(facts, t.product_factors, roster, day, rules, role_shares=t.role_shares)
-    credited = cp.assign_campaign(facts, roster, run_date, rules)
-    # Shares are stamped from the production days, whichever those are.
-    first, last = credited.agg(F.min("original_date"), F.max("original_date")).first()
-    produced = roster_of(t, Span(first, last)) if first else roster
-    campaign = cp.stamp_participation(credited, produced, rules)
-    assignments = regular.unionByName(campaign, allowMissingColumns=True)
-    overwrite_partitions(assignments, f"{out}/assignments", ["txn_date"])
-    return spark.read.parquet(f"{out}/assignments").select(
-        *cr.ASSIGNMENT_COLUMNS, "original_date", "type_tag", "participation", "attended"
-    )
+    campaign = cp.assign_campaign(facts, roster, run_date, rules)
+    fresh = kept_aside(regular.unionByName(campaign, allowMissingColumns=True), "credits")
+    stored = read_slices(spark, f"{out}/assignments", ["txn_date"])
+    credits = kept_aside(_next_credits(fresh, stored, t, shares, run_date, rules), "next-credits")
+    touched = gate.select(F.col("run_date").alias("txn_date")).unionByName(credits.select("txn_date"))
+    replace_slices(credits, touched, f"{out}/assignments", ["txn_date"])
+    return read_slices(spark, f"{out}/assignments", ["txn_date"]).select(*CREDIT_COLUMNS)
 
 
 # --- reference SQL -------------------------------------------------------------

@@ -46,9 +46,10 @@ def close_day(
     vacant = sh.vacant_roles(t.role_shares, sh.station_staff_from_positions(t.positions, t.role_shares))
     shares = sh.rebalance_chain(roster, t.role_shares, vacant, rules=rules)
     overwrite_partitions(shares.select(*SHARE_TABLE_COLUMNS, "work_date"), f"{out}/shares", ["work_date"])
-    assignments = credit_transactions(spark, t, sales_orders, day, now, f"{out}/crediting", rules)
+    stored = spark.read.parquet(f"{out}/shares")
+    assignments = credit_transactions(spark, t, sales_orders, day, now, f"{out}/crediting", rules, stored)
     return {
         "roster": roster,
-        "shares": spark.read.parquet(f"{out}/shares").filter(F.col("work_date") == F.lit(day)),
+        "shares": stored.filter(F.col("work_date") == F.lit(day)),
         "assignments": assignments.filter(F.col("txn_date") == F.lit(day)),
     }

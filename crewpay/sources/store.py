@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from crewpay.session import work_dir
+
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written yet."""
@@ -22,6 +24,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def kept_aside(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back, for steps
+    that use it several times or replace a table it was read from."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Group rows by the output partition before writing, so each task
     writes few files. Adaptive execution splits a partition too large for

@@ -185,19 +185,56 @@ def test_streams_read_tables_stored_as_directories(spark, small, scratch):
     assert feeds.punch_stream_merge(spark, f"file://{folder}").count() == feeds.punch_stream_merge(spark, small).count()
 
 
+def orders_of(t):
+    """Live orders taken from the facts themselves, for the test."""
+    return (
+        t.txns.filter("product_id IS NOT NULL AND sales_order_id IS NOT NULL")
+        .select("sales_order_id", "product_id", "unit_id")
+        .distinct()
+        .withColumn("removed_date", F.lit(dt_date(2200, 1, 1)))
+    )
+
+
+def test_closing_days_in_a_row_and_one_again(spark, small, scratch):
+    import datetime as dt
+
+    from crewpay.plans.daily import close_day
+
+    t = Tables(spark, small)
+    out, orders = f"{scratch}/out", orders_of(t)
+    days = [dt.date(2024, 3, 11), dt.date(2024, 3, 12), dt.date(2024, 3, 13)]
+
+    def close(day):
+        close_day(spark, small, orders, day, out, dt.datetime(2024, 3, 14, 2))
+        return spark.read.parquet(f"{out}/crediting/assignments").where("txn_id is not null")
+
+    for day in days:
+        close(day)
+    # A credit of another unit, made up for the test, must outlive a rerun.
+    path = f"{out}/crediting/assignments"
+    one = spark.read.parquet(path).where(F.col("txn_date") == days[1]).where("txn_id is not null and type_tag is null")
+    one.limit(1).withColumn("unit_id", F.lit(77).cast("long")).checkpoint().write.mode("append").partitionBy("txn_date").parquet(path)
+    before = rows_of_spark(spark.read.parquet(path).where("txn_id is not null").select("txn_date", "employee_id", "unit_id", "type_tag"))
+    credits = close(days[1])
+    assert rows_of_spark(credits.select("txn_date", "employee_id", "unit_id", "type_tag")) == before
+    assert credits.where("unit_id = 77").count() == 1
+
+    facts = spark.read.parquet(f"{out}/crediting/facts").where("txn_id is not null")
+    assert facts.count() == facts.select("txn_id").distinct().count()
+    assert facts.where("original_date is not null").count() > 0
+    assert credits.join(facts, ["txn_id", "txn_date"], "left_anti").isEmpty()
+    shares = spark.read.parquet(f"{out}/shares").groupBy("employee_id", F.col("work_date").alias("original_date"))
+    stamped = credits.where("type_tag is not null").join(shares.agg(F.collect_set("share").alias("shares")), ["employee_id", "original_date"])
+    assert stamped.where("participation is not null and not array_contains(shares, cast(participation * 100 as decimal(38, 10)))").isEmpty()
+
+
 def test_closing_a_day_twice_gives_the_same_tables(spark, small, scratch):
     import datetime as dt
 
     from crewpay.plans.daily import close_day
 
     t = Tables(spark, small)
-    # Orders taken from the facts themselves, for the test.
-    orders = (
-        t.txns.filter("product_id IS NOT NULL AND sales_order_id IS NOT NULL")
-        .select("sales_order_id", "product_id", "unit_id")
-        .distinct()
-        .withColumn("removed_date", F.lit(dt.date(2200, 1, 1)))
-    )
+    orders = orders_of(t)
     day, now = dt.date(2024, 3, 12), dt.datetime(2024, 3, 13, 2)
     first = {k: rows_of_spark(v) for k, v in close_day(spark, small, orders, day, f"{scratch}/out", now).items()}
     again = {k: rows_of_spark(v) for k, v in close_day(spark, small, orders, day, f"{scratch}/out", now).items()}
