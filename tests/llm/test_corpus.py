@@ -122,13 +122,25 @@ def test_repeated_runs_are_cut_from_later_documents_only(spark):
     assert out == {i: t for i, t, _ in rows} | {11: "mine\ny"}
 
 
-def test_mix_stays_within_a_block_of_the_shares_and_keeps_all(spark):
+@pytest.mark.parametrize("weights", [{"a": 0.6, "b": 0.3337, "c": 0.0653, "d": 0.001}, None])
+def test_mix_stays_within_a_block_of_the_given_shares(spark, weights):
+    sizes = {"a": 60_000, "b": 33_370, "c": 6_530, "d": 100, None: 40}
+    docs = _docs(spark, [(i, "x" * (n - 1), s) for i, (s, n) in enumerate(sizes.items())])
+    plan = mixing.schedule(docs, weights, block=10).toPandas().sort_values("slot")
+    assert plan.slot.tolist() == list(range(sum(sizes.values()) // 10))
+    share = weights or {s: n**0.5 / sum(m**0.5 for m in sizes.values()) for s, n in sizes.items()}
+    last = plan.groupby("source", dropna=False).slot.max()
+    whole = plan[plan.slot < (last.min() if weights is None else last.drop(np.nan).min())]
+    for source in share:
+        own = whole.source.isna() if source is None else whole.source == source
+        assert (own.cumsum() - (whole.slot + 1) * share[source]).abs().max() < 1
+    if weights:  # a source without a weight comes last
+        assert plan.source.isna().tolist() == [False] * 10_000 + [True] * 4
+
+
+def test_mixed_order_keeps_all(spark):
     rows = [*ODD, *[(i, "text " * 20, "big" if i % 3 else f"s{i % 7}") for i in range(10, 400)]]
     docs = _docs(spark, rows)
-    plan = mixing.schedule(docs).toPandas().sort_values("slot")
-    for _, own in plan.groupby("source", dropna=False):
-        done = plan.slot.isin(own.slot).cumsum() - (plan.slot + 1) * len(own) / len(plan)
-        assert done.abs().max() < 1
     mixed = mixing.in_mixed_order(docs, block=500)
     assert mixed.columns == docs.columns and sorted(r.doc_id for r in mixed.collect()) == sorted(r[0] for r in rows)
 
