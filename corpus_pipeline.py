@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewpay.llm import language, mixing, near_duplicates, packing, queries, repeated_lines
-from crewpay.llm.tables import table, written
+from crewpay.llm.tables import in_written_order, table, written
 
 # A text with a smaller share of known n-grams is in none of the languages.
 LEAST_KNOWN = 0.2
@@ -48,8 +48,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents, in their order, into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.json"))
+    """Packs the documents, in the order in which they were written, into
+    sequences of 2048 tokens."""
+    return packing.pack_documents(in_written_order(docs), queries.tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -20,6 +20,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(df: DataFrame) -> DataFrame:
+    """``df``, a table just read from Parquet files, in the order in which its
+    rows were written. Spark itself reads files by size, not by name."""
+    file = F.col("_metadata.file_name")
+    # A longer name has a higher number: part-100000 comes after part-99999.
+    return df.orderBy(F.length(file), file, F.col("_metadata.row_index"))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 

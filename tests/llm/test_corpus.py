@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crewpay.llm import (
     language,
     mixing,
@@ -93,6 +94,20 @@ def test_packing_keeps_every_token_once(spark, tokenizer):
         assert (pieces.offset == pieces.length.cumsum() - pieces.length).all() and pieces.length.sum() <= 2048
 
 
+def test_pipeline_packs_in_the_written_order(spark, tmp_path):
+    path, first = f"{tmp_path}/docs", 0
+    for number, size in enumerate([1, 9, 2, 30, 4]):  # files of one table, the largest in the middle
+        rows = [(i, "word " * 2100, "a") for i in range(first, first + size)]
+        _docs(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/{number}")
+        (file,) = (tmp_path / str(number)).glob("*.parquet")
+        (tmp_path / "docs").mkdir(exist_ok=True)
+        (tmp_path / "docs" / f"part-{99_997 + number:05d}-x.parquet").write_bytes(file.read_bytes())
+        first += size
+    packed = corpus_pipeline.packed_sequences(spark, spark.read.parquet(path), "")
+    found = packed.where("start = 0").orderBy("sequence_id").collect()
+    assert [r.doc_id for r in found] == list(range(first))
+
+
 def test_token_ids_are_those_of_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
