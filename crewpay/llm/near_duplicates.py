@@ -10,6 +10,7 @@ links are confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -23,7 +24,9 @@ from crewpay.llm.components import components
 from crewpay.llm.shingles import mixed, shingle_sets
 from crewpay.llm.tables import written
 
-BANDS, ROWS = 18, 7
+# Bins of a band and bands of a sketch, at most, and the share of pairs at the
+# threshold that may have no band in common.
+ROWS, BANDS, MISSED = 7, 32, 0.001
 # Members and shingles of a bucket compared at once with as many others.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 400_000
 # Sets sketched together.
@@ -60,22 +63,35 @@ def _sum(x: np.ndarray) -> int:
     return int(_signed(x.sum(keepdims=True))[0])
 
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands, of how many bins each, leave at most MISSED of the pairs
+    with a similarity of ``percent`` without a common band. Low thresholds take
+    shorter bands, as they would need very many long ones."""
+    for rows in range(ROWS, 0, -1):
+        apart = 1 - (percent / 100) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log(apart)) if apart else 1
+        if bands <= BANDS:
+            break
+    return bands, rows
+
+
+def _bands(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """One hash for each set and band."""
     if not sets:
-        return np.empty((0, BANDS), np.int64)
+        return np.empty((0, bands), np.int64)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    bins = sketches(np.concatenate(sets), owner, len(sets), BANDS * ROWS)
-    bins = bins.reshape(len(sets), BANDS, ROWS)
-    out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sets), BANDS))
-    for k in range(ROWS):
+    bins = sketches(np.concatenate(sets), owner, len(sets), bands * rows)
+    bins = bins.reshape(len(sets), bands, rows)
+    out = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(sets), bands))
+    for k in range(rows):
         out = mixed(out * np.uint64(7) + bins[:, :, k], 50 + k)
     return _signed(out)
 
 
-def signatures(docs: DataFrame, words: int) -> DataFrame:
+def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: the set's size, a 128-bit key that
     equal sets share, and one hash for each band (none for an empty set)."""
+    shape = banding(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +99,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             sizes, keys, more, bands = [], [], [], []
             while group := list(islice(sets, SKETCHED)):
                 full = [s for s in group if len(s)]
-                rows = iter(_bands(full))
+                rows = iter(_bands(full, *shape))
                 sizes += [len(s) for s in group]
                 keys += [_sum(mixed(s, 3)) for s in group]
                 more += [_sum(mixed(s, 4)) for s in group]
@@ -250,10 +266,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     that document). A text with fewer words is one shingle; null and empty
     texts have none and link with nothing. Rows of a repeated id each come back.
 
-    A pair at the threshold shares a band with a probability over 0.99. Equal
-    sets are one class from the start, so exact copies are never paired.
+    A pair at the threshold shares a band with a probability of about 0.999, a
+    closer one with a higher. Equal sets are one class from the start, so exact
+    copies are never paired.
     """
-    signed = written(signatures(docs, words), "signatures")
+    signed = written(signatures(docs, words, percent), "signatures")
     same = ["n_shingles", "key1", "key2"]
     classes = written(
         signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")),

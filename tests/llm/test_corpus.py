@@ -80,6 +80,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_pairs_at_the_threshold_share_a_band():
+    rng = np.random.default_rng(5)
+    for percent in (50, 80, 85, 100):
+        pairs = []
+        for _ in range(2000):  # 200 shingles in all, percent of them in both sets
+            values = rng.integers(0, 2**64, 200, dtype=np.uint64)
+            own = (200 - 2 * percent) // 2
+            pairs += [values[: 200 - own], values[own:]]
+        bands = near_duplicates._bands(pairs, *near_duplicates.banding(percent))
+        assert (bands[::2] == bands[1::2]).any(axis=1).mean() > 0.996
+    assert near_duplicates.banding(85) == (18, 7)
+
+
 def test_packing_keeps_every_token_once(spark, tokenizer):
     rows = [*ODD, (6, "word " * 9000, "a"), *[(i, "some text " * (i % 97), "a") for i in range(10, 300)]]
     out = packing.pack_documents(_docs(spark, rows), tokenizer).toPandas()
