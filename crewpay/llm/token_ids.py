@@ -24,10 +24,11 @@ def byte_of() -> dict[str, int]:
 
 class TokenIds:
     """Gives the ids that the ``tokenizers`` library gives for a byte-level BPE
-    file, without special tokens.
+    file, without special tokens around the text.
 
     Texts in common scripts go through ``tiktoken`` with the same vocabulary,
-    which is several times as fast; all others through ``tokenizers`` itself.
+    which is several times as fast; all others, and those that contain a token
+    added to the vocabulary, through ``tokenizers`` itself.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -36,10 +37,10 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self._exact = Tokenizer.from_str(tokenizer_json)
-        self._exact.encode_special_tokens = True
         byte = byte_of()
-        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        ranks = {bytes(byte[c] for c in piece): n for piece, n in vocabulary.items()}
+        file = json.loads(tokenizer_json)
+        self._added = [token["content"] for token in file.get("added_tokens") or []]
+        ranks = {bytes(byte[c] for c in piece): n for piece, n in file["model"]["vocab"].items()}
         self._fast = tiktoken.Encoding(
             "byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
@@ -47,6 +48,6 @@ class TokenIds:
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, "<u4")
-        if _RARE.search(text):
+        if _RARE.search(text) or any(token in text for token in self._added):
             return np.array(self._exact.encode(text, add_special_tokens=False).ids, "<u4")
         return self._fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)

@@ -125,8 +125,8 @@ def test_token_ids_are_those_of_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
     exact, fast = Tokenizer.from_str(tokenizer), TokenIds(tokenizer)
-    exact.encode_special_tokens = True
-    for text in ("a  b", "a \n b", " a\t", "x <|endoftext|> y", "don't I'LL 12,5", "é à ß", "漢字 kana", "\x1c \x85"):
+    assert fast.encode("<|endoftext|>").tolist() == [50256]
+    for text in ("a  b", "a \n b", " a\t", "x <|endoftext|> y", "<|endoftext|", "don't I'LL 12,5", "é à ß", "漢字 kana", "\x1c \x85"):
         assert exact.encode(text, add_special_tokens=False).ids == fast.encode(text).tolist()
 
 
