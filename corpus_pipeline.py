@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from crewpay.llm import language, mixing, near_duplicates, packing, queries, repeated_lines
 from crewpay.llm.tables import in_written_order, table, written
 
-# A text with a smaller share of known n-grams is in none of the languages.
-LEAST_KNOWN = 0.2
+# A text with a smaller share of known n-grams is in none of the languages, if
+# it has enough n-grams to judge.
+LEAST_KNOWN, ENOUGH = 0.2, 20
 
 
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
@@ -24,10 +25,14 @@ def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without text or letters and those in none of the
-    languages that the labelled documents are in."""
-    found = language.detect_languages(docs, language.learn_languages(docs))
-    foreign = (F.col("lang_pred") == language.UNKNOWN) | (F.col("known") < LEAST_KNOWN)
-    return _without(docs, found.where(foreign), "foreign")
+    languages that the labelled documents are in. Without labelled documents,
+    and for texts too short to judge, no language counts as foreign."""
+    filters = language.learn_languages(docs)
+    found = language.detect_languages(docs, filters)
+    rejected = F.col("n_grams") == 0
+    if filters.languages:
+        rejected |= (F.col("n_grams") >= ENOUGH) & (F.col("known") < LEAST_KNOWN)
+    return _without(docs, found.where(rejected), "foreign")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

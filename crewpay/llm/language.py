@@ -35,8 +35,9 @@ _LETTER[[b for b in range(128) if not chr(b).isalpha()]] = ord(" ")
 
 def grams(text: str) -> Iterator[np.ndarray]:
     """The n-grams of a lower-cased text as numbers, piece by piece; all ASCII
-    characters but letters count as spaces."""
-    data = _LETTER[np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)]
+    characters but letters count as spaces. Spaces around the text give even a
+    single letter an n-gram."""
+    data = _LETTER[np.frombuffer(f" {text.lower()}  ".encode("utf-8", "replace"), np.uint8)]
     for at in range(0, len(data) - GRAM + 1, PIECE):
         part = data[at : at + PIECE + GRAM - 1].astype(np.uint64)
         out = part[: len(part) - GRAM + 1].copy()
@@ -66,11 +67,11 @@ class LanguageFilters:
         full = [_bits(slots, n).mean() for n in range(len(languages))]
         return LanguageFilters(languages, slots, np.array(full) ** HASHES)
 
-    def detect(self, text: str | None) -> tuple[str, float, float]:
-        """The language, its share of all languages' hits, and the share of the
-        text's n-grams that it knows."""
-        if not self.languages or not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0, 0.0
+    def detect(self, text: str | None) -> tuple[str, float, float, int]:
+        """The language, its share of all languages' hits, the share of the
+        text's n-grams that it knows, and how many n-grams there are."""
+        if not text or not any(map(str.isalpha, text)):
+            return UNKNOWN, 0.0, 0.0, 0
         hits, total = np.zeros(len(self.languages)), 0
         for part in grams(text):
             shared = self.slots[_slot(part, 0)]
@@ -78,9 +79,12 @@ class LanguageFilters:
                 shared &= self.slots[_slot(part, k)]
             hits += [_bits(shared, n).sum() for n in range(len(self.languages))]
             total += len(part)
+        if not hits.any():
+            return UNKNOWN, 0.0, 0.0, total
         hits = np.maximum(0, hits - total * self.seeming) / (1 - self.seeming)
         best = int(hits.argmax())
-        return self.languages[best], float(hits[best] / max(hits.sum(), 1e-9)), float(min(1, hits[best] / max(total, 1)))
+        score, known = hits[best] / max(hits.sum(), 1e-9), min(1, hits[best] / total)
+        return self.languages[best], float(score), float(known), total
 
 
 def _slot(gram: np.ndarray, k: int) -> np.ndarray:
@@ -122,9 +126,11 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
 def detect_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """The language of every whole text of ``docs(doc_id, text)``.
 
-    Returns ``doc_id``, ``lang_pred`` (``und`` for a null text or one without a
-    letter), ``score`` (its share of all hits, 0 to 1) and ``known`` (the share
-    of the text's n-grams that the language uses), one row for each input row.
+    Returns ``doc_id``, ``lang_pred`` (``und`` for a null text, one without a
+    letter or one without an n-gram of any language), ``score`` (its share of
+    all hits, 0 to 1), ``known`` (the share of the text's n-grams that the
+    language uses) and ``n_grams`` (how many the text has, 0 without a letter),
+    one row for each input row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -134,12 +140,12 @@ def detect_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), _TYPES, strict=True)] if found else []
             if columns:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *columns], ["doc_id", "lang_pred", "score", "known"]
+                    [batch.column("doc_id"), *columns], ["doc_id", "lang_pred", "score", "known", "n_grams"]
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double, known double"
+        run, "doc_id long, lang_pred string, score double, known double, n_grams long"
     )
 
 
-_TYPES = (pa.string(), pa.float64(), pa.float64())
+_TYPES = (pa.string(), pa.float64(), pa.float64(), pa.int64())

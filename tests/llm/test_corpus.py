@@ -241,6 +241,18 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred for r in odd][:3] == ["und"] * 3 and len(odd) == len(ODD)
 
 
+def test_short_texts_have_a_language_and_stay(spark):
+    made = [(i, ["a. thra de. wist", "o. puri el. zont"][i % 2] * 9, ["yy", "xx"][i % 2]) for i in range(40)]
+    rows = [*made, (50, "De.", None), (51, "A", None), (52, "Qj", None), (53, "漢字" * 30, None), (54, "12.", None), (55, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in language.detect_languages(docs, language.learn_languages(docs)).collect()}
+    assert [found[i].lang_pred for i in range(50, 56)] == ["yy", "yy", "und", "und", "und", "und"]
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(40), 50, 51, 52}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()} == {*range(40), 50, 51, 52, 53}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     made = [
