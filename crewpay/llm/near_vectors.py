@@ -114,7 +114,9 @@ def _labels(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
 
 def _compare(codes: ProductCodes, least: float):
     """Links of one block of visiting vectors with one block of a list: how many
-    vectors each visitor is linked with, and the smallest id each one reaches."""
+    vectors each one is linked with, and the smallest id it reaches. A link
+    counts for both ends here only if the held vector does not visit the
+    visitor's own list, where it would count for itself."""
 
     def run(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(held):
@@ -129,9 +131,13 @@ def _compare(codes: ProductCodes, least: float):
             rows, columns = i[at : at + 65536], j[at : at + 65536]
             near[rows, columns] = np.einsum("ij,ij->i", x[rows], y[columns]) >= least
         left, right = _labels(near, a, b)
+        i, j = np.nonzero(near)
+        unvisited = (np.stack(held.lists.to_list())[j] != asked.home.to_numpy()[i, None]).all(axis=1)
+        n = np.zeros(len(b), np.int64)
+        np.add.at(n, j[unvisited], asked.copies.to_numpy()[i[unvisited]])
         found = pd.DataFrame({"id": a, "n": near @ held.copies.to_numpy(), "reached": left})
-        others = pd.DataFrame({"id": b, "n": 0, "reached": right})
-        return pd.concat([found[found.n > 0], others[others.id != others.reached]])
+        others = pd.DataFrame({"id": b, "n": n, "reached": right})
+        return pd.concat([found[found.n > 0], others[(others.n > 0) | (others.id != others.reached)]])
 
     return run
 
@@ -195,17 +201,22 @@ def _links(indexed: DataFrame, codes: ProductCodes, least: float) -> DataFrame:
     """``(id, n, reached)`` rows that :func:`_compare` finds in all lists."""
     sides = []
     for lists in (F.col("lists"), F.slice("lists", 1, 1)):
-        side = indexed.select("id", "x", "copies", "codes", "lost", F.explode(lists).alias("list"))
+        side = indexed.select("id", "x", "copies", "codes", "lost", "lists", F.explode(lists).alias("list"))
         sizes = side.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
         sides.append((side, sizes.toPandas().set_index("list").blocks.to_dict()))
     (asked, i), (held, j) = sides
     blocks = [(int(n), int(i[n]), int(j[n])) for n in j]
     sizes = F.broadcast(indexed.sparkSession.createDataFrame(blocks, "list int, is int, js int"))
     asked = asked.join(sizes, "list").select(
-        *fresh("list", "id", "x"), part("id", F.col("is")).alias("i"), each(F.col("js")).alias("j")
+        *fresh("list", "id", "x", "copies"),
+        F.get("lists", F.lit(0)).alias("home"),
+        part("id", F.col("is")).alias("i"),
+        each(F.col("js")).alias("j"),
     )
     held = held.join(sizes, "list").select(
-        *fresh("list", "id", "x", "copies", "codes", "lost"), each(F.col("is")).alias("i"), part("id", F.col("js")).alias("j")
+        *fresh("list", "id", "x", "copies", "codes", "lost", "lists"),
+        each(F.col("is")).alias("i"),
+        part("id", F.col("js")).alias("j"),
     )
     key = ["list", "i", "j"]
     tasks = max(1, sum(a * b for _, a, b in blocks) // 4)

@@ -11,6 +11,8 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -230,6 +232,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[i].component_id == 0 for i in range(200, 260)) and all(found[i].n_links == 0 for i in range(1000, 1006))
 
 
+def test_links_count_once_for_both_vectors():
+    x = np.random.default_rng(6).normal(size=(64, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    codes, one = near_vectors.fit(x), x[:1]
+    number = codes.nearest_lists(one, 1)[:, 0]
+    coded = codes.encode(one, number)
+    asked = pd.DataFrame({"id": [7], "x": list(one), "copies": [2], "home": [90]})
+    for visited, links in (([number[0], 91], {7: 3, 8: 2}), ([number[0], 90], {7: 3, 8: 0})):
+        held = pd.DataFrame({"id": [8], "x": list(one), "copies": [3], "codes": list(coded), "lists": [np.array(visited)]})
+        held["lost"] = codes.lost(one, number, coded)
+        found = near_vectors._compare(codes, 0.9)((int(number[0]), 0, 0), asked, held)
+        assert dict(zip(found.id, found.n, strict=True)) == links
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     words = {"xx": ["thra", "ondel", "wist", "grum"], "yy": ["ñoca", "éla", "puri", "zont"]}
