@@ -45,17 +45,20 @@ def _hash_block(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _long_text(data: np.ndarray) -> np.ndarray:
-    """Word hashes of one text of any length, block by block, cut at spaces."""
-    out, at = [], 0
-    while at < len(data):
+    """Word hashes of one text of any length, block by block. A word that runs
+    on into the next block has its hash carried on there."""
+    out, begun = [np.empty(0, np.uint64)], 0
+    for at in range(0, len(data), BLOCK):
         block = data[at : at + BLOCK]
-        if at + BLOCK < len(data):
-            gaps = np.flatnonzero(_SPACE[block])
-            if len(gaps):
-                block = block[: gaps[-1] + 1]
-        out.append(_hash_block(block, np.zeros(1, np.int64))[0])
-        at += len(block)
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+        hashes, first = _hash_block(block, np.zeros(1, np.int64))
+        if begun and len(first) and first[0] == 0:
+            out[-1][-1:] += hashes[:1] * np.uint64(pow(_BASE, begun, 2**64))
+            hashes = hashes[1:]
+        if len(hashes):
+            out.append(hashes)
+        gaps = np.flatnonzero(_SPACE[block])
+        begun = len(block) - 1 - int(gaps[-1]) if len(gaps) else begun + len(block)
+    return np.concatenate(out)
 
 
 def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -63,7 +66,7 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     hashes, and where each row's hashes begin and end.
 
     Words are runs of bytes other than ASCII white space, with A-Z as a-z. A
-    null text has no words. A word of more than BLOCK bytes counts as several.
+    null text has no words.
     """
     column = texts.cast(pa.large_binary()).fill_null(b"")
     if isinstance(column, pa.ChunkedArray):

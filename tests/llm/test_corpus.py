@@ -25,6 +25,7 @@ from crewpay.llm import (
     packing,
     piece_counts,
     repeated_lines,
+    shingles,
     top_scores,
     toxicity,
     warc,
@@ -95,6 +96,17 @@ def test_pairs_at_the_threshold_share_a_band():
     assert near_duplicates.banding(85) == (18, 7)
 
 
+def test_long_words_have_one_hash(monkeypatch):
+    texts = [" ".join(["ab", "x" * n, "c" * 16, "Y" * 33, "d"]) for n in range(1, 70)]
+    texts += ["z" * 64, " " * 40 + "q" * 40, "e" * 16 + " " + "f" * 15 + "  "]
+    whole = [shingles.word_hashes(pa.array([t])) for t in texts]
+    whole = [h.tolist() for blocks in whole for _, h, _ in blocks]
+    monkeypatch.setattr(shingles, "BLOCK", 16)
+    for text, hashes in zip(texts, whole, strict=True):
+        ((_, found, bounds),) = shingles.word_hashes(pa.array([text]))
+        assert found.tolist() == hashes and bounds.tolist() == [0, len(text.split())]
+
+
 def test_packing_keeps_every_token_once(spark, tokenizer):
     rows = [*ODD, (6, "word " * 9000, "a"), *[(i, "some text " * (i % 97), "a") for i in range(10, 300)]]
     out = packing.pack_documents(_docs(spark, rows), tokenizer).toPandas()
