@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewpay.llm import (
+    collocations,
     language,
     mixing,
     near_duplicates,
     near_vectors,
     packing,
+    personal_data,
     piece_counts,
     repeated_lines,
     top_scores,
     toxicity,
     warc,
+    whitening,
 )
 from crewpay.llm.tables import table
 
@@ -89,3 +92,28 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the line runs that an earlier one has."""
     return repeated_lines.without_repeated_runs(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading components of every embedding, at unit variance. A
+    deviation that doesn't fit 64 bits is null."""
+    found = whitening.whitened_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data: counts by kind, a digest of what
+    plain patterns find, and all spans."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: s["kind"].isin(*personal_data.PLAIN))
+    return found.select(
+        "doc_id",
+        *[personal_data.count_of(kind).alias(f"n_{kind}") for kind in personal_data.PLAIN],
+        F.sha2(personal_data.as_text(plain), 256).alias("base_sha256"),
+        personal_data.as_text(F.col("spans")).alias("spans"),
+    )
