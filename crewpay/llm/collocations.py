@@ -9,7 +9,7 @@ order of their last words and merged with those of their ends.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,10 +26,9 @@ NO_LANGUAGE = "und"
 # Words of the longest phrase.
 LONGEST = 4
 # Bytes of text counted together.
-BLOCK = 8 << 20
-# A filter has so many bits for each phrase in it, and at most 16 MB in all.
+BLOCK = 1 << 20
+# Frequent phrases are marked by so many bits each, in arrays of 16 MB at most.
 BITS, MOST_BITS = 16, 1 << 27
-COUNTED = "lang string, phrase string, n long"
 # Parts of a language's phrases that are ranked apart before the best of all are.
 RANKED_APART = 100
 
@@ -41,9 +40,10 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def _blocks(texts: list[str]) -> Iterator[np.ndarray]:
+def _blocks(texts: pa.Array) -> Iterator[np.ndarray]:
     """The texts' bytes, cut only where a piece ends."""
-    data = np.frombuffer("\n".join(texts).encode("utf-8", "replace"), np.uint8)
+    together = pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string()))
+    data = np.frombuffer(pc.binary_join(together, "\n")[0].as_buffer(), np.uint8)
     at = 0
     while at < len(data):
         end = at + BLOCK
@@ -55,119 +55,132 @@ def _blocks(texts: list[str]) -> Iterator[np.ndarray]:
 
 
 @dataclass(frozen=True)
-class FrequentPhrases:
-    """A bit for the hash of each frequent phrase of one length. Others may seem
-    to be frequent as well, which costs time but changes no count."""
+class Words:
+    """A block's words in order: the distinct ones, the hash of each, which one
+    stands at each place, and the number of its piece."""
 
-    bits: np.ndarray
+    distinct: pa.Array
+    hashes: np.ndarray
+    code: np.ndarray
+    piece: np.ndarray
 
     @staticmethod
-    def of(counts: DataFrame) -> FrequentPhrases:
-        """A filter for ``counts(lang, phrase)``."""
-        size = 1 << 10
-        wanted = min(MOST_BITS, BITS * counts.count())
-        while size < wanted:
-            size *= 2
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = batch.to_pandas()
-                for lang, phrases in rows.groupby("lang").phrase:
-                    words = [[_hashed(w.encode()) for w in phrase.split(" ")] for phrase in phrases]
-                    at = _chained(np.array(words, np.uint64).T, lang) % np.uint64(size)
-                    bit = np.left_shift(np.uint64(1), at % np.uint64(64)).view(np.int64)
-                    yield pa.RecordBatch.from_pydict({"place": (at // np.uint64(64)).astype(np.int64), "bit": bit})
-
-        set_bits = counts.select("lang", "phrase").mapInArrow(run, "place long, bit long")
-        found = set_bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toPandas()
-        bits = np.zeros(size // 64, np.uint64)
-        bits[found.place.to_numpy(np.int64)] = found.bits.to_numpy(np.int64).view(np.uint64)
-        return FrequentPhrases(bits)
-
-    def holds(self, words: list[np.ndarray], lang: str) -> np.ndarray:
-        """Whether phrases seem frequent, by the hashes of their words."""
-        at = _chained(words, lang) % np.uint64(len(self.bits) * 64)
-        return (self.bits[at // np.uint64(64)] >> (at % np.uint64(64)) & np.uint64(1)).astype(bool)
-
-
-def _hashed(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
-def _chained(words: np.ndarray | list[np.ndarray], lang: str) -> np.ndarray:
-    """A hash of each phrase from the hashes of its first words, its second ones
-    and so on."""
-    out = np.full(len(words[0]), _hashed(lang.encode()), np.uint64)
-    for own in words:
-        out = mixed(out * np.uint64(3) + own, 12)
-    return out
-
-
-def _phrases(block: np.ndarray, lang: str, lengths: range, frequent: FrequentPhrases | None) -> Iterator[pa.Table]:
-    """``(phrase, n)`` of a block's phrases of the given lengths; all phrases
-    in them of the length that ``frequent`` is for must seem frequent."""
-    kind = _KIND[block]
-    edges = np.diff(np.concatenate([[0], (kind == _WORD).view(np.int8), [0]]).astype(np.int8))
-    first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    if not len(first):
-        return
-    # All words one after another, as Arrow stores a column of texts.
-    letters = pa.py_buffer(_LOWER[block[kind == _WORD]])
-    offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(last - first)]))
-    coded = pa.Array.from_buffers(pa.large_string(), len(first), [None, offsets, letters]).dictionary_encode()
-    words, code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    if frequent is None:
-        yield pa.table({"phrase": words, "n": np.bincount(code, minlength=len(words))})
-        return
-    piece = np.cumsum(kind == _END)[first]
-    hashes = np.array([_hashed(w) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)[code]
-    known = lengths[0] - 1
-    runs = [hashes[k : len(code) - known + 1 + k] for k in range(known)]
-    good = frequent.holds(runs, lang) if len(code) >= known else np.zeros(0, bool)
-    for length in lengths:
-        count = max(0, len(code) - length + 1)
-        fits = piece[:count] == piece[length - 1 :]
-        for k in range(length - known + 1):
-            fits &= good[k : k + count]
-        at = np.flatnonzero(fits)
+    def of(block: np.ndarray) -> Words:
+        kind = _KIND[block]
+        edges = np.diff((kind == _WORD).view(np.int8), prepend=0, append=0)
+        first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        # All words one after another, as Arrow stores a column of texts.
+        letters = pa.py_buffer(_LOWER[block[kind == _WORD]])
+        offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(last - first)]).astype(np.int64))
+        coded = pa.Array.from_buffers(pa.large_string(), len(first), [None, offsets, letters]).dictionary_encode()
+        hashes = [xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.cast(pa.large_binary()).to_pylist()]
+        piece = np.searchsorted(np.flatnonzero(kind == _END), first)
+        return Words(coded.dictionary, np.array(hashes, np.uint64), coded.indices.to_numpy().astype(np.int64), piece)
+
+    def within_pieces(self, length: int) -> np.ndarray:
+        """Whether a phrase of ``length`` words begins at each place."""
+        count = max(0, len(self.code) - length + 1)
+        return self.piece[:count] == self.piece[len(self.code) - count :]
+
+    def phrase_hashes(self, length: int, lang: str) -> np.ndarray:
+        """A hash of the ``length`` words from each place on."""
+        count = max(0, len(self.code) - length + 1)
+        out = np.full(count, xxhash.xxh3_64_intdigest(lang.encode()), np.uint64)
+        for k in range(length):
+            out = mixed(out * np.uint64(3) + self.hashes[self.code[k : k + count]], 12)
+        return out
+
+    def phrases(self, length: int, at: np.ndarray) -> pa.Table:
+        """``(phrase, n)`` of the phrases that begin at the places ``at``."""
         # A phrase's number is that of its beginning together with its last word.
-        number = code[at]
+        number = self.code[at]
         for k in range(1, length):
-            _, number = np.unique(number * len(words) + code[at + k], return_inverse=True)
+            _, number = np.unique(number * len(self.distinct) + self.code[at + k], return_inverse=True)
         _, example, n = np.unique(number, return_index=True, return_counts=True)
-        parts = [words.take(pa.array(code[at[example] + k])) for k in range(length)]
-        yield pa.table({"phrase": pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), "n": n})
+        parts = [self.distinct.take(pa.array(self.code[at[example] + k])) for k in range(length)]
+        joined = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
+        return pa.table({"phrase": joined, "n": n})
 
 
-def _counted(docs: DataFrame, lengths: range, frequent: FrequentPhrases | None) -> DataFrame:
-    """``(lang, phrase, n)`` over all texts of ``docs(lang, text)``."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _seen(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    at = hashes % np.uint64(len(bits) * 64)
+    return (bits[at // np.uint64(64)] >> (at % np.uint64(64)) & np.uint64(1)).astype(bool)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, texts in batch.to_pandas().groupby("lang").text:
-                for block in _blocks(texts.to_list()):
-                    for found in _phrases(block, lang, lengths, shared.value):
-                        found = found.add_column(0, "lang", pa.repeat(lang, len(found)))
-                        yield from found.cast(_ARROW).to_batches()
 
-    return docs.mapInArrow(run, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+def _counted(docs: DataFrame, found: Callable[[Words, str], Iterator[pa.Table]], key: str, kind: str) -> DataFrame:
+    """``(lang, key, n)``, summed over what ``found`` gives for all blocks."""
 
-
-_ARROW = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch.column("lang").unique().to_pylist():
+                for block in _blocks(batch.column("text").filter(pc.equal(batch.column("lang"), lang))):
+                    for counts in found(Words.of(block), lang):
+                        counts = counts.add_column(0, "lang", pa.repeat(lang, len(counts)))
+                        yield from counts.cast(pa.schema(types)).to_batches()
+
+    types = [("lang", pa.string()), (key, pa.string() if kind == "string" else pa.int64()), ("n", pa.int64())]
+    counts = docs.mapInArrow(run, f"lang string, {key} {kind}, n long")
+    return counts.groupBy("lang", key).agg(F.sum("n").alias("n"))
+
+
+def _bits(counts: DataFrame) -> np.ndarray:
+    """An array with the bit of each ``hash`` set."""
+    size, wanted = 1 << 10, min(MOST_BITS, BITS * counts.count())
+    while size < wanted:
+        size *= 2
+    slot = counts.select((F.col("hash").bitwiseAND(size - 1)).alias("slot"))
+    places = slot.groupBy(F.shiftright("slot", 6).alias("place")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")
+    )
+    found, bits = places.toPandas(), np.zeros(size // 64, np.uint64)
+    bits[found.place.to_numpy(np.int64)] = found.bits.to_numpy(np.int64).view(np.uint64)
+    return bits
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n)`` of all phrases of one to LONGEST words that occur
     ``least`` times or more in ``docs(lang, text)``, and ``(lang, total)`` with
-    how many words each language has."""
-    words = written(_counted(docs, range(1, 2), None), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    often = F.col("n") >= least
-    words = words.where(often)
-    pairs = written(_counted(docs, range(2, 3), FrequentPhrases.of(words)).where(often), "pairs")
-    longer = _counted(docs, range(3, LONGEST + 1), FrequentPhrases.of(pairs)).where(often)
-    return words.unionByName(pairs).unionByName(written(longer, "longer-phrases")), totals
+    how many words each language has.
+
+    Words, then pairs of frequent words, are first counted by their hashes. These
+    counts only say which phrases are worth counting by their words: phrases that
+    share a hash or a bit cost time, but change no result.
+    """
+    context = docs.sparkSession.sparkContext
+
+    def hashed(words: Words, lang: str, length: int, at: np.ndarray) -> pa.Table:
+        own, n = np.unique(words.phrase_hashes(length, lang)[at], return_counts=True)
+        return pa.table({"hash": own.view(np.int64), "n": n})
+
+    def each_word(words: Words, lang: str) -> Iterator[pa.Table]:
+        yield hashed(words, lang, 1, words.within_pieces(1))
+
+    single = written(_counted(docs, each_word, "hash", "long"), "words")
+    frequent_words = context.broadcast(_bits(single.where(F.col("n") >= least)))
+
+    def good_words(words: Words, lang: str) -> np.ndarray:
+        return _seen(frequent_words.value, words.phrase_hashes(1, lang))
+
+    def each_pair(words: Words, lang: str) -> Iterator[pa.Table]:
+        good = good_words(words, lang)
+        yield hashed(words, lang, 2, good[:-1] & good[1:] & words.within_pieces(2))
+
+    pairs = written(_counted(docs, each_pair, "hash", "long").where(F.col("n") >= least), "pairs")
+    frequent_pairs = context.broadcast(_bits(pairs))
+
+    def each_phrase(words: Words, lang: str) -> Iterator[pa.Table]:
+        good = good_words(words, lang)
+        yield words.phrases(1, np.flatnonzero(good))
+        fits = good[:-1] & good[1:] & _seen(frequent_pairs.value, words.phrase_hashes(2, lang))
+        for length in range(2, LONGEST + 1):
+            here = words.within_pieces(length)
+            for k in range(length - 1):
+                here &= fits[k : k + len(here)]
+            yield words.phrases(length, np.flatnonzero(here))
+
+    phrases = written(_counted(docs, each_phrase, "phrase", "string").where(F.col("n") >= least), "phrases")
+    return phrases, single.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def _strongest(scored: DataFrame, most: int) -> DataFrame:
