@@ -80,7 +80,7 @@ class LanguageFilters:
             hits += [_bits(shared, n).sum() for n in range(len(self.languages))]
             total += len(part)
         if not hits.any():
-            return UNKNOWN, 0.0, 0.0, total
+            return (self.languages or [UNKNOWN])[0], 0.0, 0.0, total
         hits = np.maximum(0, hits - total * self.seeming) / (1 - self.seeming)
         best = int(hits.argmax())
         score, known = hits[best] / max(hits.sum(), 1e-9), min(1, hits[best] / total)
@@ -107,7 +107,7 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
                     parts = [g for text in texts.iloc[at : at + 256] for g in grams(text)]
                     gram, count = np.unique(np.concatenate(parts or [np.empty(0, np.uint64)]), return_counts=True)
                     yield pa.RecordBatch.from_pydict(
-                        {"lang": [language] * len(gram), "gram": gram.astype(np.int64), "n": count}
+                        {"lang": pa.repeat(language, len(gram)), "gram": gram.astype(np.int64), "n": count}
                     )
 
     clean = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
@@ -126,8 +126,9 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
 def detect_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """The language of every whole text of ``docs(doc_id, text)``.
 
-    Returns ``doc_id``, ``lang_pred`` (``und`` for a null text, one without a
-    letter or one without an n-gram of any language), ``score`` (its share of
+    Returns ``doc_id``, ``lang_pred`` (``und`` for a null text or one without a
+    letter; the first language, with score 0, for one without an n-gram of any),
+    ``score`` (its share of
     all hits, 0 to 1), ``known`` (the share of the text's n-grams that the
     language uses) and ``n_grams`` (how many the text has, 0 without a letter),
     one row for each input row.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewpay.llm.tables import written
+from crewpay.llm.tables import new_name, written
 
 # Slots given before they are joined to the rest, and characters of text in a block.
 FRAME, BLOCK = 200, 1_000_000
@@ -106,29 +106,34 @@ def schedule(docs: DataFrame, weights: dict[str, float] | None = None, block: in
     ).select("s.source", "s.blocks", (F.row_number().over(own) - 1).alias("block"), "slot")
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK) -> DataFrame:
-    """``docs`` with ``_place``, their place in an order that mixes sources.
+def mixed(
+    docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK, place: str = "place"
+) -> DataFrame:
+    """``docs`` with ``place``, their place in an order that mixes sources; a
+    column of that name is replaced.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; a null source is one of
     its own. Each source's documents are dealt by a hash of their id into blocks
     of about ``block`` characters, and blocks follow each other as
-    :func:`schedule` has them. Documents of a block share a place. None is
-    dropped or repeated: a source that has run out leaves its slots to the rest.
+    :func:`schedule` has them. Documents of a block share a place, repeated rows
+    too. None is dropped or repeated: a source that has run out leaves its slots
+    to the rest.
     """
     plan = written(schedule(docs, weights, block), "schedule")
-    slots = plan.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("slot").alias("_place"))
-    sources = plan.where("block = 0").select(F.col("source").alias("_source"), F.col("blocks").alias("_blocks"))
+    source, number, blocks, own, slot = (new_name(docs, f"_{n}") for n in ("source", "block", "blocks", "own", "slot"))
+    slots = plan.select(F.col("source").alias(source), F.col("block").alias(number), F.col("slot").alias(slot))
+    sources = plan.where("block = 0").select(F.col("source").alias(source), F.col("blocks").alias(blocks))
     slots, sources = (F.broadcast(t) if t.count() <= SENT else t for t in (slots, sources))
     dealt = (
-        docs.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_own", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")))
-        .drop("_source", "_blocks")
+        docs.join(sources, F.col("source").eqNullSafe(F.col(source)))
+        .withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(blocks)))
+        .drop(source, blocks)
     )
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_block"))
-    return dealt.join(slots, same).select(*docs.columns, "_place")
+    same = F.col("source").eqNullSafe(F.col(source)) & (F.col(own) == F.col(number))
+    return dealt.join(slots, same).select(*[c for c in docs.columns if c != place], F.col(slot).alias(place))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK) -> DataFrame:
     """All of ``docs``, sorted into the order of :func:`mixed`."""
-    placed = mixed(docs, weights, block)
-    return placed.orderBy("_place", F.xxhash64("doc_id")).drop("_place")
+    place = new_name(docs, "place")
+    return mixed(docs, weights, block, place).orderBy(place, F.xxhash64("doc_id")).drop(place)

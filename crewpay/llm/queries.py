@@ -48,8 +48,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -86,7 +85,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in an order that mixes the sources evenly."""
     placed = mixing.mixed(table(spark, folder, "documents"))
-    return placed.select("doc_id", "source", F.col("_place").alias("place"))
+    return placed.select("doc_id", "source", "place")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,3 +59,11 @@ def part(key: str, n: Column) -> Column:
 def each(n: Column) -> Column:
     """One row for each of ``n`` blocks."""
     return F.explode(F.sequence(F.lit(0), n.cast("int") - 1))
+
+
+def new_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

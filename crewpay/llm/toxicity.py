@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewpay.llm.tables import bounded_sample
+from crewpay.llm.tables import bounded_sample, written
 
 # Documents of each label to learn from, about.
 LEARNED = 3_000
@@ -47,11 +47,11 @@ def windows(text: str | None) -> Iterator[str]:
 @dataclass(frozen=True)
 class ToxicityModel:
     """The fragments of both dictionaries, rarest first, and the weights that
-    turn a document's gains into a probability."""
+    turn a document's gains into a probability; without weights it is 0."""
 
     ordinary: list[str]
     toxic: list[str]
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = ()
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -73,8 +73,10 @@ class ToxicityModel:
         gained = [len(ordinary.compress(w)) - len(toxic.compress(w)) for w in map(_widened, windows(text))]
         return float(max(gained)), float(np.mean(gained))
 
-    def score(self, most: float, mean: float) -> float:
-        a, b, c = self.weights
+    def score(self, text: str | None) -> float:
+        if not self.weights:
+            return 0.0
+        (a, b, c), (most, mean) = self.weights, self.gains(text)
         return float(1 / (1 + np.exp(-np.clip(a + b * most + c * mean, -30, 30))))
 
 
@@ -98,20 +100,24 @@ def _fragments(text: str) -> set[str]:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True):
-            found = sorted(_fragments(text.as_py()))
-            yield pa.RecordBatch.from_pydict({"fragment": found, "toxic": [toxic.as_py()] * len(found)})
+            found = pa.array(sorted(_fragments(text.as_py())), pa.string())
+            yield pa.RecordBatch.from_pydict({"fragment": found, "toxic": pa.repeat(pa.scalar(toxic.as_py(), pa.int64()), len(found))})
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Dictionaries and weights from ``labelled(doc_id, text, toxic)``, about
-    LEARNED documents of each label, or all if it has fewer. Without documents
-    of both labels every score is 0.5.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Dictionaries and weights from ``docs(doc_id, text)`` with ``labels(doc_id,
+    toxic)``: about LEARNED documents of each label, or all if it has fewer.
+    Labels other than 0 and 1 don't count. Without documents of both labels there
+    is nothing to tell apart, and every score is 0.
 
     Toxic marks are word beginnings found in at least three toxic documents,
     20 times as often there as elsewhere, and far beyond chance.
     """
-    clean = labelled.select("doc_id", "text", "toxic").where("text is not null and toxic in (0, 1)")
-    sample = bounded_sample(clean, "doc_id", "toxic", LEARNED).select("text", F.col("toxic").cast("int"))
+    clean = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    # Chosen by their labels alone, so that only the sample's texts are fetched.
+    chosen = F.broadcast(bounded_sample(clean, "doc_id", "toxic", LEARNED))
+    texts = docs.select("doc_id", "text").where("text is not null")
+    sample = written(texts.join(chosen, "doc_id").select("text", "toxic"), "labelled-texts")
     sizes = {row[0]: row[1] for row in sample.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
@@ -153,11 +159,11 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher for toxic) and ``predicted`` (1 from
     0.5 on) for every whole text of ``docs(doc_id, text)``; a null text counts
-    as an empty one."""
+    as an empty one. One row for each input row, repeated ones too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(*model.gains(text.as_py())) for text in batch.column("text")]
+            scores = [model.score(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

@@ -274,7 +274,7 @@ def test_short_texts_have_a_language_and_stay(spark):
     rows = [*made, (50, "De.", None), (51, "A", None), (52, "Qj", None), (53, "漢字" * 30, None), (54, "12.", None), (55, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language.detect_languages(docs, language.learn_languages(docs)).collect()}
-    assert [found[i].lang_pred for i in range(50, 56)] == ["yy", "yy", "und", "und", "und", "und"]
+    assert [found[i].lang_pred for i in range(50, 56)] == ["yy", "yy", "xx", "xx", "und", "und"]
     kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert kept == {*range(40), 50, 51, 52}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
@@ -288,10 +288,10 @@ def test_toxicity_of_held_out_texts(spark):
         for i in range(400)
     ]
     docs = spark.createDataFrame(made, "doc_id long, text string, toxic int")
-    model = toxicity.learn_toxicity(docs.where("doc_id < 200"))
+    model = toxicity.learn_toxicity(docs, docs.where("doc_id < 200"))
     found = toxicity.score_toxicity(docs, model).collect()
     assert np.mean([r.predicted == made[r.doc_id][2] for r in found]) > 0.95
-    assert len(toxicity.score_toxicity(_docs(spark, ODD), toxicity.learn_toxicity(docs.limit(0))).collect()) == len(ODD)
+    assert len(toxicity.score_toxicity(_docs(spark, ODD), toxicity.learn_toxicity(docs, docs.limit(0))).collect()) == len(ODD)
 
 
 def test_empty_tables(spark, tokenizer):
