@@ -28,11 +28,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     languages that the labelled documents are in. Without labelled documents,
     and for texts too short to judge, no language counts as foreign."""
     filters = language.learn_languages(docs)
-    found = language.detect_languages(docs, filters)
+    # Two rows may have the same id: each is judged by its own text.
+    row = F.xxhash64("doc_id", "text")
+    found = language.detect_languages(docs.select(row.alias("doc_id"), "text"), filters)
     rejected = F.col("n_grams") == 0
     if filters.languages:
         rejected |= (F.col("n_grams") >= ENOUGH) & (F.col("known") < LEAST_KNOWN)
-    return _without(docs, found.where(rejected), "foreign")
+    foreign = written(found.where(rejected).select(F.col("doc_id").alias("foreign_row")).distinct(), "foreign")
+    return docs.join(foreign, row == F.col("foreign_row"), "left_anti").select(docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
