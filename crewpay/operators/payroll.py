@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewpay.config import RULES, WEEK_PERIOD, Rules, Span
+from crewpay.config import OPEN_DATE, RULES, WEEK_PERIOD, Rules, Span
 from crewpay.functions.columns import MONEY_TYPE, is_live, pad_short_store, period_code, q2
 
 DEPOSIT_COLUMNS = [
@@ -82,6 +82,25 @@ def latest_run_deposits(deposits: DataFrame) -> DataFrame:
     return deposits.join(F.broadcast(latest), ["period_id", "run_id"], "left_semi")
 
 
+def run_texts(runs: DataFrame) -> DataFrame:
+    """``(period_id, email, code_texts)`` of each period's latest run: the live
+    address of its user, and the live versions of the codes it used. One row per
+    period."""
+    last = runs.groupBy("period_id").agg(F.max_by(F.struct("user_emails", "codes"), "run_id").alias("run"))
+    live = F.filter("run.user_emails", lambda v: (v["removed_date"] == F.lit(OPEN_DATE)) & v["email"].isNotNull())
+    return last.select(
+        "period_id",
+        F.array_min(F.transform(live, lambda v: v["email"])).alias("email"),
+        F.filter("run.codes", lambda v: v["removed_date"] == F.lit(OPEN_DATE)).alias("code_texts"),
+    )
+
+
+def code_text(code: Column, code_texts: Column) -> Column:
+    """A code's description among ``code_texts``, or the code itself."""
+    own = F.filter(code_texts, lambda v: (v["code"] == code) & v["description"].isNotNull())
+    return F.coalesce(F.array_min(F.transform(own, lambda v: v["description"])), code)
+
+
 def live_periods(periods: DataFrame) -> DataFrame:
     """Live periods with their start date and zero-padded period code."""
     return periods.filter(is_live()).select(

@@ -14,12 +14,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewpay.config import DEFAULT_SPAN, RULES, WEEK_PERIOD, Rules, Span
+from crewpay.config import DEFAULT_SPAN, OPEN_DATE, RULES, WEEK_PERIOD, Rules, Span
 from crewpay.operators import payroll as pr
 from crewpay.plans.calendar import OPEN, SPAN_END, SPAN_START
 from crewpay.session import work_dir
 from crewpay.sources import Tables
-from crewpay.sources.store import overwrite_partitions, read_if_exists, write_table
+from crewpay.sources.store import kept_aside, overwrite_partitions, read_if_exists, write_table
 
 # Clock of the export runs, used in file names and history stamps.
 EXPORT_CLOCK = dt.datetime(2024, 4, 1, 6, 30, 0)
@@ -28,6 +28,12 @@ LOAD_PERIOD_DATE = dt.date(2024, 3, 15)
 # Origin and user written on cancellation rows.
 CANCEL_ORIGIN = "CANCELACION"
 CANCEL_USER = "SYSTEM"
+# The kinds of exports in the order in which a week's are made, and those that
+# are recorded in the ledger.
+KINDS = ("load", "no_plan", "cancellation")
+RECORDED_KINDS = ("load", "cancellation")
+# Clock of the weekly cycle of all three.
+CYCLE_CLOCK = dt.datetime(2024, 4, 1, 6, 0, 0)
 
 
 def _eligible(t: Tables, rules: Rules = RULES) -> DataFrame:
@@ -91,10 +97,11 @@ def last_deposits_in_week(spark: SparkSession, base: str, span: Span = DEFAULT_S
 # --- exports ---------------------------------------------------------------------
 
 
-def export_name(prefix: str, now: dt.datetime, period_start: Column, export_id: Column) -> Column:
+def export_name(prefix: Column, now: dt.datetime, period_start: Column, export_id: Column) -> Column:
     """``<prefix>_<yyyyMMdd_HHmmss>_<d-6>_<d>_<export id>.txt``."""
     return F.concat(
-        F.lit(f"{prefix}_{now.strftime('%Y%m%d_%H%M%S')}_"),
+        prefix,
+        F.lit(f"_{now.strftime('%Y%m%d_%H%M%S')}_"),
         F.date_format(F.date_sub(period_start, 6), "yyyyMMdd"),
         F.lit("_"),
         F.date_format(period_start, "yyyyMMdd"),
@@ -104,34 +111,45 @@ def export_name(prefix: str, now: dt.datetime, period_start: Column, export_id:
     )
 
 
+def export_requests(lines: DataFrame, kind: str) -> DataFrame:
+    """One export of a kind for each period of ``lines(period_id, sent_on)``."""
+    return lines.select("period_id", "sent_on").distinct().withColumn("kind", F.lit(kind))
+
+
 def allocate_exports(
-    spark: SparkSession, ledger: DataFrame | None, extracts: DataFrame, prefix: str, now: dt.datetime
+    ledger: DataFrame | None, requests: DataFrame, now: dt.datetime, rules: Rules = RULES
 ) -> DataFrame:
-    """Export ids and file names for ``extracts`` (period_id, sent_on):
-    dense ids after the ledger's largest, in date order. There is one row
-    per period, so the ordered window runs on a small table."""
-    w = Window.orderBy("sent_on", "period_id")
+    """Export ids and file names for ``requests(period_id, sent_on, kind)``.
+
+    Exports are made in date order, and for one date in the order of KINDS. Each
+    takes the largest recorded id plus one; those of a kind that isn't recorded
+    leave the id to the next. There are a few rows per period, so the ordered window
+    runs on a small table."""
+    prefixes = dict(zip(KINDS, (rules.load_prefix, rules.no_plan_prefix, rules.cancel_prefix), strict=True))
+    place, prefix = F.lit(None).cast("int"), F.lit(None).cast("string")
+    for n, kind in enumerate(KINDS):
+        place = F.when(F.col("kind") == kind, n).otherwise(place)
+        prefix = F.when(F.col("kind") == kind, prefixes[kind]).otherwise(prefix)
+    recorded = F.col("kind").isin(*RECORDED_KINDS)
+    earlier = Window.orderBy("sent_on", "period_id", place).rowsBetween(Window.unboundedPreceding, -1)
+    export_id = pr.next_export_id(ledger) + F.coalesce(F.sum(recorded.cast("bigint")).over(earlier), F.lit(0))
     return (
-        extracts.select("period_id", "sent_on")
-        .distinct()
-        .select(
-            "period_id",
-            "sent_on",
-            (pr.next_export_id(ledger) + F.row_number().over(w) - 1).alias("export_id"),
-        )
+        requests.select("period_id", "sent_on", "kind", recorded.alias("is_recorded"), export_id.alias("export_id"))
         .withColumn("file_name", export_name(prefix, now, F.col("sent_on"), F.col("export_id")))
     )
 
 
 def append_ledger(exports: DataFrame, ledger_path: str) -> None:
-    write_table(exports.select("export_id", "file_name"), ledger_path, mode="append")
+    """Record the exports of the recorded kinds."""
+    write_table(exports.filter("is_recorded").select("export_id", "file_name"), ledger_path, mode="append")
 
 
-def export_lines(lines: DataFrame, exports: DataFrame, email: str | None = None) -> DataFrame:
+def export_lines(lines: DataFrame, exports: DataFrame, runs: DataFrame) -> DataFrame:
     """Lines in the 16-column extract layout, one export per period, with
-    the period's row count, e-mail and file name on every row."""
+    the period's row count, file name and the e-mail of the run's user on every
+    row, and each code's description as the run used it."""
     counts = lines.groupBy("period_id").agg(F.count(F.lit(1)).cast("int").alias("row_count"))
-    ctx = exports.join(counts, "period_id")
+    ctx = exports.join(counts, "period_id").join(pr.run_texts(runs), "period_id", "left")
     # One context row per period: bounded by the calendar, so broadcast.
     j = lines.join(F.broadcast(ctx.drop("sent_on")), "period_id")
     return j.select(
@@ -144,19 +162,20 @@ def export_lines(lines: DataFrame, exports: DataFrame, email: str | None = None)
         F.lit("0").alias("param_num3"),
         F.date_format("sent_on", "yyyy-MM-dd").alias("sent_on"),
         F.lit("").alias("param_date2"),
-        F.col("code").alias("description"),
+        pr.code_text(F.col("code"), F.col("code_texts")).alias("description"),
         "batch_label",
         F.lit("").alias("param_str3"),
         F.lit("").alias("param_str4"),
         "row_count",
-        F.lit(email).cast("string").alias("email"),
+        "email",
         "file_name",
     )
 
 
-def history_lines(lines: DataFrame, exports: DataFrame, moved_at: dt.datetime) -> DataFrame:
+def history_lines(lines: DataFrame, exports: DataFrame, runs: DataFrame, moved_at: dt.datetime) -> DataFrame:
     """Lines as appended to the payroll history, state '1'."""
-    j = lines.join(F.broadcast(exports.select("period_id", "export_id")), "period_id")
+    ctx = exports.select("period_id", "export_id").join(pr.run_texts(runs), "period_id", "left")
+    j = lines.join(F.broadcast(ctx), "period_id")
     return j.select(
         F.col("export_id").cast("string").alias("export_id"),
         F.date_format("sent_on", "yyyyMMdd").alias("period"),
@@ -170,7 +189,7 @@ def history_lines(lines: DataFrame, exports: DataFrame, moved_at: dt.datetime) -
         F.lit("0").alias("param_num3"),
         F.date_format("sent_on", "yyyy-MM-dd").alias("sent_on"),
         F.lit("").alias("param_date2"),
-        F.col("code").alias("description"),
+        pr.code_text(F.col("code"), F.col("code_texts")).alias("description"),
         "batch_label",
         F.lit("").alias("param_str3"),
         F.lit("").alias("param_str4"),
@@ -179,6 +198,23 @@ def history_lines(lines: DataFrame, exports: DataFrame, moved_at: dt.datetime) -
     )
 
 
+def cancellation_table(lines: DataFrame, exports: DataFrame, runs: DataFrame) -> DataFrame:
+    """Lines to cancel as payroll reads them, each period's with its export."""
+    ctx = exports.drop("sent_on").join(pr.run_texts(runs), "period_id", "left")
+    return lines.join(F.broadcast(ctx), "period_id").select(
+        "export_id",
+        "file_name",
+        "row_count",
+        F.lit(CANCEL_ORIGIN).alias("origin"),
+        F.lit(CANCEL_USER).alias("user_id"),
+        "employee_id",
+        "code",
+        "sent_on",
+        pr.code_text(F.col("code"), F.col("code_texts")).alias("description"),
+        "period_id",
+    )
+
+
 def write_history(rows: DataFrame, path: str) -> None:
     """Add history rows partitioned by export id. A rerun of an export that
     did not reach the ledger takes the same id and replaces its own
@@ -187,8 +223,18 @@ def write_history(rows: DataFrame, path: str) -> None:
 
 
 def write_extract(df: DataFrame, path: str, sep: str = "|") -> None:
-    """The extract as headerless delimited text, empty strings kept empty."""
-    df.write.mode("overwrite").option("sep", sep).option("header", "false").option("emptyValue", "").csv(path)
+    """The extracts as headerless delimited text, empty strings kept empty, each
+    in a folder with its file name. An extract of the same name is replaced."""
+    (
+        df.withColumn("extract", F.col("file_name"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("extract")
+        .option("sep", sep)
+        .option("header", "false")
+        .option("emptyValue", "")
+        .csv(path)
+    )
 
 
 def load_lines(t: Tables, rules: Rules = RULES) -> DataFrame:
@@ -196,22 +242,23 @@ def load_lines(t: Tables, rules: Rules = RULES) -> DataFrame:
     return pr.payroll_lines(pr.eligible_by_flag(_eligible(t, rules)), rules=rules)
 
 
-def payroll_export_file(spark: SparkSession, base: str) -> DataFrame:
+def payroll_export_file(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Every period's load lines formatted as the text extract and appended
-    to the payroll history; returns the formatted rows."""
+    to the payroll history under ``state`` (a new folder by default); returns the
+    formatted rows."""
     t = Tables(spark, base)
-    root = work_dir(spark, "payroll_export")
-    lines = load_lines(t)
-    exports = allocate_exports(spark, None, lines, RULES.load_prefix, EXPORT_CLOCK)
-    formatted = export_lines(lines, exports)
-    write_history(history_lines(lines, exports, EXPORT_CLOCK), f"{root}/history")
-    return formatted
+    root = state or work_dir(spark, "payroll_export")
+    lines = kept_aside(load_lines(t), "load_lines")
+    ledger = read_if_exists(spark, f"{root}/ledger")
+    exports = allocate_exports(ledger, export_requests(lines, "load"), EXPORT_CLOCK)
+    write_history(history_lines(lines, exports, t.runs, EXPORT_CLOCK), f"{root}/history")
+    return export_lines(lines, exports, t.runs)
 
 
 def week_in_force(periods: DataFrame, on: dt.date) -> DataFrame:
     return periods.filter(
         (F.col("period_type") == WEEK_PERIOD)
-        & (F.col("removed_date") == F.lit(dt.date(2200, 1, 1)))
+        & (F.col("removed_date") == F.lit(OPEN_DATE))
         & (F.col("start_date") <= F.lit(on))
         & (F.lit(on) < F.col("end_date"))
     ).select("period_id")
@@ -220,78 +267,132 @@ def week_in_force(periods: DataFrame, on: dt.date) -> DataFrame:
 def run_load_extract(spark: SparkSession, t: Tables, on: dt.date, root: str, now: dt.datetime) -> DataFrame:
     """The load extract of the week in force on ``on``: lines, text file,
     history, and the export registered last in the ledger."""
-    lines = load_lines(t).join(week_in_force(t.periods, on), "period_id", "left_semi")
+    lines = kept_aside(load_lines(t).join(week_in_force(t.periods, on), "period_id", "left_semi"), "load_lines")
     ledger_path = f"{root}/ledger"
-    exports = allocate_exports(spark, read_if_exists(spark, ledger_path), lines, RULES.load_prefix, now)
-    exports = exports.checkpoint(eager=True)
-    formatted = export_lines(lines, exports)
+    exports = kept_aside(
+        allocate_exports(read_if_exists(spark, ledger_path), export_requests(lines, "load"), now), "exports"
+    )
+    formatted = export_lines(lines, exports, t.runs)
     write_extract(formatted, f"{root}/extract")
-    write_history(history_lines(lines, exports, now), f"{root}/history")
+    write_history(history_lines(lines, exports, t.runs, now), f"{root}/history")
     append_ledger(exports, ledger_path)
     return formatted
 
 
-def payroll_load_extract(spark: SparkSession, base: str) -> DataFrame:
-    """The load extract for one week, written with history and ledger."""
-    root = work_dir(spark, "payroll_load")
+def payroll_load_extract(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """The load extract for one week, written with history and ledger under
+    ``state`` (a new folder by default)."""
+    root = state or work_dir(spark, "payroll_load")
     return run_load_extract(spark, Tables(spark, base), LOAD_PERIOD_DATE, root, EXPORT_CLOCK)
 
 
-def export_registration(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
-    """Register one export per live week of the span in a new ledger and
-    return the ledger: dense ids, file names built from each week's start."""
-    periods = Tables(spark, base).periods
-    weeks = periods.filter(
+def live_weeks(periods: DataFrame, span: Span) -> DataFrame:
+    """``(period_id, sent_on)`` of the live weeks that start in the span."""
+    return periods.filter(
         (F.col("period_type") == WEEK_PERIOD)
-        & (F.col("removed_date") == F.lit(dt.date(2200, 1, 1)))
+        & (F.col("removed_date") == F.lit(OPEN_DATE))
         & F.col("start_date").between(F.lit(span.start), F.lit(span.end))
     ).select("period_id", F.col("start_date").alias("sent_on"))
-    ledger_path = f"{work_dir(spark, 'export_ledger')}/ledger"
-    exports = allocate_exports(spark, read_if_exists(spark, ledger_path), weeks, RULES.load_prefix, EXPORT_CLOCK)
+
+
+def export_registration(
+    spark: SparkSession, base: str, span: Span = DEFAULT_SPAN, state: str | None = None
+) -> DataFrame:
+    """Register one export per live week of the span in the ledger under ``state``
+    (a new folder by default) and return the ledger: dense ids, file names built from each week's start."""
+    weeks = live_weeks(Tables(spark, base).periods, span)
+    ledger_path = f"{state or work_dir(spark, 'export_ledger')}/ledger"
+    exports = allocate_exports(read_if_exists(spark, ledger_path), export_requests(weeks, "load"), EXPORT_CLOCK)
     append_ledger(exports, ledger_path)
     return spark.read.parquet(ledger_path)
 
 
-def payroll_cancellation_extract(spark: SparkSession, base: str) -> DataFrame:
+def payroll_cancellation_extract(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Per week, the lines to cancel with the week's row count; each week's
-    extract takes the next export id, the cancellation table is
-    overwritten and the payroll history is left alone."""
+    extract takes the next export id of the ledger under ``state`` (a new folder by
+    default), the cancellation table is overwritten and the payroll history is
+    left alone."""
     t = Tables(spark, base)
-    root = work_dir(spark, "payroll_cancel")
-    lines = pr.cancellation_lines(t.deposits, t.positions, t.periods)
+    root = state or work_dir(spark, "payroll_cancel")
+    lines = kept_aside(pr.cancellation_lines(t.deposits, t.positions, t.periods), "cancellation_lines")
     ledger_path = f"{root}/ledger"
-    exports = allocate_exports(spark, read_if_exists(spark, ledger_path), lines, RULES.cancel_prefix, EXPORT_CLOCK)
-    exports = exports.checkpoint(eager=True)
-    table = lines.join(F.broadcast(exports.drop("sent_on")), "period_id").select(
-        "export_id",
-        "file_name",
-        "row_count",
-        F.lit(CANCEL_ORIGIN).alias("origin"),
-        F.lit(CANCEL_USER).alias("user_id"),
-        "employee_id",
-        "code",
-        "sent_on",
-        F.col("code").alias("description"),
-        "period_id",
+    exports = kept_aside(
+        allocate_exports(read_if_exists(spark, ledger_path), export_requests(lines, "cancellation"), EXPORT_CLOCK),
+        "exports",
     )
-    write_table(table, f"{root}/cancellations", mode="overwrite")
+    write_table(cancellation_table(lines, exports, t.runs), f"{root}/cancellations", mode="overwrite")
     append_ledger(exports, ledger_path)
     return lines.select("period_id", "employee_id", "code", "sent_on", "row_count")
 
 
-def no_plan_extract(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
+def dated_no_plan_lines(t: Tables, span: Span) -> DataFrame:
+    """No-plan lines with the period and date of their week. Their layout has no
+    batch label."""
+    lines = pr.no_plan_lines(t.deposits, t.positions, t.periods, span)
+    weeks = live_weeks(t.periods, span).withColumnRenamed("period_id", "week_period_id")
+    dated = lines.join(F.broadcast(weeks), "week_period_id").withColumn("batch_label", F.lit(""))
+    return dated.withColumnRenamed("week_period_id", "period_id")
+
+
+def no_plan_extract(
+    spark: SparkSession, base: str, span: Span = DEFAULT_SPAN, state: str | None = None
+) -> DataFrame:
     """Unsummed lines for employees without a plan, per week. The extract
     is written with row count and file name; the export id is taken from
-    the ledger but not recorded there."""
+    the ledger under ``state`` (a new folder by default) but not recorded there."""
     t = Tables(spark, base)
-    root = work_dir(spark, "no_plan")
-    lines = pr.no_plan_lines(t.deposits, t.positions, t.periods, span)
-    weeks = t.periods.select(F.col("period_id").alias("week_period_id"), F.col("start_date").alias("sent_on"))
-    dated = lines.join(F.broadcast(weeks), "week_period_id").withColumnRenamed("week_period_id", "period_id")
-    exports = allocate_exports(spark, read_if_exists(spark, f"{root}/ledger"), dated, RULES.no_plan_prefix, EXPORT_CLOCK)
-    # The no-plan layout has no batch label.
-    write_extract(export_lines(dated.withColumn("batch_label", F.lit("")), exports), f"{root}/extract")
-    return lines
+    root = state or work_dir(spark, "no_plan")
+    lines = kept_aside(dated_no_plan_lines(t, span), "no_plan_lines")
+    exports = allocate_exports(read_if_exists(spark, f"{root}/ledger"), export_requests(lines, "no_plan"), EXPORT_CLOCK)
+    write_extract(export_lines(lines, exports, t.runs), f"{root}/no_plan_extract")
+    return lines.select(
+        F.col("period_id").alias("week_period_id"), "employee_id", "code", "amount", "param_num2", "station_id"
+    )
+
+
+def weekly_export_cycle(
+    spark: SparkSession,
+    base: str,
+    span: Span = DEFAULT_SPAN,
+    state: str | None = None,
+    now: dt.datetime = CYCLE_CLOCK,
+) -> DataFrame:
+    """All three extracts of every week with deposits, on one export ledger.
+
+    Writes, under ``state`` (a new folder by default), the load and no-plan
+    extracts, the table of cancellations, the payroll history of the load lines and,
+    last, the ledger: a run that stops before that is repeated with the same ids.
+    Another run on the same folder continues the ids. Returns one row for each week
+    and kind. Every step covers all weeks, so the number of jobs doesn't grow with
+    them."""
+    t = Tables(spark, base)
+    root = state or work_dir(spark, "exports")
+    ledger_path = f"{root}/ledger"
+    weeks = live_weeks(t.periods, span).join(t.deposits, "period_id", "left_semi").distinct()
+    lines = {
+        "load": load_lines(t),
+        "no_plan": dated_no_plan_lines(t, span),
+        "cancellation": pr.cancellation_lines(t.deposits, t.positions, t.periods),
+    }
+    lines = {kind: kept_aside(df.join(F.broadcast(weeks), ["period_id", "sent_on"], "left_semi"), kind) for kind, df in lines.items()}
+    requests = weeks.withColumn("kind", F.explode(F.array(*map(F.lit, KINDS))))
+    exports = kept_aside(allocate_exports(read_if_exists(spark, ledger_path), requests, now), "exports")
+    own = {kind: exports.filter(F.col("kind") == kind) for kind in KINDS}
+    write_extract(export_lines(lines["load"], own["load"], t.runs), f"{root}/extract")
+    write_extract(export_lines(lines["no_plan"], own["no_plan"], t.runs), f"{root}/no_plan_extract")
+    write_table(cancellation_table(lines["cancellation"], own["cancellation"], t.runs), f"{root}/cancellations")
+    write_history(history_lines(lines["load"], own["load"], t.runs, now), f"{root}/history")
+    append_ledger(exports, ledger_path)
+    counts = [df.groupBy("period_id").count().withColumn("kind", F.lit(kind)) for kind, df in lines.items()]
+    counted = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    return exports.join(F.broadcast(counted), ["period_id", "kind"], "left").select(
+        "period_id",
+        "kind",
+        "export_id",
+        "is_recorded",
+        F.coalesce("count", F.lit(0)).cast("int").alias("row_count"),
+        "file_name",
+    )
 
 
 # --- reference SQL -------------------------------------------------------------
@@ -444,13 +545,19 @@ def _extract_sql(where_period: str) -> str:
 WITH l AS (SELECT * FROM ({_lines_sql('eligibility >= 1')}) x WHERE {where_period}),
 ex AS (SELECT period_id, sent_on, row_number() OVER (ORDER BY sent_on, period_id) AS export_id
        FROM (SELECT DISTINCT period_id, sent_on FROM l) p),
-cnt AS (SELECT period_id, CAST(count(*) AS INTEGER) AS row_count FROM l GROUP BY period_id)
+cnt AS (SELECT period_id, CAST(count(*) AS INTEGER) AS row_count FROM l GROUP BY period_id),
+run AS (SELECT period_id, arg_max(user_emails, run_id) AS emails, arg_max(codes, run_id) AS codes FROM runs GROUP BY period_id),
+emails AS (SELECT period_id, min(v.email) AS email FROM (SELECT period_id, unnest(emails) AS v FROM run) e
+           WHERE v.removed_date = {OPEN} GROUP BY period_id),
+texts AS (SELECT period_id, v.code AS code, min(v.description) AS description
+          FROM (SELECT period_id, unnest(codes) AS v FROM run) c WHERE v.removed_date = {OPEN} GROUP BY ALL)
 SELECT CAST(ex.export_id AS VARCHAR) AS export_id, l.employee_id, l.code, '0' AS fixed,
   CAST(l.amount AS VARCHAR) AS amount, CAST(l.param_num2 AS VARCHAR) AS param_num2, '0' AS param_num3,
-  strftime(l.sent_on, '%Y-%m-%d') AS sent_on, '' AS param_date2, l.code AS description, l.batch_label,
-  '' AS param_str3, '' AS param_str4, cnt.row_count, CAST(NULL AS VARCHAR) AS email,
+  strftime(l.sent_on, '%Y-%m-%d') AS sent_on, '' AS param_date2, coalesce(texts.description, l.code) AS description, l.batch_label,
+  '' AS param_str3, '' AS param_str4, cnt.row_count, emails.email,
   {_file_name_sql('CARGAINC', 'ex.sent_on', 'ex.export_id')} AS file_name
-FROM l JOIN ex USING (period_id) JOIN cnt USING (period_id)
+FROM l JOIN ex USING (period_id) JOIN cnt USING (period_id) LEFT JOIN emails USING (period_id)
+LEFT JOIN texts ON texts.period_id = l.period_id AND texts.code = l.code
 """
 
 
@@ -459,3 +566,24 @@ PAYROLL_LOAD_EXTRACT_SQL = _extract_sql(
     f"period_id IN (SELECT period_id FROM periods WHERE period_type = 'week' AND removed_date = {OPEN} "
     "AND start_date <= DATE '2024-03-15' AND DATE '2024-03-15' < end_date)"
 )
+
+WEEKLY_EXPORT_CYCLE_SQL = f"""
+WITH weeks AS (
+  SELECT DISTINCT period_id, start_date AS sent_on FROM periods
+  WHERE period_type = 'week' AND removed_date = {OPEN} AND start_date BETWEEN {SPAN_START} AND {SPAN_END}
+    AND period_id IN (SELECT period_id FROM deposits)),
+kinds(kind, place, prefix, is_recorded) AS (
+  VALUES ('load', 1, 'CARGAINC', true), ('no_plan', 2, 'DATASPLAN', false), ('cancellation', 3, 'CANCELAINC', true)),
+counts AS (
+  SELECT period_id, 'load' AS kind, count(*) AS n FROM ({_lines_sql('eligibility >= 1')}) GROUP BY ALL
+  UNION ALL SELECT week_period_id, 'no_plan', count(*) FROM ({NO_PLAN_EXTRACT_SQL}) GROUP BY ALL
+  UNION ALL SELECT period_id, 'cancellation', count(*) FROM ({PAYROLL_CANCELLATION_EXTRACT_SQL}) GROUP BY ALL),
+exports AS (
+  SELECT *, 1 + coalesce(sum(CAST(is_recorded AS INTEGER)) OVER (
+    ORDER BY sent_on, period_id, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS export_id
+  FROM weeks CROSS JOIN kinds)
+SELECT period_id, kind, CAST(export_id AS BIGINT) AS export_id, is_recorded, CAST(coalesce(n, 0) AS INTEGER) AS row_count,
+  prefix || '_20240401_060000_' || strftime(sent_on - INTERVAL 6 DAY, '%Y%m%d') || '_' || strftime(sent_on, '%Y%m%d')
+    || '_' || CAST(CAST(export_id AS BIGINT) AS VARCHAR) || '.txt' AS file_name
+FROM exports LEFT JOIN counts USING (period_id, kind)
+"""

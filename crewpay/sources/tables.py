@@ -85,6 +85,22 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", _L), ("op", _S), ("changed_at", _TS),
         ("before", _CONTROL_ROW), ("after", _CONTROL_ROW),
     ),
+    "sales_orders": _schema(
+        ("sales_order_id", _L), ("product_id", _S), ("unit_id", _L), ("removed_date", _D),
+    ),
+    "runs": _schema(
+        ("run_id", _L), ("period_id", _L), ("user_id", _S), ("started_at", _TS),
+        ("user_emails", T.ArrayType(_schema(("email", _S), ("removed_date", _D)))),
+        ("codes", T.ArrayType(_schema(("code", _S), ("description", _S), ("removed_date", _D)))),
+    ),
+    "employee_feed": _schema(
+        ("seq", _L), ("employee_id", _S), ("store_id", _I), ("role_id", _S),
+        ("role_description", _S), ("payee_id", _S),
+    ),
+    "roster_statuses": _schema(
+        ("change_id", _L), ("store_id", _I), ("station_id", _I), ("work_date", _D),
+        ("employee_id", _S), ("status", _S), ("gets_undistributed", T.BooleanType()),
+    ),
 }
 
 CONTROL_ROW = _CONTROL_ROW
