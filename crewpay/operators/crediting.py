@@ -318,6 +318,14 @@ def enrich_in_place(
 # --- undistributed roster (disabled rules) ---------------------------------
 
 
+def undistributed_roster(roster_statuses: DataFrame) -> DataFrame:
+    """``(store_id, station_id, work_date, employee_id)`` of everybody whom a
+    recorded change names to receive a station's undistributed sales, whatever later
+    changes say."""
+    named = roster_statuses.filter(F.col("gets_undistributed"))
+    return named.select("store_id", "station_id", "work_date", "employee_id").distinct()
+
+
 def assign_undistributed(
     txns: DataFrame,
     product_factors: DataFrame,
@@ -325,19 +333,21 @@ def assign_undistributed(
     span: Span,
     rules: Rules = RULES,
 ) -> DataFrame:
-    """Station and price-section sales credited to the undistributed roster
-    (store, station, work_date, employee), with no attendance or unit test."""
-    day = txns.filter(in_span("txn_date", span) & (F.col("event_type") == rules.sale_type))
+    """Sales, production and transfers credited to the undistributed roster of the
+    product's stations, and price-section sales to that of the price-section
+    stations, with no attendance or unit test."""
+    day = txns.filter(in_span("txn_date", span) & F.col("product_id").isNotNull())
     crew = undistributed_roster.select("store_id", "station_id", "work_date", "employee_id").distinct()
+    kinds = [rules.sale_type, rules.production_type, rules.transfer_type]
     by_station = (
-        day.filter(F.col("product_id").isNotNull())
+        day.filter(F.col("event_type").isin(*kinds))
         .select(*TXN_CARRIED, "product_id", F.col("line_number").cast("int").alias("store_id"))
         .join(product_stations(product_factors), ["store_id", "product_id"])
         .drop("product_id")
     )
-    price = day.filter(F.col("product_id") == rules.price_section_product).select(
-        *TXN_CARRIED, F.col("line_number").cast("int").alias("store_id")
-    )
+    price = day.filter(
+        (F.col("event_type") == rules.sale_type) & (F.col("product_id") == rules.price_section_product)
+    ).select(*TXN_CARRIED, F.col("line_number").cast("int").alias("store_id"))
     price_crew = (
         crew.filter(F.col("station_id").isin(*rules.price_section_stations))
         .select("store_id", "work_date", "employee_id")
@@ -357,28 +367,25 @@ def flag_undistributed(
     span: Span,
     rules: Rules = RULES,
 ) -> DataFrame:
-    """The span's sales and transfers with ``is_undistributed``: their
-    product's station (or, for the price-section product, one of its
-    stations) is on the undistributed roster of the store, any date."""
-    facts = txns.filter(
-        in_span("txn_date", span)
-        & F.col("event_type").isin(rules.sale_type, rules.transfer_type)
-    ).select("txn_id", "txn_date", F.col("line_number").cast("int").alias("store_id"), "product_id")
-    stations = undistributed_roster.select("store_id", "station_id").distinct()
-    flagged_station = (
-        facts.join(product_stations(product_factors), ["store_id", "product_id"])
-        .join(stations, ["store_id", "station_id"], "left_semi")
-        .select("txn_id")
-    )
-    price_stores = stations.filter(F.col("station_id").isin(*rules.price_section_stations)).select(
-        "store_id"
-    ).distinct()
-    flagged_price = (
-        facts.filter(F.col("product_id") == rules.price_section_product)
-        .join(price_stores, "store_id", "left_semi")
-        .select("txn_id")
+    """The span's sales, transfers and price-section rows of any kind with
+    ``is_undistributed``: a station of a sale's or transfer's product, or for the
+    price-section product one of its own stations, is on the undistributed roster
+    of the store on any date."""
+    sold = F.col("event_type").isin(rules.sale_type, rules.transfer_type)
+    priced = F.coalesce(F.col("product_id") == rules.price_section_product, F.lit(False))
+    store = F.col("line_number").try_cast("int").alias("store_id")
+    facts = txns.filter(in_span("txn_date", span) & (sold | priced)).select(
+        "txn_id", "txn_date", store, "product_id", sold.alias("_sold"), priced.alias("_priced")
     )
-    hits = flagged_station.unionByName(flagged_price).distinct().withColumn("_hit", F.lit(True))
-    return facts.join(hits, "txn_id", "left").select(
-        "txn_id", "txn_date", "store_id", "product_id", F.coalesce("_hit", F.lit(False)).alias("is_undistributed")
+    stations = undistributed_roster.select("store_id", "station_id").distinct()
+    # Products and stores that are flagged, one row each: the facts are joined once.
+    products = product_stations(product_factors).join(stations, ["store_id", "station_id"], "left_semi")
+    by_product = products.select("store_id", "product_id").distinct().withColumn("_station", F.lit(True))
+    price_stores = stations.filter(F.col("station_id").isin(*rules.price_section_stations))
+    by_store = price_stores.select("store_id").distinct().withColumn("_price", F.lit(True))
+    hit = (F.col("_sold") & F.col("_station").isNotNull()) | (F.col("_priced") & F.col("_price").isNotNull())
+    return (
+        facts.join(by_product, ["store_id", "product_id"], "left")
+        .join(by_store, "store_id", "left")
+        .select("txn_id", "txn_date", "store_id", "product_id", hit.alias("is_undistributed"))
     )

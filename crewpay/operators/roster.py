@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewpay.config import RULES, Rules, Span
@@ -92,10 +92,20 @@ def upsert_punches(history: DataFrame | None, feed: DataFrame, today: dt.date) -
     return kept.unionByName(loaded)
 
 
+def arrived_on_time() -> Column:
+    """Whether a parsed reading came in before the second midnight after its day."""
+    return F.col("received_at") < F.date_add(F.col("punch_date"), 2).cast("timestamp_ntz")
+
+
+def timely_feed(feed: DataFrame) -> DataFrame:
+    """The valid feed rows that arrived on time, as received."""
+    return valid_punches(feed).filter(arrived_on_time()).select(*FEED_COLUMNS)
+
+
 def late_punches(feed: DataFrame) -> DataFrame:
     """Employee-days known only from readings that arrived late: none of
     their valid readings came in before the second midnight after the day."""
-    on_time = F.col("received_at") < F.date_add(F.col("punch_date"), 2).cast("timestamp_ntz")
+    on_time = arrived_on_time()
     return (
         valid_punches(feed)
         .groupBy("store_id", "employee_id", F.col("punch_date").alias("work_date"))
@@ -119,9 +129,11 @@ def catalogue(role_shares: DataFrame) -> DataFrame:
     )
 
 
-def roster_holders(positions: DataFrame, span: Span, mode: str) -> DataFrame:
-    """(store, role, date, employee) of versions counting on each date; a
-    holder needs a payee."""
+def roster_holders(
+    positions: DataFrame, span: Span | None, mode: str, store_days: DataFrame | None = None
+) -> DataFrame:
+    """(store, role, date, employee) of versions counting on each date of the
+    span, or on each of ``store_days``; a holder needs a payee."""
     if mode == "roster":
         # Repeated versions collapse in the distinct below, so the
         # candidates need no de-duplication of their own.
@@ -130,9 +142,13 @@ def roster_holders(positions: DataFrame, span: Span, mode: str) -> DataFrame:
         versions = positions_live(positions)
     else:
         raise ValueError(f"unknown mode {mode!r}")
+    versions = versions.filter(F.col("payee_id").isNotNull())
+    if store_days is not None:
+        in_force = (F.col("start_date") <= F.col("work_date")) & (F.col("work_date") < F.col("end_date"))
+        held = versions.join(store_days, "store_id").filter(in_force)
+        return held.select("store_id", "role_id", "employee_id", "work_date").distinct()
     return (
-        versions.filter(F.col("payee_id").isNotNull())
-        .select(
+        versions.select(
             "store_id",
             "role_id",
             "employee_id",
@@ -145,7 +161,7 @@ def roster_holders(positions: DataFrame, span: Span, mode: str) -> DataFrame:
 def build_roster(
     role_shares: DataFrame,
     positions: DataFrame,
-    span: Span,
+    span: Span | None,
     mode: str = "roster",
     scope: DataFrame | None = None,
     rules: Rules = RULES,
@@ -154,13 +170,17 @@ def build_roster(
     or one placeholder when the role has no holder that day.
 
     Each catalogue row is expanded to the span's dates (a bounded array),
-    then left-joined to the holders on (store, role, date). ``scope`` (store_id, work_date) limits the store-days.
+    then left-joined to the holders on (store, role, date). With ``scope``
+    (store_id, work_date) only these store-days are built, however far apart they
+    are, and the span plays no part.
     """
-    slots = catalogue(role_shares).withColumn("work_date", F.explode(span_array(span)))
-    holders = roster_holders(positions, span, mode)
-    if scope is not None:
-        slots = slots.join(scope, ["store_id", "work_date"], "left_semi")
-        holders = holders.join(scope, ["store_id", "work_date"], "left_semi")
+    if scope is None:
+        slots = catalogue(role_shares).withColumn("work_date", F.explode(span_array(span)))
+        holders = roster_holders(positions, span, mode)
+    else:
+        store_days = scope.select("store_id", "work_date").distinct()
+        slots = catalogue(role_shares).join(store_days, "store_id")
+        holders = roster_holders(positions, None, mode, store_days)
     placeholder = F.concat(
         F.col("store_id").cast("string"),
         F.col("station_id").cast("string"),
@@ -218,6 +238,21 @@ def daily_roster(
     return mark_rest_and_attendance(roster, rest_keys(rest_days), attended).select(*ROSTER_COLUMNS)
 
 
+def live_store_days(
+    role_shares: DataFrame,
+    positions: DataFrame,
+    rest_days: DataFrame,
+    punch_history: DataFrame,
+    scope: DataFrame,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Roster rows of the scoped store-days, built anew from live positions and
+    the punch history, without earlier statuses and adjusted shares."""
+    rebuilt = build_roster(role_shares, positions, None, "live", scope=scope, rules=rules)
+    attended = punch_history.select("store_id", "employee_id", F.col("punch_date").alias("work_date"))
+    return mark_rest_and_attendance(rebuilt, rest_keys(rest_days), attended).select(*ROSTER_COLUMNS)
+
+
 def rebuild_roster(
     roster: DataFrame,
     role_shares: DataFrame,
@@ -228,17 +263,25 @@ def rebuild_roster(
     span: Span,
     rules: Rules = RULES,
 ) -> DataFrame:
-    """Replace the scoped store-days of the roster with rows rebuilt from
-    live positions and the punch history; earlier statuses and adjusted
-    shares of those store-days are discarded, other rows stay."""
-    scope = scope.select("store_id", "work_date").distinct()
-    rebuilt = build_roster(role_shares, positions, span, "live", scope=scope, rules=rules)
-    attended = punch_history.select("store_id", "employee_id", F.col("punch_date").alias("work_date"))
-    rebuilt = mark_rest_and_attendance(rebuilt, rest_keys(rest_days), attended).select(*ROSTER_COLUMNS)
+    """Replace the scoped store-days of the span with rows rebuilt from live
+    positions and the punch history; earlier statuses and adjusted shares of those
+    store-days are discarded, other rows stay."""
+    inside = F.col("work_date").between(F.lit(span.start), F.lit(span.end))
+    scope = scope.select("store_id", "work_date").filter(inside).distinct()
+    rebuilt = live_store_days(role_shares, positions, rest_days, punch_history, scope, rules)
     kept = roster.join(scope, ["store_id", "work_date"], "left_anti").select(*ROSTER_COLUMNS)
     return kept.unionByName(rebuilt)
 
 
+def apply_statuses(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """The roster with the status that the last of the recorded ``changes`` gives a
+    row, by ``change_id``; rows without a change keep theirs."""
+    key = [*CREW, "employee_id"]
+    last = changes.groupBy(*key).agg(F.max_by("status", "change_id").alias("_changed"))
+    changed = roster.join(last, key, "left").withColumn("status", F.coalesce("_changed", "status"))
+    return changed.select(*roster.columns)
+
+
 def new_store_days(roster: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Rows of store-days not yet in ``existing``, so a rerun adds nothing."""
     if existing is None:

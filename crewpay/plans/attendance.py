@@ -20,7 +20,7 @@ from crewpay.operators import shares as sh
 from crewpay.plans.calendar import OPEN, POSITIONS_ROSTER_CANDIDATES_SQL, SPAN_DATES_SQL, digits_sql
 from crewpay.session import ensure_checkpoint_dir, work_dir
 from crewpay.sources import Tables
-from crewpay.sources.store import overwrite_partitions, read_if_exists, write_table
+from crewpay.sources.store import kept_aside, overwrite_partitions, read_if_exists, write_table
 
 # The load date stamped on punch-history rows by the history load job.
 LOAD_DATE = dt.date(2024, 4, 1)
@@ -87,22 +87,26 @@ def punch_feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rebuild_roster_table(
-    spark: SparkSession, t: Tables, path: str, history: DataFrame, scope: DataFrame, span: Span
+    spark: SparkSession, t: Tables, path: str, history: DataFrame, scope: DataFrame
 ) -> DataFrame:
     """Delete the scoped store-days of the roster table at ``path`` and
-    insert their rebuilt rows. Only the scoped dates' partitions are
-    rewritten, from a checkpointed copy; other dates are not touched."""
-    scope = scope.select("store_id", "work_date").distinct()
-    dates = scope.select("work_date").distinct()
-    current = spark.read.parquet(path).select(*ro.ROSTER_COLUMNS).join(F.broadcast(dates), "work_date", "left_semi")
-    ensure_checkpoint_dir(spark)
-    nxt = ro.rebuild_roster(current, t.role_shares, t.positions, t.rest_days, history, scope, span).checkpoint(
-        eager=True
-    )
-    overwrite_partitions(nxt, path, ["work_date"])
+    insert their rebuilt rows."""
+    rebuilt = ro.live_store_days(t.role_shares, t.positions, t.rest_days, history, scope)
+    replace_store_days(spark, path, rebuilt, scope)
     return spark.read.parquet(path).select(*ro.ROSTER_COLUMNS)
 
 
+def replace_store_days(spark: SparkSession, path: str, rows: DataFrame, scope: DataFrame) -> None:
+    """Put ``rows`` in the place of the scoped store-days of the roster table at
+    ``path``. Only the scoped dates' partitions are rewritten, from a copy kept
+    aside; other dates are not touched."""
+    scope = scope.select("store_id", "work_date").distinct()
+    current = spark.read.parquet(path)
+    dates = F.broadcast(scope.select("work_date").distinct())
+    others = current.join(dates, "work_date", "left_semi").join(scope, ["store_id", "work_date"], "left_anti")
+    overwrite_partitions(kept_aside(others.unionByName(rows), "store_days"), path, ["work_date"])
+
+
 def roster_rebuild_live(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Rebuild every store-day of the span from live positions and the punch
     history: the seeded roster table is written, then its scoped store-days
@@ -115,7 +119,7 @@ def roster_rebuild_live(spark: SparkSession, base: str, span: Span = DEFAULT_SPA
     scope = t.role_shares.select("store_id").distinct().withColumn(
         "work_date", F.explode(F.sequence(F.lit(span.start), F.lit(span.end)))
     )
-    return rebuild_roster_table(spark, t, path, history, scope, span)
+    return rebuild_roster_table(spark, t, path, history, scope)
 
 
 def late_punch_restatement(spark: SparkSession, base: str, span: Span = DEFAULT_SPAN) -> DataFrame:
@@ -131,18 +135,10 @@ def late_punch_restatement(spark: SparkSession, base: str, span: Span = DEFAULT_
 def restate_store_days(t: Tables, late: DataFrame, span: Span | None = None) -> DataFrame:
     """The rebuilt and rebalanced roster rows of the store-days touched by
     late readings: of all of them, or of those inside ``span``."""
-    if span is None:
-        first, last = late.agg(F.min("work_date"), F.max("work_date")).first()
-        span = Span(first, last) if first else DEFAULT_SPAN
-    scope = (
-        late.filter(F.col("work_date").between(F.lit(span.start), F.lit(span.end)))
-        .select("store_id", "work_date")
-        .distinct()
-    )
+    if span is not None:
+        late = late.filter(F.col("work_date").between(F.lit(span.start), F.lit(span.end)))
     history = ro.upsert_punches(None, t.punch_feed, LOAD_DATE)
-    rebuilt = ro.build_roster(t.role_shares, t.positions, span, "live", scope=scope)
-    attended = history.select("store_id", "employee_id", F.col("punch_date").alias("work_date"))
-    rebuilt = ro.mark_rest_and_attendance(rebuilt, ro.rest_keys(t.rest_days), attended).select(*ro.ROSTER_COLUMNS)
+    rebuilt = ro.live_store_days(t.role_shares, t.positions, t.rest_days, history, late)
     vacant = sh.vacant_roles(t.role_shares, sh.station_staff_from_positions(t.positions, t.role_shares))
     return sh.rebalance_chain(rebuilt, t.role_shares, vacant)
 

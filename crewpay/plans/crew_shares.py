@@ -15,14 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewpay.config import DEFAULT_SPAN, Span
+from crewpay.operators import roster as ro
 from crewpay.operators import shares as sh
-from crewpay.plans.attendance import ROSTER_CTES, roster_of
-from crewpay.plans.calendar import OPEN
+from crewpay.plans.attendance import (
+    LATE_PUNCH_RESTATEMENT_SQL,
+    ROSTER_CTES,
+    ROSTER_REBUILD_LIVE_SQL,
+    replace_store_days,
+    restate_store_days,
+    roster_of,
+)
+from crewpay.plans.calendar import OPEN, SPAN_END, SPAN_START
 from crewpay.session import work_dir
 from crewpay.sources import Tables
-from crewpay.sources.store import write_table
+from crewpay.sources.store import read_if_exists, write_table
 
 SHARE_COLUMNS = ["store_id", "station_id", "role_id", "work_date", "employee_id", "share"]
+RESTATED_COLUMNS = [
+    "store_id", "station_id", "role_id", "work_date", "employee_id", "status", "is_present", "share", "is_restated",
+]
 # Statuses whose holders supply the charged share of a duplicated role.
 SUPPORT_SHARE_STATUSES = ("0", "2", "4")
 
@@ -72,9 +83,11 @@ def normalize_shares(spark: SparkSession, base: str) -> DataFrame:
 
 
 def balance_undistributed(spark: SparkSession, base: str) -> DataFrame:
-    """Undistributed rows reset to the catalogue and balanced to 100."""
+    """Rows that recorded changes put in an undistributed status, reset to the
+    catalogue and balanced to 100."""
     t = Tables(spark, base)
-    return sh.balance_undistributed(roster_of(t), t.role_shares).select(*SHARE_COLUMNS, "status")
+    roster = ro.apply_statuses(roster_of(t), t.roster_statuses)
+    return sh.balance_undistributed(roster, t.role_shares).select(*SHARE_COLUMNS, "status")
 
 
 def daily_share_rebalance(spark: SparkSession, base: str) -> DataFrame:
@@ -107,6 +120,37 @@ def crew_share_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def write_timely_roster(spark: SparkSession, t: Tables, path: str, span: Span) -> None:
+    """Write the roster of the span at ``path`` as it was known when each day was
+    closed: with recorded statuses, and presence and shares from the clock readings
+    that arrived on time."""
+    feed = ro.timely_feed(t.punch_feed)
+    roster = ro.daily_roster(t.role_shares, t.positions, t.rest_days, feed, span)
+    roster = ro.apply_statuses(roster, t.roster_statuses)
+    shared = sh.rebalance_chain(roster, t.role_shares, _vacant(t), share_statuses=SUPPORT_SHARE_STATUSES)
+    write_table(shared.withColumn("is_restated", F.lit(False)), path, ["work_date"])
+
+
+def attendance_restatement_run(
+    spark: SparkSession, base: str, span: Span = DEFAULT_SPAN, state: str | None = None
+) -> DataFrame:
+    """Apply late clock readings to the stored roster.
+
+    The roster lies under ``state`` (a new folder by default) and is first written
+    as it was known on time. Store-days with an employee known only from late
+    readings are rebuilt from all readings, and their crews' shares follow; all
+    others keep their rows, statuses and shares. A second run changes nothing. As in
+    the daily rebalance, crews with an ambiguous support share are left out."""
+    t = Tables(spark, base)
+    path = f"{state or work_dir(spark, 'shared_roster')}/roster"
+    if read_if_exists(spark, path) is None:
+        write_timely_roster(spark, t, path, span)
+    late = ro.late_punches(t.punch_feed).filter(F.col("work_date").between(F.lit(span.start), F.lit(span.end)))
+    restated = restate_store_days(t, late).withColumn("is_restated", F.lit(True))
+    replace_store_days(spark, path, restated, late)
+    return spark.read.parquet(path).select(*RESTATED_COLUMNS)
+
+
 def backfill_scope(stores: DataFrame, stations: tuple[int, ...], first: dt.date, last: dt.date) -> DataFrame:
     """The (store, station, date) grid of a backfill, built by exploding
     literal arrays against the store list."""
@@ -239,13 +283,13 @@ FROM u JOIN c USING (store_id, station_id, work_date)
 
 
 
-def _chain_sql(reset_first: bool, stations: tuple[int, ...] | None) -> str:
+def _chain_sql(reset_first: bool, stations: tuple[int, ...] | None, units: str = _UNITS) -> str:
     """The daily chain in SQL, shares in integer units: (reset,) absences,
     vacancies, extra support, normalisation; crews whose station is not in
     ``stations`` keep their shares."""
     in_scope = "true" if stations is None else f"u.station_id IN ({', '.join(str(s) for s in stations)})"
     start = "CAST(coalesce(cat.share, u.share) * 100000 AS BIGINT)" if reset_first else "u.su"
-    return _UNITS + f""",
+    return units + f""",
 s0 AS (
   SELECT u.*, {in_scope} AS scoped, {start} AS u0
   FROM u LEFT JOIN cat USING (store_id, station_id, role_id)),
@@ -317,7 +361,43 @@ SELECT store_id, station_id, work_date,
 FROM chained GROUP BY store_id, station_id, work_date
 """
 
-BALANCE_UNDISTRIBUTED_SQL = _UNITS + f""",
+_LAST_STATUS_SQL = """
+SELECT store_id, station_id, work_date, employee_id, arg_max(status, change_id) AS changed
+FROM roster_statuses GROUP BY ALL
+"""
+
+# Presence as known on time, and late store-days as they are rebuilt.
+_TIMELY_CTES = ROSTER_CTES.replace(
+    "AND punch_date IS NOT NULL),",
+    "AND punch_date IS NOT NULL\n    AND received_at < CAST(punch_date + INTERVAL 2 DAY AS TIMESTAMP)),",
+)
+_RESTATED_UNITS = f"""
+WITH {_TIMELY_CTES},
+late AS (SELECT DISTINCT store_id, work_date FROM ({LATE_PUNCH_RESTATEMENT_SQL}) x
+         WHERE work_date BETWEEN {SPAN_START} AND {SPAN_END}),
+merged AS (
+  SELECT r.* REPLACE (coalesce(c.changed, r.status) AS status)
+  FROM daily_roster r LEFT JOIN ({_LAST_STATUS_SQL}) c USING (store_id, station_id, work_date, employee_id)
+  WHERE (r.store_id, r.work_date) NOT IN (SELECT (store_id, work_date) FROM late)
+  UNION ALL BY NAME
+  SELECT b.* FROM ({ROSTER_REBUILD_LIVE_SQL}) b SEMI JOIN late USING (store_id, work_date)),
+u AS (
+  SELECT *, CAST(share * 100000 AS BIGINT) AS su, status IN ('0', '2', '4') AS active,
+    contains(employee_id, 'C') AS placeholder
+  FROM merged)
+"""
+
+ATTENDANCE_RESTATEMENT_RUN_SQL = _chain_sql(False, None, _RESTATED_UNITS) + """
+SELECT store_id, station_id, role_id, work_date, employee_id, status, is_present, share,
+  EXISTS (SELECT 1 FROM late l WHERE l.store_id = chained.store_id AND l.work_date = chained.work_date) AS is_restated
+FROM chained
+"""
+
+BALANCE_UNDISTRIBUTED_SQL = _UNITS.replace(
+    "FROM daily_roster)",
+    f"""FROM (SELECT r.* REPLACE (coalesce(c.changed, r.status) AS status)
+        FROM daily_roster r LEFT JOIN ({_LAST_STATUS_SQL}) c USING (store_id, station_id, work_date, employee_id)) x)""",
+) + f""",
 r AS (
   SELECT u.*, u.status IN ('5', '7', '9') AS und,
     CASE WHEN u.status IN ('5', '7', '9') AND cat.share IS NOT NULL THEN CAST(cat.share * 100000 AS BIGINT)

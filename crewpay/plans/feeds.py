@@ -43,15 +43,17 @@ def feed_path(base: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def control_history_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The history kept by the streaming job over the folder's change feed."""
-    root = work_dir(spark, "control_stream")
+def control_history_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """The history kept by the streaming job over the folder's change feed. Another
+    call with the same ``state`` folder goes on where the last one stopped."""
+    root = state or work_dir(spark, "control_stream")
     return run_history_stream(spark, feed_path(base, "control_changes"), root).select(*ch.HISTORY_COLUMNS)
 
 
-def punch_stream_merge(spark: SparkSession, base: str) -> DataFrame:
-    """The punch history kept by the streaming job over the folder's feed."""
-    root = work_dir(spark, "punch_stream")
+def punch_stream_merge(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """The punch history kept by the streaming job over the folder's feed. Another
+    call with the same ``state`` folder goes on where the last one stopped."""
+    root = state or work_dir(spark, "punch_stream")
     return run_punch_stream(spark, feed_path(base, "punch_feed"), root)
 
 
@@ -73,6 +75,18 @@ def sync_station_staff(
     return spark.read.parquet(path)
 
 
+# The day on which the staffing job applies the employee feed.
+SYNC_DATE = dt.date(2024, 4, 1)
+
+
+def station_staff_sync(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """The station staffing kept under ``state`` (a new folder by default) after
+    the folder's employee feed."""
+    t = Tables(spark, base)
+    path = f"{state or work_dir(spark, 'staffing')}/station_staff"
+    return sync_station_staff(spark, t.employee_feed, t.role_shares, path, SYNC_DATE)
+
+
 # --- reference SQL -------------------------------------------------------------
 
 _FIELDS = [
@@ -121,3 +135,12 @@ FROM ({PARSED_FEED_SQL}) f
 WHERE store_id IS NOT NULL AND employee_id IS NOT NULL AND punch_date IS NOT NULL AND action = 'INSERTAR'
 GROUP BY store_id, employee_id, punch_date, reading_type, shift
 """
+
+STATION_STAFF_SYNC_SQL = """
+WITH per_key AS (
+  SELECT store_id, employee_id, arg_max(role_id, seq) AS role_id, bool_or(payee_id IS NULL) AS no_payee
+  FROM employee_feed GROUP BY store_id, employee_id)
+SELECT p.store_id, p.employee_id, rs.station_id, p.role_id, DATE '2024-04-01' AS updated_on
+FROM per_key p JOIN (SELECT DISTINCT store_id, role_id, station_id FROM role_shares) rs USING (store_id, role_id)
+WHERE NOT p.no_payee
+"""

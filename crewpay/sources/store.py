@@ -60,13 +60,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], reba
 
 def replace_slices(df: DataFrame, slices: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions named by ``slices`` with the rows of ``df``,
-    also those for which ``df`` has no row.
-
-    A dynamic overwrite leaves a partition without new rows as it was, so
-    each slice also gets one row with no value but its partition's.
-    ``read_slices`` leaves those rows out."""
-    marks = slices.select(*partition_by).distinct()
-    overwrite_partitions(df.unionByName(marks, allowMissingColumns=True), path, partition_by)
+    also those for which ``df`` has no row. ``df`` is read twice, so it should be a
+    stored table.
+
+    A dynamic overwrite leaves a partition without new rows as it was, so each
+    slice that ``df`` has nothing for gets one row with no value but its
+    partition's. ``read_slices`` leaves those rows out."""
+    emptied = slices.select(*partition_by).distinct().join(df.select(*partition_by).distinct(), partition_by, "left_anti")
+    overwrite_partitions(df.unionByName(emptied, allowMissingColumns=True), path, partition_by)
 
 
 def read_slices(spark: SparkSession, path: str, partition_by: list[str]) -> DataFrame | None:

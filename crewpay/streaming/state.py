@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewpay.sources.store import overwrite_partitions, read_slices, replace_slices
+from crewpay.sources.store import kept_aside, overwrite_partitions, read_slices, replace_slices
 
 BUCKET = "bucket"
 BATCH = "batch_id"
@@ -63,7 +63,7 @@ def refresh_buckets(
     # only the touched buckets of the log.
     log = spark.read.parquet(log_path).join(F.broadcast(buckets), BUCKET, "left_semi")
     fresh = rebuild(log).join(F.broadcast(buckets), BUCKET, "left_semi")
-    replace_slices(fresh, buckets, table_path, [BUCKET])
+    replace_slices(kept_aside(fresh, "buckets"), buckets, table_path, [BUCKET])
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame | None:

@@ -252,8 +252,8 @@ def test_roster_table_rebuild_touches_only_the_scope(spark, small, scratch):
     seeded = rows_of_spark(write_daily_roster(spark, roster_of(t, span), path))
     history = ro.upsert_punches(None, t.punch_feed, LOAD_DATE)
     scope = t.role_shares.select("store_id").distinct().withColumn("work_date", F.lit(dt_date(2024, 2, 3)))
-    once = rows_of_spark(rebuild_roster_table(spark, t, path, history, scope, span))
-    twice = rows_of_spark(rebuild_roster_table(spark, t, path, history, scope, span))
+    once = rows_of_spark(rebuild_roster_table(spark, t, path, history, scope))
+    twice = rows_of_spark(rebuild_roster_table(spark, t, path, history, scope))
     assert once == twice
     other_days = {k: v for k, v in seeded.items() if k[3] != dt_date(2024, 2, 3)}
     assert {k: v for k, v in once.items() if k[3] != dt_date(2024, 2, 3)} == other_days
