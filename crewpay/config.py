@@ -72,6 +72,9 @@ class Rules:
     amount_codes: tuple[str, ...] = ("P0139", "P0162", "P0316")
     unit_codes: tuple[str, ...] = ("P0161", "P0163")
     swapped_codes: tuple[str, ...] = ("P0167", "P0168", "P0177")
+    # How money and units on payroll lines are reduced to two decimals: truncated
+    # toward zero, or rounded to the nearest with halves away from zero.
+    half_up: bool = False
     # Code of undistributed sales lines.
     undistributed_code: str = "P0166"
 

@@ -122,3 +122,9 @@ def q2(c: str | Column, precision: int = 12) -> Column:
     """Money reduced to two decimals by truncation toward zero."""
     return truncate_decimal(c, 2, precision)
 
+
+def half_up2(col: str | Column, precision: int = 12) -> Column:
+    """Round to two decimals, halves away from zero."""
+    value = F.col(col) if isinstance(col, str) else col
+    return F.round(value, 2).cast(f"decimal({precision},2)")
+

@@ -18,11 +18,13 @@ they are broadcast.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewpay.config import OPEN_DATE, RULES, WEEK_PERIOD, Rules, Span
-from crewpay.functions.columns import MONEY_TYPE, is_live, pad_short_store, period_code, q2
+from crewpay.functions.columns import MONEY_TYPE, half_up2, is_live, pad_short_store, period_code, q2
 
 DEPOSIT_COLUMNS = [
     "deposit_id",
@@ -153,13 +155,13 @@ def _batch_label(store: Column) -> Column:
 
 def payroll_items(eligible: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The measures each eligible deposit contributes under its code's
-    rule: (item_amount, item_param), both truncated to cents. For amount
+    rule: (item_amount, item_param), both reduced to cents as the rules say. For amount
     codes the second item is 0, so equal amounts collapse even when their
     units differ; swapped codes send units as the amount, positive values
     only."""
     rule = rule_of(F.col("code"), rules)
-    qv = q2("value")
-    qu = q2("units")
+    reduced = half_up2 if rules.half_up else q2
+    qv, qu = reduced("value"), reduced("units")
     zero = F.lit(0).cast(MONEY_TYPE)
     return (
         eligible.withColumn("_rule", rule)
@@ -197,6 +199,29 @@ def sum_distinct_items(items: DataFrame) -> DataFrame:
     )
 
 
+def rounding_impact(eligible: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Payroll lines as truncated and as rounded half up. Both are reduced before
+    equal items collapse, so a line can differ by more than a cent. Each deposit is
+    read once and carries its items of both modes."""
+    items = ["item_amount", "item_param"]
+    both = eligible
+    for half_up in (False, True):
+        both = payroll_items(both, replace(rules, half_up=half_up)).withColumn(
+            f"_{half_up}", F.struct(F.lit(half_up).alias("half_up"), *items)
+        )
+    item = both.select(*LINE_KEYS, F.explode(F.array("_False", "_True")).alias("item")).select(*LINE_KEYS, "item.*")
+
+    def total(name: str, half_up: bool) -> Column:
+        return F.sum(F.when(F.col("half_up") == half_up, F.col(name))).cast(MONEY_TYPE)
+
+    return item.distinct().groupBy(*LINE_KEYS).agg(
+        total("item_amount", False).alias("amount"),
+        total("item_param", False).alias("param_num2"),
+        total("item_amount", True).alias("amount_half_up"),
+        total("item_param", True).alias("param_num2_half_up"),
+    )
+
+
 def eligible_by_flag(eligible: DataFrame) -> DataFrame:
     """Deposits passing the eligibility test (a NULL flag fails)."""
     return eligible.filter(F.col("eligibility") >= 1)

@@ -10,12 +10,14 @@ ledger and names its file after the run clock and the period.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewpay.config import DEFAULT_SPAN, OPEN_DATE, RULES, WEEK_PERIOD, Rules, Span
 from crewpay.operators import payroll as pr
+from crewpay.plans.attendance import CLASSIFY_DAYS_SQL, classify_days
 from crewpay.plans.calendar import OPEN, SPAN_END, SPAN_START
 from crewpay.session import work_dir
 from crewpay.sources import Tables
@@ -395,6 +397,62 @@ def weekly_export_cycle(
     )
 
 
+# --- reviews of the extracts -----------------------------------------------------
+
+
+def rounding_mode_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Each load line as it is and as rounding half up would make it."""
+    lines = pr.rounding_impact(pr.eligible_by_flag(_eligible(Tables(spark, base))))
+    return lines.drop("sent_on")
+
+
+def payroll_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """What the load sends and the cancellation cancels, per week, employee and
+    code: a line that is cancelled but not sent stands out."""
+    t = Tables(spark, base)
+    key = ["period_id", "employee_id", "code"]
+    sent = load_lines(t).groupBy(*key).agg(F.count("*").alias("_lines"), F.sum("amount").alias("sent_amount"))
+    cancelled = pr.cancellation_lines(t.deposits, t.positions, t.periods).select(*key, F.lit(True).alias("_cancelled"))
+    return sent.join(cancelled, key, "full").select(
+        *key,
+        F.col("_lines").isNotNull().alias("is_sent"),
+        F.col("_cancelled").isNotNull().alias("is_cancelled"),
+        F.coalesce("_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+        F.col("sent_amount").cast("decimal(22,2)").alias("sent_amount"),
+    )
+
+
+def weekly_pay_statement(spark: SparkSession, base: str, rules: Rules = RULES) -> DataFrame:
+    """Per week and employee, the money that the load extract sends next to the
+    days worked, missed and otherwise accounted for."""
+    t = Tables(spark, base)
+    money = F.when(F.col("code").isin(*rules.swapped_codes), F.col("param_num2")).otherwise(F.col("amount"))
+    paid = load_lines(t, rules).groupBy("period_id", "employee_id").agg(
+        F.sum(money).cast("decimal(22,2)").alias("paid"), F.countDistinct("code").alias("n_codes")
+    )
+    # A day belongs to few periods: the calendar is small and broadcast.
+    days = t.periods.filter(F.col("removed_date") == F.lit(OPEN_DATE)).select(
+        "period_id", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("work_date")
+    )
+    weeks = days.join(F.broadcast(t.deposits.select("period_id").distinct()), "period_id", "left_semi")
+    label = F.col("label")
+    other = ~label.isin(rules.attendance_label, rules.absence_label, rules.not_applicable_label)
+    counted = (
+        classify_days(spark, base)
+        .join(F.broadcast(weeks), "work_date")
+        .groupBy("period_id", "employee_id")
+        .agg(
+            F.count_if(label == rules.attendance_label).alias("n_worked"),
+            F.count_if(label == rules.absence_label).alias("n_missed"),
+            F.count_if(other).alias("n_other"),
+        )
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_worked", "n_missed", "n_other")]
+    return paid.join(counted, ["period_id", "employee_id"], "left").select(
+        "period_id", "employee_id", "paid", "n_codes", *counts
+    )
+
+
 # --- reference SQL -------------------------------------------------------------
 
 
@@ -435,7 +493,11 @@ SELECT deposit_id, period_id, run_id, sent_on, position_id, employee_id, store_c
 """
 
 
-def _lines_sql(where: str) -> str:
+def half_up_sql(expr: str) -> str:
+    return f"CAST(round({expr}, 2) AS DECIMAL(12,2))"
+
+
+def _lines_sql(where: str, q2_sql: Callable[[str], str] = q2_sql) -> str:
     return f"""
 WITH {_ELIGIBLE_CTES},
 items AS (
@@ -587,3 +649,34 @@ SELECT period_id, kind, CAST(export_id AS BIGINT) AS export_id, is_recorded, CAS
     || '_' || CAST(CAST(export_id AS BIGINT) AS VARCHAR) || '.txt' AS file_name
 FROM exports LEFT JOIN counts USING (period_id, kind)
 """
+
+ROUNDING_MODE_IMPACT_SQL = f"""
+SELECT period_id, employee_id, store_code, station_id, code, l.amount, l.param_num2,
+  h.amount AS amount_half_up, h.param_num2 AS param_num2_half_up
+FROM ({_lines_sql('eligibility >= 1')}) l
+FULL JOIN ({_lines_sql('eligibility >= 1', half_up_sql)}) h USING (period_id, employee_id, store_code, station_id, code)
+"""
+
+PAYROLL_RECONCILIATION_SQL = f"""
+WITH sent AS (
+  SELECT period_id, employee_id, code, count(*) AS n, sum(amount) AS total
+  FROM ({_lines_sql('eligibility >= 1')}) GROUP BY ALL),
+cancelled AS (SELECT period_id, employee_id, code, true AS hit FROM ({PAYROLL_CANCELLATION_EXTRACT_SQL}) c)
+SELECT period_id, employee_id, code, n IS NOT NULL AS is_sent, hit IS NOT NULL AS is_cancelled,
+  coalesce(n, 0) AS n_lines, CAST(total AS DECIMAL(22,2)) AS sent_amount
+FROM sent FULL JOIN cancelled USING (period_id, employee_id, code)
+"""
+
+WEEKLY_PAY_STATEMENT_SQL = f"""
+WITH paid AS (
+  SELECT period_id, employee_id, count(DISTINCT code) AS n_codes,
+    CAST(sum(CASE WHEN code IN {_SWAPPED} THEN param_num2 ELSE amount END) AS DECIMAL(22,2)) AS paid
+  FROM ({_lines_sql('eligibility >= 1')}) GROUP BY ALL),
+days AS ({CLASSIFY_DAYS_SQL})
+SELECT p.period_id, p.employee_id, p.paid, p.n_codes,
+  count(*) FILTER (WHERE d.label = 'ASISTENCIA') AS n_worked, count(*) FILTER (WHERE d.label = 'FALTA') AS n_missed,
+  count(*) FILTER (WHERE d.label NOT IN ('ASISTENCIA', 'FALTA', 'NO APLICA')) AS n_other
+FROM paid p JOIN periods w ON w.period_id = p.period_id AND w.removed_date = {OPEN}
+LEFT JOIN days d ON d.employee_id = p.employee_id AND w.start_date <= d.work_date AND d.work_date < w.end_date
+GROUP BY ALL
+"""
