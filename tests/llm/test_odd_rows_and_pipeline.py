@@ -6,7 +6,6 @@ from __future__ import annotations
 import random
 import zlib
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
