@@ -124,5 +124,10 @@ class Span:
         return (self.end - self.start).days + 1
 
 
+def span_of(days: dt.date | Span) -> Span:
+    """A single day as a span; a span as it is."""
+    return days if isinstance(days, Span) else Span(days, days)
+
+
 # The quarter the fact tables cover; jobs take it as their default span.
 DEFAULT_SPAN = Span(dt.date(2024, 1, 1), dt.date(2024, 3, 31))

@@ -2,18 +2,18 @@
 
 The crediting rules join the day's in-unit facts to the present roster of
 the same store and date. The campaign jobs line up campaign production
-and sales with running totals; a crediting run for one date ties it all
-together and writes facts, assignments and a log.
+and sales with running totals; a crediting run for one or more dates ties it
+all together and writes facts, assignments and a log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewpay.config import DEFAULT_SPAN, RULES, Rules, Span
+from crewpay.config import DEFAULT_SPAN, RULES, Rules, Span, span_of
 from crewpay.functions.columns import MEASURE_TYPE
 from crewpay.operators import campaigns as cp
 from crewpay.operators import crediting as cr
@@ -181,9 +181,9 @@ def _stored_shares(roster: DataFrame, shares: DataFrame | None) -> DataFrame:
 
 
 def _next_credits(
-    fresh: DataFrame, stored: DataFrame | None, t: Tables, shares: DataFrame | None, run_date: dt.date, rules: Rules
+    fresh: DataFrame, stored: DataFrame | None, t: Tables, shares: DataFrame | None, run: Span, rules: Rules
 ) -> DataFrame:
-    """All rows of the credit partitions that a run changes: the run date's
+    """All rows of the credit partitions that a run changes: the run dates'
     and those whose indicator credits get another stamp."""
     stamps = ["participation", "attended"]
     if stored is None:
@@ -191,15 +191,15 @@ def _next_credits(
         for name, kind in (("participation", MEASURE_TYPE), ("attended", "int")):
             rows = rows.withColumn(f"_{name}", F.lit(None).cast(kind))
     else:
-        replaced = (F.col("txn_date") == F.lit(run_date)) & F.col("unit_id").eqNullSafe(F.lit(rules.unit_id))
-        kept = stored.filter(~replaced).withColumn("_changed", F.col("txn_date") == F.lit(run_date))
+        replaced = cr.in_span("txn_date", run) & F.col("unit_id").eqNullSafe(F.lit(rules.unit_id))
+        kept = stored.filter(~replaced).withColumn("_changed", cr.in_span("txn_date", run))
         kept = kept.withColumnsRenamed({name: f"_{name}" for name in stamps})
         rows = fresh.withColumn("_changed", F.lit(True)).unionByName(kept, allowMissingColumns=True)
     tagged = F.col("type_tag").isNotNull()
     indicators, regular = rows.filter(tagged), rows.filter(~tagged)
     # Shares are stamped from the production days, whichever those are.
     first, last = indicators.agg(F.min("original_date"), F.max("original_date")).first()
-    days = Span(first, last) if first else Span(run_date, run_date)
+    days = Span(first, last) if first else run
     stamped = cp.stamp_participation(indicators, _stored_shares(roster_of(t, days, rules), shares), rules)
     same = F.lit(True)
     for name in stamps:
@@ -213,65 +213,70 @@ def _next_credits(
     )
 
 
+def _last_id(spark: SparkSession, facts: DataFrame, issued: str) -> Column:
+    """The largest transaction id in use or ever issued. Ids of replaced
+    indicators are only found in the table ``issued``."""
+    used = facts.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
+    earlier = read_if_exists(spark, issued)
+    return used if earlier is None else F.greatest(used, earlier.agg(F.max("last_id")).scalar())
+
+
 def credit_transactions(
     spark: SparkSession,
     t: Tables,
     sales_orders: DataFrame,
-    run_date: dt.date,
+    run_dates: dt.date | Span,
     now: dt.datetime,
     out: str,
     rules: Rules = RULES,
     shares: DataFrame | None = None,
 ) -> DataFrame:
-    """One crediting run for ``run_date``.
-
-    Enriches the day's facts; inside the campaign season it also creates
-    the day's indicator transactions from the campaign snapshot and credits
-    and stamps them; in every case it replaces the day's regular credits.
-    Writes ``facts``, ``assignments`` and ``log`` under ``out`` and returns
-    the assignments of all dates. The gate is applied as a semi-join on
-    the run date, so both branches are one plan.
-
-    Runs of several days share ``out``: each starts from the facts that the
-    earlier ones wrote, numbers new indicators after the largest id in use,
-    keeps the credits of other units and stamps the indicator credits of all
+    """The crediting runs of one date, or of every date of a span in one pass.
+
+    Enriches each date's facts; inside the campaign season it also creates
+    the date's indicator transactions from the campaign snapshot and credits
+    and stamps them; in every case it replaces the date's regular credits.
+    Writes ``facts``, ``assignments`` and ``log`` (a row for each run date) under
+    ``out`` and returns the assignments of all dates. A span gives what its dates
+    give one after the other, but for the ids of the indicators.
+
+    Runs share ``out``: each starts from the facts that the earlier ones wrote,
+    numbers new indicators after the largest id ever used, so that a repeated run
+    issues new ids (``issued_ids`` keeps the last one), keeps the credits of other units and stamps the indicator credits of all
     dates anew. Stamps come from ``shares``, the stored table of rebalanced
     shares, and from the catalogue where it has no row.
     """
-    day = Span(run_date, run_date)
-    roster = roster_of(t, day)
-    gate = cp.campaign_gate(t.campaigns, day)
+    run = span_of(run_dates)
+    roster = roster_of(t, run)
+    gate = cp.campaign_gate(t.campaigns, run)
     write_table(cp.gate_log(gate, now), f"{out}/log", mode="append")
 
-    progress = cp.campaign_progress(_production(t), _sales(t))
-    snapshot = kept_aside(
-        cp.campaign_snapshot(progress, run_date)
-        .withColumn("_run", F.lit(run_date))
-        .join(gate.filter("inside").select(F.col("run_date").alias("_run")), "_run", "left_semi")
-        .drop("_run"),
-        "snapshot",
-    )
-    # Only the run date and the dates new indicators land on change: those
+    progress = kept_aside(cp.campaign_progress(_production(t), _sales(t)), "progress")
+    snapshot = kept_aside(cp.run_snapshots(progress, gate), "snapshot")
+    # Only the run dates and the dates new indicators land on change: those
     # fact partitions are rewritten, the rest of the table is not touched.
     dates = (
         snapshot.select(F.col("max_date").alias("txn_date"))
         .unionByName(gate.select(F.col("run_date").alias("txn_date")))
         .distinct()
     )
-    current = cp.without_indicators_of(_current_facts(spark, t, f"{out}/facts"), run_date, rules)
-    id_base = current.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
+    current = _current_facts(spark, t, f"{out}/facts")
+    id_base = _last_id(spark, current, f"{out}/issued_ids")
     scoped = current.join(F.broadcast(dates), "txn_date", "left_semi")
-    facts = cr.enrich_in_place(scoped, t.product_factors, day, rules)
-    facts = cp.campaign_indicators(facts, snapshot, sales_orders, t.campaigns, run_date, now, rules, id_base=id_base)
-    # Kept aside first, as partitions can't be read while they are overwritten.
-    replace_slices(kept_aside(facts, "facts"), dates, f"{out}/facts", ["txn_date"])
+    facts = cr.enrich_in_place(scoped, t.product_factors, run, rules)
+    facts = cp.campaign_indicators(facts, snapshot, sales_orders, t.campaigns, run, now, rules, id_base=id_base)
+    # Kept aside first, as partitions can't be read while they are overwritten. The
+    # ids count as issued before anyone can see them.
+    facts = kept_aside(facts, "facts")
+    write_table(facts.agg(F.max("txn_id").alias("last_id")), f"{out}/issued_ids", mode="append")
+    replace_slices(facts, dates, f"{out}/facts", ["txn_date"])
     facts = read_slices(spark, f"{out}/facts", ["txn_date"])
 
-    regular = cr.daily_assignments(facts, t.product_factors, roster, day, rules, role_shares=t.role_shares)
-    campaign = cp.assign_campaign(facts, roster, run_date, rules)
+    regular = cr.daily_assignments(facts, t.product_factors, roster, run, rules, role_shares=t.role_shares)
+    campaign = cp.assign_campaign(facts, roster, run, rules)
     fresh = kept_aside(regular.unionByName(campaign, allowMissingColumns=True), "credits")
     stored = read_slices(spark, f"{out}/assignments", ["txn_date"])
-    credits = kept_aside(_next_credits(fresh, stored, t, shares, run_date, rules), "next-credits")
+    credits = kept_aside(_next_credits(fresh, stored, t, shares, run, rules), "next-credits")
     touched = gate.select(F.col("run_date").alias("txn_date")).unionByName(credits.select("txn_date"))
     replace_slices(credits, touched, f"{out}/assignments", ["txn_date"])
     return read_slices(spark, f"{out}/assignments", ["txn_date"]).select(*CREDIT_COLUMNS)

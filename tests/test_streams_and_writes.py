@@ -236,8 +236,16 @@ def test_closing_a_day_twice_gives_the_same_tables(spark, small, scratch):
     t = Tables(spark, small)
     orders = orders_of(t)
     day, now = dt.date(2024, 3, 12), dt.datetime(2024, 3, 13, 2)
-    first = {k: rows_of_spark(v) for k, v in close_day(spark, small, orders, day, f"{scratch}/out", now).items()}
-    again = {k: rows_of_spark(v) for k, v in close_day(spark, small, orders, day, f"{scratch}/out", now).items()}
+
+    def close():
+        # Indicators get new transaction ids, and set numbers made from them.
+        tables = close_day(spark, small, orders, day, f"{scratch}/out", now)
+        is_new = F.col("type_tag").isNotNull()
+        for name in ("txn_id", "set_number"):
+            tables["assignments"] = tables["assignments"].withColumn(name, F.when(~is_new, F.col(name)))
+        return {k: rows_of_spark(v) for k, v in tables.items()}
+
+    first, again = close(), close()
     assert first == again
     assert sum(first["shares"].values()) == sum(first["roster"].values()) > 0
     assert spark.read.parquet(f"{scratch}/out/roster").count() == sum(first["roster"].values())
