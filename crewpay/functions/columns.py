@@ -128,3 +128,7 @@ def half_up2(col: str | Column, precision: int = 12) -> Column:
     value = F.col(col) if isinstance(col, str) else col
     return F.round(value, 2).cast(f"decimal({precision},2)")
 
+
+def in_time(at: Column, day: Column) -> Column:
+    """Whether something came in before the second midnight after its day."""
+    return at < F.date_add(day, 2).cast("timestamp_ntz")

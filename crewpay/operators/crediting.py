@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewpay.config import RULES, Rules, Span
-from crewpay.functions.columns import digits_to_int, set_number
+from crewpay.functions.columns import digits_to_int, in_time, set_number
+from crewpay.operators.dimensions import typed_transactions
 
 ASSIGNMENT_COLUMNS = [
     "tenant",
@@ -210,6 +211,66 @@ def daily_assignments(
     return out.distinct()
 
 
+def known_next_day() -> Column:
+    """Whether a fact was there when its day was closed."""
+    return in_time(F.col("modified_at"), F.col("txn_date"))
+
+
+def missed_credits(
+    txns: DataFrame,
+    product_factors: DataFrame,
+    roster: DataFrame,
+    late_days: DataFrame,
+    role_shares: DataFrame,
+    span: Span,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """The credits that runs on the days themselves could not give: those of facts
+    that came late (``is_late_fact``), and those of all others to the employees whose
+    presence is only known from late readings (``late_days``)."""
+    found_late = roster.join(late_days, ["store_id", "employee_id", "work_date"], "left_semi")
+    of_late_facts = daily_assignments(txns.filter(~known_next_day()), product_factors, roster, span, rules, role_shares)
+    of_others = daily_assignments(txns.filter(known_next_day()), product_factors, found_late, span, rules, role_shares)
+    return of_late_facts.withColumn("is_late_fact", F.lit(True)).unionByName(
+        of_others.withColumn("is_late_fact", F.lit(False))
+    )
+
+
+def uncredited_transactions(
+    txns: DataFrame,
+    product_factors: DataFrame,
+    role_shares: DataFrame,
+    roster: DataFrame,
+    span: Span,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """The span's in-unit facts that credit nobody, each with the first ``reason``
+    that holds: unknown ``kind`` or ``store``, a missing ``product``, no ``station``
+    for it, or nobody in ``attendance`` where the credit would go."""
+    crew = present_at_stations(roster).select("store_id", "station_id", F.col("work_date").alias("txn_date")).distinct()
+    targets = credit_targets(txns, product_factors, role_shares, span, rules)
+    credited = targets.join(crew, ["store_id", "station_id", "txn_date"], "left_semi").select("txn_id").distinct()
+    facts = typed_transactions(unit_day_facts(txns, span, rules), rules).join(credited, "txn_id", "left_anti")
+
+    stores = role_shares.select("store_id", F.lit(True).alias("_store")).distinct()
+    made = product_factors.select("store_id", "product_id", F.lit(True).alias("_made")).distinct()
+    is_sale, has_product = F.col("kind") == "sale", F.col("product_id").isNotNull()
+    price_sale = is_sale & has_product & (F.col("product_id") == rules.price_section_product)
+    by_station = has_product & (F.col("kind") != "shrinkage") & ~F.coalesce(price_sale, F.lit(False))
+    reason = (
+        F.when(F.col("kind").isNull(), "kind")
+        .when(F.col("_store").isNull(), "store")
+        .when(F.col("kind").isin("production", "transfer") & ~has_product, "product")
+        .when(by_station & F.col("_made").isNull(), "station")
+        .otherwise("attendance")
+    )
+    return (
+        facts.join(stores, "store_id", "left")
+        .join(made, ["store_id", "product_id"], "left")
+        .select("txn_id", "txn_date", "event_type", "store_id", "product_id", "value", reason.alias("reason"))
+    )
+
+
 def replace_assignment_slice(
     existing: DataFrame | None, fresh: DataFrame, span: Span, rules: Rules = RULES
 ) -> DataFrame:

@@ -245,6 +245,81 @@ def payroll_lines(eligible: DataFrame, codes: tuple[str, ...] | None = None, rul
     return sum_distinct_items(payroll_items(src, rules))
 
 
+def deposit_outcomes(
+    deposits: DataFrame, positions: DataFrame, periods: DataFrame, role_shares: DataFrame, rules: Rules = RULES
+) -> DataFrame:
+    """Every deposit with ``outcome``: ``paid``, or the first reason why no payroll
+    line counts it. Equal items of a line are paid once, by the deposit with the
+    lowest id; the others are a ``repeat`` of it, unless they pay another line."""
+    eligible = eligible_deposits(deposits, positions, periods, role_shares, rules)
+    items = payroll_items(eligible_by_flag(eligible), rules)
+    payers = items.groupBy(*LINE_KEYS, "item_amount", "item_param").agg(F.min("deposit_id").alias("deposit_id"))
+    payers = payers.select("deposit_id", F.lit(True).alias("_paid")).distinct()
+
+    live = live_periods(periods).select("period_id", "sent_on")
+    stations = role_shares.select("store_id", "role_id", F.lit(True).alias("_listed")).distinct()
+    held = (
+        deposits.select("position_id", "period_id").distinct()
+        .join(F.broadcast(live), "period_id")
+        .join(positions_in_force(positions), "position_id")
+        .filter((F.col("start_date") <= F.col("sent_on")) & (F.col("sent_on") < F.col("end_date")))
+        .join(stations, ["store_id", "role_id"], "left")
+        .groupBy("position_id", "period_id")
+        .agg(F.count("_listed").alias("_stations"))
+    )
+    # One row per period: the calendar bounds both, so they are broadcast.
+    placed = (
+        deposits.join(F.broadcast(latest_runs(deposits)), "period_id", "left")
+        .join(F.broadcast(live), "period_id", "left")
+        .join(held, ["position_id", "period_id"], "left")
+        .join(payers, "deposit_id", "left")
+    )
+    checks = {
+        "superseded": F.col("run_id") == F.col("latest_run_id"),
+        "code": F.col("code").isin(*rules.payroll_codes),
+        "group": F.col("earning_group").isin(*rules.earning_groups),
+        "period": F.col("sent_on").isNotNull(),
+        "position": F.col("_stations").isNotNull(),
+        "station": F.col("_stations") > 0,
+        "eligibility": F.col("eligibility") >= 1,
+        "value": ~F.col("code").isin(*rules.swapped_codes) | (F.col("value") > 0),
+        "repeat": F.col("_paid"),
+    }
+    failed = [F.when(~F.coalesce(passed, F.lit(False)), reason) for reason, passed in checks.items()]
+    return placed.select(*deposits.columns, F.coalesce(*failed, F.lit("paid")).alias("outcome"))
+
+
+def superseded_deposits(deposits: DataFrame) -> DataFrame:
+    """The deposits of all runs but each period's latest."""
+    latest = latest_runs(deposits).withColumnRenamed("latest_run_id", "run_id")
+    return deposits.join(F.broadcast(latest), ["period_id", "run_id"], "left_anti")
+
+
+def line_corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the ``old`` payroll lines into the ``new`` ones: lines to ``add``,
+    to ``cancel``, and to ``change`` because their amounts differ."""
+    key = ["period_id", "employee_id", "store_code", "station_id", "code"]
+    sides = [
+        lines.select(
+            *key,
+            F.col("amount").alias(f"{side}_amount"),
+            F.col("param_num2").alias(f"{side}_param_num2"),
+            F.lit(True).alias(f"_{side}"),
+        )
+        for side, lines in (("old", old), ("new", new))
+    ]
+    same = F.col("old_amount").eqNullSafe(F.col("new_amount")) & F.col("old_param_num2").eqNullSafe(
+        F.col("new_param_num2")
+    )
+    action = F.when(F.col("_old").isNull(), "add").when(F.col("_new").isNull(), "cancel").when(~same, "change")
+    return (
+        sides[0].join(sides[1], key, "full")
+        .withColumn("action", action)
+        .filter(F.col("action").isNotNull())
+        .select(*key, "action", "old_amount", "new_amount", "old_param_num2", "new_param_num2")
+    )
+
+
 def undistributed_lines(eligible: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Lines of the undistributed-sales code with value above 1: swapped,
     distinct and not summed, with no eligibility test."""

@@ -19,6 +19,7 @@ from crewpay.functions.columns import (
     digits_to_int,
     explode_days,
     explode_days_inclusive,
+    in_time,
     parse_month_day_year,
     span_array,
 )
@@ -94,7 +95,7 @@ def upsert_punches(history: DataFrame | None, feed: DataFrame, today: dt.date) -
 
 def arrived_on_time() -> Column:
     """Whether a parsed reading came in before the second midnight after its day."""
-    return F.col("received_at") < F.date_add(F.col("punch_date"), 2).cast("timestamp_ntz")
+    return in_time(F.col("received_at"), F.col("punch_date"))
 
 
 def timely_feed(feed: DataFrame) -> DataFrame:

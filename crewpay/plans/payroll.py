@@ -460,18 +460,18 @@ def q2_sql(expr: str, precision: int = 12) -> str:
     return f"CAST(CAST(trunc(({expr}) * 100) AS DECIMAL(20,0)) * 0.01 AS DECIMAL({precision},2))"
 
 
-_GROUPS = "('COMISION_ROJA', 'COMISION_AZUL', 'COMISION_EXPRESS', 'COMISION_CITYCLUB')"
-_AMOUNT = "('P0139', 'P0162', 'P0316')"
+GROUPS = "('COMISION_ROJA', 'COMISION_AZUL', 'COMISION_EXPRESS', 'COMISION_CITYCLUB')"
+AMOUNT = "('P0139', 'P0162', 'P0316')"
 _UNITS = "('P0161', 'P0163')"
-_SWAPPED = "('P0167', 'P0168', 'P0177')"
-_ALL_CODES = "('P0139', 'P0162', 'P0316', 'P0161', 'P0163', 'P0167', 'P0168', 'P0177')"
+SWAPPED = "('P0167', 'P0168', 'P0177')"
+ALL_CODES = "('P0139', 'P0162', 'P0316', 'P0161', 'P0163', 'P0167', 'P0168', 'P0177')"
 
 LATEST_RUN_DEPOSITS_SQL = """
 SELECT d.* FROM deposits d
 JOIN (SELECT period_id, max(run_id) AS run_id FROM deposits GROUP BY period_id) m USING (period_id, run_id)
 """
 
-_ELIGIBLE_CTES = f"""
+ELIGIBLE_CTES = f"""
 latest AS ({LATEST_RUN_DEPOSITS_SQL}),
 el AS (
   SELECT l.deposit_id, l.period_id, l.run_id, p.start_date AS sent_on, l.position_id, ps.employee_id,
@@ -483,11 +483,11 @@ el AS (
     AND ps.start_date <= p.start_date AND p.start_date < ps.end_date
   JOIN (SELECT DISTINCT store_id, role_id, station_id FROM role_shares) rs
     ON rs.store_id = ps.store_id AND rs.role_id = ps.role_id
-  WHERE l.earning_group IN {_GROUPS})
+  WHERE l.earning_group IN {GROUPS})
 """
 
 ELIGIBLE_DEPOSITS_SQL = f"""
-WITH {_ELIGIBLE_CTES}
+WITH {ELIGIBLE_CTES}
 SELECT deposit_id, period_id, run_id, sent_on, position_id, employee_id, store_code, station_id, code,
   earning_group, value, units, new_hire, eligibility FROM el
 """
@@ -497,16 +497,16 @@ def half_up_sql(expr: str) -> str:
     return f"CAST(round({expr}, 2) AS DECIMAL(12,2))"
 
 
-def _lines_sql(where: str, q2_sql: Callable[[str], str] = q2_sql) -> str:
+def lines_sql(where: str, q2_sql: Callable[[str], str] = q2_sql) -> str:
     return f"""
-WITH {_ELIGIBLE_CTES},
+WITH {ELIGIBLE_CTES},
 items AS (
   SELECT DISTINCT period_id, sent_on, employee_id, trim(store_code) AS store_code, station_id, code, period_code,
-    CASE WHEN code IN {_SWAPPED} THEN {q2_sql('units')} ELSE {q2_sql('value')} END AS item_amount,
-    CASE WHEN code IN {_AMOUNT} THEN CAST(0 AS DECIMAL(12,2))
+    CASE WHEN code IN {SWAPPED} THEN {q2_sql('units')} ELSE {q2_sql('value')} END AS item_amount,
+    CASE WHEN code IN {AMOUNT} THEN CAST(0 AS DECIMAL(12,2))
          WHEN code IN {_UNITS} THEN {q2_sql('units')} ELSE {q2_sql('value')} END AS item_param
   FROM el
-  WHERE code IN {_ALL_CODES} AND (code NOT IN {_SWAPPED} OR value > 0) AND {where})
+  WHERE code IN {ALL_CODES} AND (code NOT IN {SWAPPED} OR value > 0) AND {where})
 SELECT period_id, sent_on, employee_id, store_code, station_id, code,
   CAST(sum(item_amount) AS DECIMAL(12,2)) AS amount, CAST(sum(item_param) AS DECIMAL(12,2)) AS param_num2,
   'COM-' || CASE WHEN length(store_code) < 4 THEN lpad(store_code, 4, '0') ELSE store_code END || '-' ||
@@ -516,15 +516,15 @@ GROUP BY period_id, sent_on, employee_id, store_code, station_id, code, period_c
 """
 
 
-PAYROLL_AMOUNT_LINES_SQL = _lines_sql(f"eligibility >= 1 AND code IN {_AMOUNT}")
-PAYROLL_UNIT_LINES_SQL = _lines_sql(f"eligibility >= 1 AND code IN {_UNITS}")
-PAYROLL_SWAPPED_LINES_SQL = _lines_sql(f"eligibility >= 1 AND code IN {_SWAPPED}")
-PAYROLL_NEW_HIRE_LINES_SQL = _lines_sql(
+PAYROLL_AMOUNT_LINES_SQL = lines_sql(f"eligibility >= 1 AND code IN {AMOUNT}")
+PAYROLL_UNIT_LINES_SQL = lines_sql(f"eligibility >= 1 AND code IN {_UNITS}")
+PAYROLL_SWAPPED_LINES_SQL = lines_sql(f"eligibility >= 1 AND code IN {SWAPPED}")
+PAYROLL_NEW_HIRE_LINES_SQL = lines_sql(
     "(position_id, period_id) IN (SELECT position_id, period_id FROM latest WHERE eligibility = 0 AND new_hire = 1)"
 )
 
 PAYROLL_UNDISTRIBUTED_LINES_SQL = f"""
-WITH {_ELIGIBLE_CTES},
+WITH {ELIGIBLE_CTES},
 items AS (
   SELECT DISTINCT period_id, sent_on, employee_id, trim(store_code) AS store_code, station_id, code,
     {q2_sql('units')} AS amount, {q2_sql('value')} AS param_num2, period_code
@@ -563,9 +563,9 @@ WITH {_WEEK_CTES},
 people AS (SELECT DISTINCT position_id, employee_id FROM ({POSITIONS_WITHOUT_PLAN_SQL}) u),
 rows_ AS (
   SELECT DISTINCT l.week_period_id, p.employee_id, l.code, l.value, l.units
-  FROM last_deps l JOIN people p USING (position_id) WHERE l.code IN {_ALL_CODES})
+  FROM last_deps l JOIN people p USING (position_id) WHERE l.code IN {ALL_CODES})
 SELECT week_period_id, employee_id, code, {q2_sql('value')} AS amount,
-  CASE WHEN code IN {_AMOUNT} THEN CAST(0 AS DECIMAL(6,2)) ELSE {q2_sql('units', 6)} END AS param_num2,
+  CASE WHEN code IN {AMOUNT} THEN CAST(0 AS DECIMAL(6,2)) ELSE {q2_sql('units', 6)} END AS param_num2,
   1 AS station_id
 FROM rows_
 """
@@ -578,7 +578,7 @@ lines AS (
   FROM latest l JOIN wk w USING (period_id)
   JOIN positions ps ON ps.position_id = l.position_id AND ps.removed_date = {OPEN}
     AND ps.start_date <= w.sent_on AND w.sent_on < ps.end_date
-  WHERE l.earning_group IN {_GROUPS} AND l.code IN {_ALL_CODES})
+  WHERE l.earning_group IN {GROUPS} AND l.code IN {ALL_CODES})
 SELECT period_id, employee_id, code, sent_on, CAST(count(*) OVER (PARTITION BY period_id) AS INTEGER) AS row_count
 FROM lines
 """
@@ -604,7 +604,7 @@ FROM weeks
 
 def _extract_sql(where_period: str) -> str:
     return f"""
-WITH l AS (SELECT * FROM ({_lines_sql('eligibility >= 1')}) x WHERE {where_period}),
+WITH l AS (SELECT * FROM ({lines_sql('eligibility >= 1')}) x WHERE {where_period}),
 ex AS (SELECT period_id, sent_on, row_number() OVER (ORDER BY sent_on, period_id) AS export_id
        FROM (SELECT DISTINCT period_id, sent_on FROM l) p),
 cnt AS (SELECT period_id, CAST(count(*) AS INTEGER) AS row_count FROM l GROUP BY period_id),
@@ -637,7 +637,7 @@ WITH weeks AS (
 kinds(kind, place, prefix, is_recorded) AS (
   VALUES ('load', 1, 'CARGAINC', true), ('no_plan', 2, 'DATASPLAN', false), ('cancellation', 3, 'CANCELAINC', true)),
 counts AS (
-  SELECT period_id, 'load' AS kind, count(*) AS n FROM ({_lines_sql('eligibility >= 1')}) GROUP BY ALL
+  SELECT period_id, 'load' AS kind, count(*) AS n FROM ({lines_sql('eligibility >= 1')}) GROUP BY ALL
   UNION ALL SELECT week_period_id, 'no_plan', count(*) FROM ({NO_PLAN_EXTRACT_SQL}) GROUP BY ALL
   UNION ALL SELECT period_id, 'cancellation', count(*) FROM ({PAYROLL_CANCELLATION_EXTRACT_SQL}) GROUP BY ALL),
 exports AS (
@@ -653,14 +653,14 @@ FROM exports LEFT JOIN counts USING (period_id, kind)
 ROUNDING_MODE_IMPACT_SQL = f"""
 SELECT period_id, employee_id, store_code, station_id, code, l.amount, l.param_num2,
   h.amount AS amount_half_up, h.param_num2 AS param_num2_half_up
-FROM ({_lines_sql('eligibility >= 1')}) l
-FULL JOIN ({_lines_sql('eligibility >= 1', half_up_sql)}) h USING (period_id, employee_id, store_code, station_id, code)
+FROM ({lines_sql('eligibility >= 1')}) l
+FULL JOIN ({lines_sql('eligibility >= 1', half_up_sql)}) h USING (period_id, employee_id, store_code, station_id, code)
 """
 
 PAYROLL_RECONCILIATION_SQL = f"""
 WITH sent AS (
   SELECT period_id, employee_id, code, count(*) AS n, sum(amount) AS total
-  FROM ({_lines_sql('eligibility >= 1')}) GROUP BY ALL),
+  FROM ({lines_sql('eligibility >= 1')}) GROUP BY ALL),
 cancelled AS (SELECT period_id, employee_id, code, true AS hit FROM ({PAYROLL_CANCELLATION_EXTRACT_SQL}) c)
 SELECT period_id, employee_id, code, n IS NOT NULL AS is_sent, hit IS NOT NULL AS is_cancelled,
   coalesce(n, 0) AS n_lines, CAST(total AS DECIMAL(22,2)) AS sent_amount
@@ -670,8 +670,8 @@ FROM sent FULL JOIN cancelled USING (period_id, employee_id, code)
 WEEKLY_PAY_STATEMENT_SQL = f"""
 WITH paid AS (
   SELECT period_id, employee_id, count(DISTINCT code) AS n_codes,
-    CAST(sum(CASE WHEN code IN {_SWAPPED} THEN param_num2 ELSE amount END) AS DECIMAL(22,2)) AS paid
-  FROM ({_lines_sql('eligibility >= 1')}) GROUP BY ALL),
+    CAST(sum(CASE WHEN code IN {SWAPPED} THEN param_num2 ELSE amount END) AS DECIMAL(22,2)) AS paid
+  FROM ({lines_sql('eligibility >= 1')}) GROUP BY ALL),
 days AS ({CLASSIFY_DAYS_SQL})
 SELECT p.period_id, p.employee_id, p.paid, p.n_codes,
   count(*) FILTER (WHERE d.label = 'ASISTENCIA') AS n_worked, count(*) FILTER (WHERE d.label = 'FALTA') AS n_missed,
