@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewpay.llm.components import components
 from crewpay.llm.tables import each, fresh, part, written
-from crewpay.llm.vectors import usable
+from crewpay.llm.vectors import one_each, usable
 
 # Vectors that the lists and codes are fitted to, at most.
 FITTED = 20_000
@@ -149,7 +149,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     ``vec_id``, ``n_links`` (other vectors linked with it), ``component_id``
     (the smallest id reachable over links) and ``kept`` (it is that vector).
     Vectors that are null, zero or hold null or non-finite components link with
-    nothing; vectors are only compared with others of their length.
+    nothing; vectors are only compared with others of their length. Rows that repeat
+    an id count as one vector (of different ones, the smallest) and get equal results.
 
     Lists and codes are fitted to a hashed sample of about FITTED vectors; all
     vectors are indexed and searched. Each one visits the PROBES lists nearest
@@ -157,7 +158,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     vectors count as one with copies. A long list is searched in blocks.
     """
     valid = written(
-        usable(vectors).where(F.exists("x", lambda v: v != 0)).withColumn("dims", F.size("x")), "valid"
+        one_each(usable(vectors).where(F.exists("x", lambda v: v != 0))).withColumn("dims", F.size("x")), "valid"
     )
     classes = written(
         valid.groupBy("dims", "x").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "classes"
@@ -187,7 +188,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         )
     return (
         vectors.select("vec_id")
-        .join(written(found.distinct(), "found").withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .join(written(found, "found").withColumnRenamed("id", "vec_id"), "vec_id", "left")
         .select(
             "vec_id",
             F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewpay.llm.tables import each, fresh, part, written
-from crewpay.llm.vectors import usable
+from crewpay.llm.vectors import one_each, usable
 
 SCALE = 64
 # Vectors in a block of lists, at most; small tables still make LEAST_BLOCKS.
@@ -81,14 +81,15 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     used as queries. A component x counts as floor(64 * x), the score is the
     inner product, and ties go to the smaller id. Vectors that are null or hold
     null or non-finite components take no part, and vectors are only compared
-    with others of their length. Returns ``query_id``, ``rank`` from 1,
+    with others of their length. Rows that repeat an id count as one; of different
+    vectors the smallest is taken. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, fewer than ``k`` rows if there are fewer vectors.
 
     Queries and vectors meet block by block; a block passes on its own ``k``
     best rows for each query, from which the final ones are taken.
     """
     whole = written(
-        usable(vectors, is_query.alias("asked"))
+        one_each(usable(vectors, is_query.alias("asked")), F.bool_or("asked").alias("asked"))
         .withColumn("x", F.transform("x", lambda v: F.floor(v * SCALE)))
         .withColumn("dims", F.size("x")),
         "vectors",

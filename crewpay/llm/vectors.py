@@ -13,3 +13,9 @@ def usable(vectors: DataFrame, *more: Column) -> DataFrame:
     return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x"), *more).where(
         F.col("x").isNotNull() & (F.size("x") > 0) & finite
     )
+
+
+def one_each(rows: DataFrame, *more: Column) -> DataFrame:
+    """``(vec_id, x)`` and ``more`` aggregates with one row for each id: rows that
+    repeat it count once, and of different vectors the smallest is taken."""
+    return rows.groupBy("vec_id").agg(F.min("x").alias("x"), *more)

@@ -244,6 +244,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[i].component_id == 0 for i in range(200, 260)) and all(found[i].n_links == 0 for i in range(1000, 1006))
 
 
+def test_rows_that_repeat_a_vector_count_once(spark):
+    _, vectors = _vectors(spark)
+    other = spark.createDataFrame([(20, [1e6] * 16)], vectors.schema)
+    more = vectors.unionByName(vectors.where("vec_id < 220")).unionByName(other)
+    is_query = F.col("vec_id") % 20 == 0
+    assert set(top_scores.top_scores(more, is_query).collect()) == set(top_scores.top_scores(vectors, is_query).collect())
+    once, found = near_vectors.near_vectors(vectors).collect(), near_vectors.near_vectors(more).collect()
+    assert set(found) == set(once) and len(found) == len(once) + 221
+
+
 def test_links_count_once_for_both_vectors():
     x = np.random.default_rng(6).normal(size=(64, 8))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
