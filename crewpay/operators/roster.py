@@ -171,7 +171,9 @@ def build_roster(
     or one placeholder when the role has no holder that day.
 
     Each catalogue row is expanded to the span's dates (a bounded array),
-    then left-joined to the holders on (store, role, date). With ``scope``
+    then left-joined to the holders on (store, role, date). Holders are estimated by
+    their versions, not by the days these cover, so the join is kept from gathering
+    them in one place. With ``scope``
     (store_id, work_date) only these store-days are built, however far apart they
     are, and the span plays no part.
     """
@@ -188,7 +190,7 @@ def build_roster(
         F.col("role_id"),
         F.col("share").cast("int").cast("string"),
     )
-    return slots.join(holders, ["store_id", "role_id", "work_date"], "left").select(
+    return slots.join(holders.hint("merge"), ["store_id", "role_id", "work_date"], "left").select(
         "store_id",
         "station_id",
         "role_id",
@@ -202,7 +204,8 @@ def build_roster(
 def mark_rest_and_attendance(roster: DataFrame, rest: DataFrame, attended: DataFrame) -> DataFrame:
     """Set ``is_rest`` and ``is_present`` where (store_id, employee_id,
     work_date) appears in ``rest`` and ``attended``. Both key sets are
-    combined in one aggregate, so the roster takes a single join."""
+    combined in one aggregate, so the roster takes a single join; as many as the
+    roster's rows, they are merged with it, not broadcast."""
     key = ["store_id", "employee_id", "work_date"]
     flags = (
         rest.select(*key, F.lit(True).alias("_rest"), F.lit(False).alias("_present"))
@@ -211,7 +214,7 @@ def mark_rest_and_attendance(roster: DataFrame, rest: DataFrame, attended: DataF
         .agg(F.bool_or("_rest").alias("_rest"), F.bool_or("_present").alias("_present"))
     )
     return (
-        roster.join(flags, key, "left")
+        roster.join(flags.hint("merge"), key, "left")
         .withColumn("is_rest", F.coalesce(F.col("_rest"), F.lit(False)))
         .withColumn("is_present", F.coalesce(F.col("_present"), F.lit(False)))
         .drop("_rest", "_present")

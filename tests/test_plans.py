@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -45,6 +46,16 @@ def test_plan_has_no_python_or_all_pairs_join(spark, small, job):
     assert not found, found
 
 
+def test_tables_exploded_into_days_are_not_broadcast(spark, small):
+    # A few position versions, dates or store lists look small, yet grow by a row a day.
+    jobs = [attendance.crew_headcounts]
+    for job in jobs:
+        plan = plan_text(job(spark, small))
+        broadcast_joins = re.findall(r"BroadcastHashJoin\nLeft keys.*?: (\[.*?\])", plan)
+        assert "SortMergeJoin" in plan
+        assert not [keys for keys in broadcast_joins if "work_date" in keys], job.__name__
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, small):
     text = plan_text(payroll.latest_run_deposits(spark, small).select("deposit_id"))
     assert "ReadSchema" in text
