@@ -282,7 +282,7 @@ def apply_statuses(roster: DataFrame, changes: DataFrame) -> DataFrame:
     row, by ``change_id``; rows without a change keep theirs."""
     key = [*CREW, "employee_id"]
     last = changes.groupBy(*key).agg(F.max_by("status", "change_id").alias("_changed"))
-    changed = roster.join(last, key, "left").withColumn("status", F.coalesce("_changed", "status"))
+    changed = roster.join(last.hint("merge"), key, "left").withColumn("status", F.coalesce("_changed", "status"))
     return changed.select(*roster.columns)
 
 
