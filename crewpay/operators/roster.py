@@ -365,7 +365,7 @@ def classify_days(
 
     j = (
         grid.join(holiday, ["employee_id", "work_date"], "left")
-        .join(leave, ["employee_id", "work_date"], "left")
+        .join(leave.hint("merge"), ["employee_id", "work_date"], "left")
         .join(attendance, ["employee_id", "work_date"], "left")
         .join(has_current, "employee_id", "left")
     )
