@@ -181,7 +181,7 @@ def build_roster(
         slots = catalogue(role_shares).withColumn("work_date", F.explode(span_array(span)))
         holders = roster_holders(positions, span, mode)
     else:
-        store_days = scope.select("store_id", "work_date").distinct()
+        store_days = scope.select("store_id", "work_date").distinct().hint("merge")
         slots = catalogue(role_shares).join(store_days, "store_id")
         holders = roster_holders(positions, None, mode, store_days)
     placeholder = F.concat(

@@ -103,7 +103,9 @@ def replace_store_days(spark: SparkSession, path: str, rows: DataFrame, scope: D
     scope = scope.select("store_id", "work_date").distinct()
     current = spark.read.parquet(path)
     dates = F.broadcast(scope.select("work_date").distinct())
-    others = current.join(dates, "work_date", "left_semi").join(scope, ["store_id", "work_date"], "left_anti")
+    others = current.join(dates, "work_date", "left_semi").join(
+        scope.hint("merge"), ["store_id", "work_date"], "left_anti"
+    )
     overwrite_partitions(kept_aside(others.unionByName(rows), "store_days"), path, ["work_date"])
 
 
