@@ -42,7 +42,7 @@ def _in_scope(roster: DataFrame, scope: DataFrame | None) -> DataFrame:
         return roster.withColumn("_in_scope", F.lit(True))
     crews = scope.select(*CREW).distinct().withColumn("_hit", F.lit(True))
     return (
-        roster.join(crews, CREW, "left")
+        roster.join(crews.hint("merge"), CREW, "left")
         .withColumn("_in_scope", F.coalesce(F.col("_hit"), F.lit(False)))
         .drop("_hit")
     )

@@ -48,7 +48,7 @@ def test_plan_has_no_python_or_all_pairs_join(spark, small, job):
 
 def test_tables_exploded_into_days_are_not_broadcast(spark, small):
     # A few position versions, dates or store lists look small, yet grow by a row a day.
-    jobs = [attendance.crew_headcounts, crew_shares.balance_undistributed]
+    jobs = [attendance.crew_headcounts, crew_shares.balance_undistributed, crew_shares.share_backfill]
     for job in jobs:
         plan = plan_text(job(spark, small))
         broadcast_joins = re.findall(r"BroadcastHashJoin\nLeft keys.*?: (\[.*?\])", plan)
