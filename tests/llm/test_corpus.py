@@ -244,6 +244,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[i].component_id == 0 for i in range(200, 260)) and all(found[i].n_links == 0 for i in range(1000, 1006))
 
 
+def test_lists_grow_in_number_with_the_vectors(spark, monkeypatch):
+    x, vectors = _vectors(spark)
+    asked, fit = [], near_vectors.fit
+    monkeypatch.setattr(near_vectors, "PER_LIST", 50)
+    monkeypatch.setattr(near_vectors, "fit", lambda x, lists: asked.append(lists) or fit(x, lists))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    for n in (100, 400):
+        found = {r.vec_id: r.n_links for r in near_vectors.near_vectors(vectors.where(F.col("vec_id") < n)).collect()}
+        assert [found[i] for i in range(n)] == ((unit[:n] @ unit[:n].T >= 0.9).sum(axis=1) - 1).tolist()
+    assert asked == [2, 8]
+
+
 def test_rows_that_repeat_a_vector_count_once(spark):
     _, vectors = _vectors(spark)
     other = spark.createDataFrame([(20, [1e6] * 16)], vectors.schema)
