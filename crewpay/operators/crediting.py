daily_assignments: drop repeated credits after dealing them out

Symptom: daily_assignments spilled to disk on large tables, in the stage that joins facts to the present crew.
Evidence: each task there kept all credits it had made in a hash table to drop repeats, of which there are few (59.6 million rows in, 59.4 million left).
Fix: credits are shuffled by their key first and repeats dropped by sorting, so the join only passes rows on.
Effect: at 1 GB of input CPU 1110 -> 1083 s, shuffle 4.96 -> 4.64 GB, spill 1.14 -> 0.00 GB, read 2.05 -> 1.89 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 923 -> 352 MB; at 6 GB of input CPU 5180 -> 4498 s, shuffle 31.55 -> 30.53 GB, spill 9.16 -> 0.00 GB, read 13.03 -> 12.25 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 2114 -> 940 MB; with hot keys, at 1 GB of input CPU 956 -> 976 s, shuffle 3.10 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.22 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 621 -> 403 MB.

@@ -73,6 +73,18 @@ def _credit(facts: DataFrame, crew: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def each_credit_once(credits: DataFrame) -> DataFrame:
+    """The credits without repeats.
+
+    A crew multiplies the facts it is joined to, and hardly any credit repeats. So
+    credits are dealt out first and sorted then: no task of the join keeps all that it
+    has made in a hash table. The set number follows from the keys; as a text that is
+    aggregated, it makes Spark group by sorting."""
+    keys = ["txn_id", "employee_id", "txn_date", "sales_order_id", "tenant", "unit_id"]
+    once = credits.repartition(*keys).groupBy(*keys).agg(F.first("set_number").alias("set_number"))
+    return once.select(*ASSIGNMENT_COLUMNS)
+
+
 def product_stations(product_factors: DataFrame) -> DataFrame:
     """Every station a store's product has been made at, validity ignored."""
     return product_factors.select("store_id", "product_id", "station_id").distinct()
@@ -194,11 +206,11 @@ def daily_assignments(
     With ``role_shares`` (the catalogue the roster was built from), all
     facts are first mapped to the stations they credit and joined to the
     present crew once; store-wide credits reach an employee through each
-    station they are present at, and the final distinct keeps one.
+    station they are present at, and ``each_credit_once`` keeps one.
     Without it, the four rules are joined separately."""
     if role_shares is not None:
         targets = credit_targets(txns, product_factors, role_shares, span, rules)
-        return _credit(targets, present_at_stations(roster), ["store_id", "station_id", "work_date"]).distinct()
+        return each_credit_once(_credit(targets, present_at_stations(roster), ["store_id", "station_id", "work_date"]))
     parts = [
         assign_by_station(txns, product_factors, roster, span, rules, distinct=False),
         assign_shrinkage(txns, roster, span, rules, distinct=False),
@@ -208,7 +220,7 @@ def daily_assignments(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return each_credit_once(out)
 
 
 def known_next_day() -> Column:

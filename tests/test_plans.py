@@ -9,7 +9,10 @@ import re
 
 import pytest
 
+from crewpay.config import DEFAULT_SPAN
+from crewpay.operators import crediting as cr
 from crewpay.plans import attendance, calendar, crediting, crew_shares, feeds, payroll, shrinkage
+from crewpay.sources import Tables
 
 JOBS = [
     calendar.positions_roster_daily,
@@ -56,6 +59,16 @@ def test_tables_exploded_into_days_are_not_broadcast(spark, small):
         assert not [keys for keys in broadcast_joins if "work_date" in keys], job.__name__
 
 
+def test_no_hash_table_holds_the_credits(spark, small):
+    t = Tables(spark, small)
+    roster = attendance.roster_of(t)
+    for catalogue in (t.role_shares, None):
+        plan = plan_text(cr.daily_assignments(t.txns, t.product_factors, roster, DEFAULT_SPAN, role_shares=catalogue))
+        hashed = re.findall(r"HashAggregate\nInput.*\nKeys.*?: (\[.*\])", plan)
+        assert hashed
+        assert not [keys for keys in hashed if "txn_id" in keys]
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, small):
     text = plan_text(payroll.latest_run_deposits(spark, small).select("deposit_id"))
     assert "ReadSchema" in text

@@ -15,6 +15,7 @@ from crewpay.config import Span
 from crewpay.functions.columns import set_number
 from crewpay.operators import campaigns as cp
 from crewpay.operators import changes as ch
+from crewpay.operators import crediting as cr
 from crewpay.operators import payroll as pr
 from crewpay.operators import roster as ro
 from crewpay.operators import shares as sh
@@ -252,6 +253,24 @@ def test_set_number(spark):
     assert df.select(set_number()).first()[0] == "123456742"
 
 
+def test_each_credit_once_tells_apart_all_that_differs(spark):
+    # Credits made up for the test: one repeated, the others unlike it in one column.
+    day = dt.date(2024, 1, 5)
+    credit = ("T", 10010000000000001, "0000001e", day, 7, "e", 1)
+    others = [
+        ("U", *credit[1:]),
+        (*credit[:4], None, *credit[5:]),
+        (*credit[:2], None, *credit[3:5], None, 1),
+        (*credit[:6], 2),
+    ]
+    schema = "tenant string, txn_id long, set_number string, txn_date date, sales_order_id long, employee_id string, unit_id long"
+    credits = spark.createDataFrame([credit, credit, *others, *others], schema)
+    once = cr.each_credit_once(credits)
+    assert once.columns == credits.columns
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, credits.distinct().collect()))
+    assert once.count() == 5
+
+
 def _eligible(spark, rows):
     return spark.createDataFrame(
         [
