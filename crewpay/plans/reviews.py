late_credit_catch_up: compare missed credits with stored ones in one join

Symptom: late_credit_catch_up spilled to disk while it looked for missed credits that are already stored.
Evidence: Spark ran that comparison once for credits of late facts and once for late attendance, so each task sorted its part of all stored credits twice and held both.
Fix: the missed credits are written to the work folder first and compared in a single join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1885 -> 1707 s, shuffle 6.96 -> 6.61 GB, spill 1.08 -> 0.00 GB, read 4.41 -> 4.39 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 923 -> 454 MB; at 6 GB of input CPU 8366 -> 7096 s, shuffle 44.52 -> 43.43 GB, spill 9.05 -> 0.00 GB, read 27.08 -> 27.00 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 2080 -> 940 MB; with hot keys, at 1 GB of input CPU 1606 -> 1449 s, shuffle 4.64 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 587 -> 454 MB.

@@ -72,8 +72,10 @@ def late_credit_catch_up(
     missed = cr.missed_credits(
         t.txns, t.product_factors, roster_of(t, span), ro.late_punches(t.punch_feed), t.role_shares, span
     )
+    # Both kinds of missed credits are compared with the stored ones in one join.
+    missed = kept_aside(missed, "missed_credits")
     key = ["txn_date", "txn_id", "employee_id"]
-    added = kept_aside(missed.join(spark.read.parquet(path).select(*key), key, "left_anti"), "missed_credits")
+    added = kept_aside(missed.join(spark.read.parquet(path).select(*key), key, "left_anti"), "added_credits")
     write_table(added.drop("is_late_fact"), path, ["txn_date"], mode="append")
     return added.select("txn_id", "employee_id", "set_number", "txn_date", "is_late_fact")
 

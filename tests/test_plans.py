@@ -11,8 +11,9 @@ import pytest
 
 from crewpay.config import DEFAULT_SPAN
 from crewpay.operators import crediting as cr
-from crewpay.plans import attendance, calendar, crediting, crew_shares, feeds, payroll, shrinkage
+from crewpay.plans import attendance, calendar, crediting, crew_shares, feeds, payroll, reviews, shrinkage
 from crewpay.sources import Tables
+from crewpay.sources.store import kept_aside
 
 JOBS = [
     calendar.positions_roster_daily,
@@ -69,6 +70,13 @@ def test_no_hash_table_holds_the_credits(spark, small):
         assert not [keys for keys in hashed if "txn_id" in keys]
 
 
+def test_missed_credits_are_compared_with_the_stored_ones_once(spark, small, monkeypatch):
+    plans = []
+    monkeypatch.setattr(reviews, "kept_aside", lambda df, name: plans.append(plan_text(df)) or kept_aside(df, name))
+    reviews.late_credit_catch_up(spark, small)
+    assert "".join(plans).count("Join type: LeftAnti") == 1
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, small):
     text = plan_text(payroll.latest_run_deposits(spark, small).select("deposit_id"))
     assert "ReadSchema" in text
