control_history_stream: read the change log once when rebuilding

Symptom: each batch of control_history_stream read the log of its changes four times in full to rebuild the history.
Evidence: the event log showed four scans of the same log, each shuffled anew: finding the first copy of a change was a join of the log with itself, and opened and closed versions were read apart.
Fix: one aggregate keeps the first copy of each change, and one pass over the changes gives both opened and closed versions. The batch job shares that pass.
Effect: at 1 GB of input CPU 1818 -> 1335 s, shuffle 2.15 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.12 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 218 -> 201 MB; at 6 GB of input CPU 3109 -> 2451 s, shuffle 12.84 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 17.07 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 1478 -> 1414 s, shuffle 2.15 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.11 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -55,29 +55,31 @@ def history_from_changes(changes: DataFrame, rules: Rules = RULES, block_size: i
     Events are windowed per (key, block of ``block_size`` sequence
     numbers), and closes are carried across blocks through a small table
     with one row per (key, block)."""
-    opens = changes.filter(F.col("op").isin(INSERT_OP, UPDATE_OP)).select(
-        *[F.col(f"after.{c}").alias(c) for c in CONTROL_KEY],
-        "seq",
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("timestamp_ntz").alias("_close_at"),
-        F.struct(
-            *[F.col(f"after.{c}").alias(c) for c in CONTROL_FIELDS],
-            F.col("changed_at").cast("timestamp_ntz").alias("opened_at"),
-            _action(rules).alias("action"),
-        ).alias("_row"),
-    )
     # A key with a NULL part equals nothing, so such updates close nothing.
-    before_known = F.lit(True)
+    closes = F.col("op") == UPDATE_OP
     for c in CONTROL_KEY:
-        before_known = before_known & F.col(f"before.{c}").isNotNull()
-    closes = changes.filter((F.col("op") == UPDATE_OP) & before_known).select(
-        *[F.col(f"before.{c}").alias(c) for c in CONTROL_KEY],
-        "seq",
-        F.lit(0).alias("_kind"),
-        F.col("changed_at").cast("timestamp_ntz").alias("_close_at"),
-        F.lit(None).cast(opens.schema["_row"].dataType).alias("_row"),
+        closes = closes & F.col(f"before.{c}").isNotNull()
+    # Every change opens a version of its new key (kind 1), and an update also closes
+    # those of its old key (kind 0): both come from one read of the changes.
+    kinds = F.when(closes, F.array(F.lit(1), F.lit(0))).otherwise(F.array(F.lit(1)))
+    is_open = F.col("_kind") == 1
+    row = F.struct(
+        *[F.col(f"after.{c}").alias(c) for c in CONTROL_FIELDS],
+        F.col("changed_at").cast("timestamp_ntz").alias("opened_at"),
+        _action(rules).alias("action"),
+    )
+    events = (
+        changes.filter(F.col("op").isin(INSERT_OP, UPDATE_OP))
+        .withColumn("_kind", F.explode(kinds))
+        .select(
+            *[F.when(is_open, F.col(f"after.{c}")).otherwise(F.col(f"before.{c}")).alias(c) for c in CONTROL_KEY],
+            "seq",
+            "_kind",
+            F.when(~is_open, F.col("changed_at").cast("timestamp_ntz")).alias("_close_at"),
+            F.when(is_open, row).alias("_row"),
+            F.floor(F.col("seq") / F.lit(block_size)).alias("_block"),
+        )
     )
-    events = opens.unionByName(closes).withColumn("_block", F.floor(F.col("seq") / F.lit(block_size)))
     # Within a (key, seq block): in descending order, the rows before an
     # open are the later changes of its key in the block, and the nearest
     # one that closes is the last non-NULL close seen.

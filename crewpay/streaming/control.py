@@ -35,10 +35,11 @@ def history_sink(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
     table_path = f"{root}/history"
 
     def rebuild(log: DataFrame) -> DataFrame:
-        # A seq already applied keeps the version of the earliest batch.
-        first = log.groupBy("seq").agg(F.min(BATCH).alias(BATCH))
-        changes = log.join(first, ["seq", BATCH], "left_semi").drop(BUCKET, BATCH).dropDuplicates(["seq"])
-        history = history_from_changes(changes)
+        # A seq already applied keeps the version of the earliest batch; a change
+        # without one is left out.
+        change = F.struct(*[c for c in log.columns if c not in ("seq", BUCKET, BATCH)])
+        first = log.dropna(subset=["seq"]).groupBy("seq").agg(F.min_by(change, BATCH).alias("first"))
+        history = history_from_changes(first.select("seq", "first.*"))
         return history.withColumn(BUCKET, bucket_of([F.col(c) for c in CONTROL_KEY], buckets))
 
     def apply(batch: DataFrame, batch_id: int) -> None:

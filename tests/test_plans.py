@@ -10,6 +10,7 @@ import re
 import pytest
 
 from crewpay.config import DEFAULT_SPAN
+from crewpay.operators import changes as ch
 from crewpay.operators import crediting as cr
 from crewpay.plans import attendance, calendar, crediting, crew_shares, feeds, payroll, reviews, shrinkage
 from crewpay.sources import Tables
@@ -77,6 +78,12 @@ def test_missed_credits_are_compared_with_the_stored_ones_once(spark, small, mon
     assert "".join(plans).count("Join type: LeftAnti") == 1
 
 
+def test_opened_and_closed_versions_come_from_one_read(spark, small):
+    # One read for the versions, and one of fewer columns for what later blocks close.
+    plan = plan_text(ch.history_from_changes(Tables(spark, small).control_changes))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 2
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, small):
     text = plan_text(payroll.latest_run_deposits(spark, small).select("deposit_id"))
     assert "ReadSchema" in text

@@ -302,3 +302,12 @@ def test_a_repeated_change_is_skipped_whatever_its_key(spark, small, scratch):
     # A copy of an applied change under a store made up for the test.
     sink(changes.limit(1).withColumn("after", F.col("after").withField("store_id", F.lit(987654))), 1)
     assert spark.read.parquet(f"{scratch}/history").where("seq is not null").count() == before
+
+
+def test_a_change_without_a_number_is_left_out_of_the_history(spark, small, scratch):
+    changes = Tables(spark, small).control_changes.limit(20)
+    # A change made up for the test: a copy whose number is missing.
+    unnumbered = changes.limit(1).withColumn("seq", F.lit(None).cast("long"))
+    control.history_sink(spark, scratch, buckets=4)(changes.unionByName(unnumbered), 0)
+    history = spark.read.parquet(f"{scratch}/history").where("action is not null")
+    assert rows_of_spark(history.select("seq")) == rows_of_spark(changes.select("seq"))
